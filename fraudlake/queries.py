@@ -13,11 +13,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudlake.operators import incremental as I
+from fraudlake.operators import quality as Q
 from fraudlake.plans import dimensions as D
 from fraudlake.plans import facts
+from fraudlake.plans import history as H
+from fraudlake.plans import metrics as M
 from fraudlake.plans import reports
 from fraudlake.plans import staging as S
-from fraudlake.session import use_utc
+from fraudlake.session import checkpoint_root, use_utc
+from fraudlake.sources.schemas import CURSORS
 from fraudlake.sources.tables import read_table
 
 RUN_TS = dt.datetime(2024, 5, 1, 0, 0, 0)
@@ -33,7 +38,6 @@ def _stg_tx(spark: SparkSession, root: str) -> DataFrame:
 
 def _materialized_stg_tx(spark: SparkSession, root: str) -> DataFrame:
     """Current transactions, checkpointed once when several steps reuse them."""
-    from fraudlake.session import checkpoint_root
     checkpoint_root(spark)
     return _stg_tx(spark, root).checkpoint(eager=True)
 
@@ -182,3 +186,111 @@ def fact_with_ip(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_with_labels(spark: SparkSession, root: str) -> DataFrame:
     return reports.fact_with_labels(_stg_tx(spark, root), stg_fraud_labels(spark, root))
+
+
+# ---- history ---------------------------------------------------------------
+
+def _history(spark: SparkSession, root: str, table: str, spec) -> DataFrame:
+    return H.build_history(read_table(use_utc(spark), root, table), spec)
+
+
+def customer_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    return _history(spark, root, "customer_profiles", H.CUSTOMER_HISTORY)
+
+
+def account_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    return _history(spark, root, "customer_accounts", H.ACCOUNT_HISTORY)
+
+
+def merchant_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    return _history(spark, root, "merchant_profiles", H.MERCHANT_HISTORY)
+
+
+def ip_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    return _history(spark, root, "ip_intelligence", H.IP_HISTORY)
+
+
+def fact_point_in_time_dims(spark: SparkSession, root: str) -> DataFrame:
+    tx = _stg_tx(spark, root).select("transaction_id", "transaction_date", "customer_id",
+                                     "account_id", "merchant_id")
+    tx = H.point_in_time(tx, "customer_id", "transaction_date",
+                         customer_history_scd2(spark, root), "customer_id",
+                         ["segment", "kyc_status"])
+    tx = H.point_in_time(tx, "account_id", "transaction_date",
+                         account_history_scd2(spark, root), "account_id",
+                         ["account_status", "credit_limit"])
+    tx = H.point_in_time(tx, "merchant_id", "transaction_date",
+                         merchant_history_scd2(spark, root), "merchant_id",
+                         ["high_risk_flag", "reputation_score"])
+    return tx.select("transaction_id", "segment", "kyc_status", "account_status",
+                     "credit_limit", "high_risk_flag", "reputation_score")
+
+
+# ---- risk metrics ----------------------------------------------------------
+
+def z_score_amount(spark: SparkSession, root: str) -> DataFrame:
+    return M.z_score_amount(_stg_tx(spark, root))
+
+
+def rolling_30d_spend(spark: SparkSession, root: str) -> DataFrame:
+    return M.rolling_30d_spend(_stg_tx(spark, root))
+
+
+def velocity_1h(spark: SparkSession, root: str) -> DataFrame:
+    return M.velocity_1h(_stg_tx(spark, root))
+
+
+def device_usage_count_30d(spark: SparkSession, root: str) -> DataFrame:
+    return M.device_usage_count_30d(_stg_tx(spark, root))
+
+
+def distinct_merchants_30d(spark: SparkSession, root: str) -> DataFrame:
+    return M.distinct_merchants_30d(_stg_tx(spark, root))
+
+
+def approx_distinct_merchants_30d(spark: SparkSession, root: str) -> DataFrame:
+    return M.approx_distinct_merchants_30d(_stg_tx(spark, root))
+
+
+def fact_with_risk_metrics(spark: SparkSession, root: str) -> DataFrame:
+    stg_tx = _materialized_stg_tx(spark, root)
+    return facts.fact_transactions(stg_tx, _dimensions(spark, root, stg_tx), RUN_TS,
+                                   metrics=M.risk_metrics(stg_tx))
+
+
+# ---- incremental extraction and quality ------------------------------------
+
+CHANGED_SINCE = dt.datetime(2024, 3, 1)
+PREVIOUS_WATERMARK = dt.datetime(2024, 4, 15)
+TARGET_CUTOFF = dt.datetime(2024, 3, 1)
+
+
+def changed_rows_extract(spark: SparkSession, root: str) -> DataFrame:
+    return I.changed_since(_tx(spark, root), CURSORS["transactions"], CHANGED_SINCE)
+
+
+def high_watermark(spark: SparkSession, root: str) -> DataFrame:
+    """Next watermark of every source table after a batch cut at the previous one."""
+    out = None
+    for table, cursor in CURSORS.items():
+        batch = I.changed_since(read_table(use_utc(spark), root, table), cursor,
+                                PREVIOUS_WATERMARK)
+        row = I.batch_watermark(batch, cursor, PREVIOUS_WATERMARK) \
+            .select(F.lit(table).alias("table_name"), "batch_rows", "new_watermark")
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def account_state_as_of(spark: SparkSession, root: str,
+                        as_of: dt.datetime = dt.datetime(2024, 3, 15)) -> DataFrame:
+    accounts = read_table(use_utc(spark), root, "customer_accounts")
+    known = accounts.where(F.col("last_account_update") <= F.lit(as_of).cast("timestamp"))
+    return S.stg_accounts(known)
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    return Q.check_unique(_tx(spark, root), "transaction_id")
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return Q.check_not_null(_tx(spark, root), "device_id")
