@@ -13,15 +13,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudlake.functions.transforms import with_conv_rate_transforms
 from fraudlake.operators import incremental as I
 from fraudlake.operators import quality as Q
 from fraudlake.plans import dimensions as D
 from fraudlake.plans import facts
+from fraudlake.plans import features as FE
 from fraudlake.plans import history as H
 from fraudlake.plans import metrics as M
 from fraudlake.plans import reports
 from fraudlake.plans import staging as S
-from fraudlake.session import checkpoint_root, use_utc
+from fraudlake.session import checkpoint_root, scratch_dir, use_utc
 from fraudlake.sources.schemas import CURSORS
 from fraudlake.sources.tables import read_table
 
@@ -294,3 +296,102 @@ def check_unique(spark: SparkSession, root: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     return Q.check_not_null(_tx(spark, root), "device_id")
+
+
+# ---- feature retrieval -----------------------------------------------------
+
+BATCH_AS_OF = dt.datetime(2024, 4, 30, 12, 0, 0)
+LABEL_CUTOFF = dt.datetime(2024, 5, 1, 0, 0, 0)
+
+
+def _driver_rows(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(use_utc(spark), root, "driver_hourly_stats")
+
+
+def _spine(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(use_utc(spark), root, "driver_entity_rows")
+
+
+def driver_stats_dedup(spark: SparkSession, root: str) -> DataFrame:
+    return FE.dedup_view(_driver_rows(spark, root), FE.DRIVER_HOURLY_STATS)
+
+
+def driver_asof_join(spark: SparkSession, root: str) -> DataFrame:
+    return FE.historical_features(_spine(spark, root), _driver_rows(spark, root),
+                                  FE.DRIVER_HOURLY_STATS)
+
+
+def historical_features_v2(spark: SparkSession, root: str) -> DataFrame:
+    return FE.service_training_set(_spine(spark, root), _driver_rows(spark, root),
+                                   "driver_activity_v2")
+
+
+def feature_service_v1(spark: SparkSession, root: str) -> DataFrame:
+    return FE.service_training_set(_spine(spark, root), _driver_rows(spark, root),
+                                   "driver_activity_v1")
+
+
+def on_demand_conv_rate(spark: SparkSession, root: str) -> DataFrame:
+    return historical_features_v2(spark, root).select(
+        "driver_id", "event_timestamp", "conv_rate_plus_val1", "conv_rate_plus_val2")
+
+
+def batch_scoring_features(spark: SparkSession, root: str) -> DataFrame:
+    return FE.batch_scoring_features(_spine(spark, root), _driver_rows(spark, root),
+                                     FE.DRIVER_HOURLY_STATS, BATCH_AS_OF)
+
+
+def fraud_training_set(spark: SparkSession, root: str) -> DataFrame:
+    return FE.fraud_training_set(_stg_tx(spark, root), read_table(spark, root, "fraud_labels"),
+                                 LABEL_CUTOFF)
+
+
+MATERIALIZE_ENDS = (dt.datetime(2024, 3, 1, 0, 0, 0), dt.datetime(2024, 4, 30, 23, 0, 0))
+SERVE_RUN_TS = dt.datetime(2024, 5, 1, 8, 0, 0)
+
+
+def _materialized_store(spark: SparkSession, root: str) -> FE.SnapshotStore:
+    store = FE.SnapshotStore(spark, scratch_dir(spark, "feature-store"))
+    rows = _driver_rows(spark, root)
+    for end in MATERIALIZE_ENDS:
+        store.materialize(rows, end)
+    return store
+
+
+def materialize_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return _materialized_store(spark, root).snapshot()
+
+
+def _entity_requests(spark: SparkSession, root: str) -> DataFrame:
+    return _spine(spark, root).select("driver_id", "val_to_add", "val_to_add_2")
+
+
+def online_lookup(spark: SparkSession, root: str) -> DataFrame:
+    snap = materialize_snapshot(spark, root)
+    out = FE.lookup_features(snap, _entity_requests(spark, root), ["driver_id"],
+                             list(FE.DRIVER_HOURLY_STATS.features))
+    return with_conv_rate_transforms(out)
+
+
+def push_features(spark: SparkSession, root: str) -> DataFrame:
+    store = _materialized_store(spark, root)
+    store.push(read_table(spark, root, "driver_stats_push"), to="both", batch_id="push-1")
+    return store.snapshot()
+
+
+def feature_service_v3_lookup(spark: SparkSession, root: str) -> DataFrame:
+    snap = push_features(spark, root)
+    out = FE.lookup_features(snap, _entity_requests(spark, root), ["driver_id"],
+                             list(FE.DRIVER_HOURLY_STATS.features))
+    return with_conv_rate_transforms(out)
+
+
+def log_served_features(spark: SparkSession, root: str) -> DataFrame:
+    snap = materialize_snapshot(spark, root)
+    served = with_conv_rate_transforms(FE.lookup_features(
+        snap, _entity_requests(spark, root), ["driver_id"], ["conv_rate"]))
+    log_path = scratch_dir(spark, "served-log")
+    FE.log_served(served, log_path, "driver_activity_v1", SERVE_RUN_TS)
+    return FE.read_served_log(spark, log_path).select(
+        "driver_id", "val_to_add", "val_to_add_2", "conv_rate", "conv_rate_plus_val1",
+        "conv_rate_plus_val2", "service_name", "request_ts", "log_date")
