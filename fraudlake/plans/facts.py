@@ -13,6 +13,7 @@ each other), so the fact keeps exactly one row per transaction.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fraudlake.functions.timestamps import minute_of_day_key
+from fraudlake.operators.dedup import latest_per_key
 from fraudlake.plans import dimensions as D
+from fraudlake.plans.staging import stg_transactions, transactions_latest
+from fraudlake.sources.lake import WatermarkStore, _exists
 
 FACT_COLUMNS = [
     "transaction_id", "date_key", "time_key", "customer_id", "account_id", "merchant_id",
@@ -219,3 +223,111 @@ LEFT JOIN lo ON t.customer_location_country = lo.country_code
             AND t.customer_location_state = lo.state AND t.customer_location_city = lo.city
 LEFT JOIN dv ON t.device_id = dv.device_id AND t.user_agent IS NOT DISTINCT FROM dv.user_agent
 LEFT JOIN pm ON t.payment_method = pm.payment_method"""
+
+
+class FactStore:
+    """The transaction fact on shared storage, maintained incrementally.
+
+    * ``fact/``: Parquet partitioned by ``date_key``.
+    * ``versions/``: the delivery (cursor, date_key) each transaction's fact row
+      came from, appended per batch, so an older delivery never replaces a
+      newer one and a moved transaction's old partition is known.
+    * ``cursor/``: the newest delivery cursor processed by ``run_increment``.
+
+    ``apply`` rewrites only the ``date_key`` partitions a batch touches (new
+    dates and the old dates of replaced rows), and a partition left with no
+    rows is overwritten with an empty file set, so a transaction that moved
+    to another date appears once, under its new date only.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self.fact_path = os.path.join(root, "fact")
+        self.versions_path = os.path.join(root, "versions")
+        self.cursor = WatermarkStore(spark, os.path.join(root, "cursor"))
+
+    def read(self) -> DataFrame:
+        return read_fact(self.spark, self.fact_path)
+
+    def _versions(self) -> DataFrame:
+        if not _exists(self.spark, self.versions_path):
+            return self.spark.createDataFrame([], VERSIONS_SCHEMA)
+        return self.spark.read.schema(VERSIONS_SCHEMA).parquet(self.versions_path)
+
+    def apply(self, deliveries: DataFrame, dims: Dimensions, run_ts: dt.datetime,
+              batch_key: str) -> None:
+        """Upsert a batch of raw transaction deliveries into the fact."""
+        spark = self.spark
+        latest = transactions_latest(deliveries)
+        prev = latest_per_key(
+            self._versions().where(F.col("batch") != F.lit(batch_key))
+                .join(latest.select("transaction_id"), "transaction_id", "left_semi"),
+            ["transaction_id"], ["ingestion_timestamp"], drop_null_order=False)
+        p = prev.select(F.col("transaction_id").alias("_pid"),
+                        F.col("ingestion_timestamp").alias("_pts"),
+                        F.col("date_key").alias("_pdate"))
+        joined = latest.join(p, F.col("transaction_id") == F.col("_pid"), "left")
+        winners = joined.where(F.col("_pid").isNull()
+                               | (F.col("ingestion_timestamp") > F.col("_pts"))) \
+                        .checkpoint(eager=True)
+        typed = stg_transactions(winners.select(*deliveries.columns))
+        new_rows = fact_transactions(typed, dims, run_ts).checkpoint(eager=True)
+
+        old_dates = winners.where(F.col("_pid").isNotNull()).select(F.col("_pdate").alias("d"))
+        new_dates = new_rows.select(F.col("date_key").alias("d"))
+        # distinct dates of one batch: bounded by the calendar
+        touched = [r["d"] for r in old_dates.unionByName(new_dates).distinct().collect()]
+        if not touched:
+            return
+        in_touched = F.col("date_key").isin([d for d in touched if d is not None])
+        if None in touched:
+            in_touched = in_touched | F.col("date_key").isNull()
+        existing = (self.read().where(in_touched) if _exists(spark, self.fact_path)
+                    else new_rows.limit(0))
+        kept = existing.join(winners.select("transaction_id"), "transaction_id", "left_anti")
+        content = kept.unionByName(new_rows).checkpoint(eager=True)
+        write_fact(content, self.fact_path)
+        present = {r["date_key"] for r in content.select("date_key").distinct().collect()}
+        for d in touched:
+            if d not in present:
+                name = "__HIVE_DEFAULT_PARTITION__" if d is None else d.isoformat()
+                new_rows.limit(0).drop("date_key").write.mode("overwrite").parquet(
+                    os.path.join(self.fact_path, f"date_key={name}"))
+        (winners.select("transaction_id", "ingestion_timestamp")
+                .join(new_rows.select(F.col("transaction_id").alias("_t"),
+                                      F.col("date_key").alias("_d")),
+                      F.col("transaction_id") == F.col("_t"), "left")
+                .select("transaction_id", "ingestion_timestamp", F.col("_d").alias("date_key"))
+                .withColumn("batch", F.lit(batch_key))
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch").parquet(self.versions_path))
+
+    def run_increment(self, stage_tx: DataFrame, dims: Dimensions, run_ts: dt.datetime) -> int:
+        """Process deliveries strictly newer than the stored cursor; returns rows read.
+
+        A rerun finds nothing newer and changes nothing.
+        """
+        since = self.cursor.get("fact_transactions")
+        batch = newer_than_cursor(stage_tx, since).checkpoint(eager=True)
+        stats = batch.agg(F.count(F.lit(1)).alias("n"),
+                          F.max("ingestion_timestamp").alias("hw")).first()
+        if not stats["n"]:
+            return 0
+        self.apply(batch, dims, run_ts, batch_key=f"upto-{stats['hw'].isoformat()}")
+        self.cursor.commit("fact_transactions", stats["hw"])
+        return int(stats["n"])
+
+
+VERSIONS_SCHEMA = T.StructType([
+    T.StructField("transaction_id", T.LongType()),
+    T.StructField("ingestion_timestamp", T.TimestampType()),
+    T.StructField("date_key", T.DateType()),
+    T.StructField("batch", T.StringType()),
+])
+
+
+def newer_than_cursor(stage_tx: DataFrame, since: dt.datetime | None) -> DataFrame:
+    if since is None:
+        return stage_tx.where(F.col("ingestion_timestamp").isNotNull())
+    return stage_tx.where(F.col("ingestion_timestamp") > F.lit(since).cast("timestamp"))

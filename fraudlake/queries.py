@@ -20,10 +20,12 @@ from fraudlake.plans import dimensions as D
 from fraudlake.plans import facts
 from fraudlake.plans import features as FE
 from fraudlake.plans import history as H
+from fraudlake.plans import ingest as IN
 from fraudlake.plans import metrics as M
 from fraudlake.plans import reports
 from fraudlake.plans import staging as S
 from fraudlake.session import checkpoint_root, scratch_dir, use_utc
+from fraudlake.sources import lake
 from fraudlake.sources.schemas import CURSORS
 from fraudlake.sources.tables import read_table
 
@@ -395,3 +397,24 @@ def log_served_features(spark: SparkSession, root: str) -> DataFrame:
     return FE.read_served_log(spark, log_path).select(
         "driver_id", "val_to_add", "val_to_add_2", "conv_rate", "conv_rate_plus_val1",
         "conv_rate_plus_val2", "service_name", "request_ts", "log_date")
+
+
+# ---- ingestion ---------------------------------------------------------------
+
+INGEST_RUN_DATE = dt.date(2024, 4, 30)
+
+
+def hourly_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """First hourly run into an empty lake: every table is fully extracted."""
+    lake = scratch_dir(spark, "lake")
+    sources = {t: read_table(use_utc(spark), root, t) for t in CURSORS}
+    return IN.hourly_ingest(spark, sources, lake, INGEST_RUN_DATE)
+
+
+def land_raw_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Land all delivered transactions as one batch (twice: the retry replaces it)."""
+    raw = scratch_dir(spark, "raw")
+    batch = I.changed_since(_tx(spark, root), CURSORS["transactions"], None)
+    for _ in range(2):
+        lake.land_raw(batch, raw, "transactions", INGEST_RUN_DATE, "batch-0001")
+    return lake.read_raw(spark, raw, "transactions", INGEST_RUN_DATE)
