@@ -9,6 +9,7 @@ work in a fresh folder under the session's checkpoint directory.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +21,13 @@ from fraudlake.plans import dimensions as D
 from fraudlake.plans import facts
 from fraudlake.plans import features as FE
 from fraudlake.plans import history as H
+from fraudlake.plans import households as HH
 from fraudlake.plans import ingest as IN
 from fraudlake.plans import metrics as M
+from fraudlake.plans import models as MD
 from fraudlake.plans import reports
 from fraudlake.plans import staging as S
+from fraudlake.plans import warehouse as WH
 from fraudlake.session import checkpoint_root, scratch_dir, use_utc
 from fraudlake.sources import lake
 from fraudlake.sources.schemas import CURSORS
@@ -418,3 +422,49 @@ def land_raw_batch(spark: SparkSession, root: str) -> DataFrame:
     for _ in range(2):
         lake.land_raw(batch, raw, "transactions", INGEST_RUN_DATE, "batch-0001")
     return lake.read_raw(spark, raw, "transactions", INGEST_RUN_DATE)
+
+
+# ---- warehouse, quality, households, models ----------------------------------
+
+WAREHOUSE_TABLES = ("transactions", "customer_profiles", "customer_accounts",
+                    "merchant_profiles", "ip_intelligence", "fraud_labels")
+MODEL_CUTOFF = dt.datetime(2024, 4, 1)
+
+
+def _sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {t: read_table(use_utc(spark), root, t) for t in WAREHOUSE_TABLES}
+
+
+def data_quality_suite(spark: SparkSession, root: str) -> DataFrame:
+    return WH.quality_suite(spark, _sources(spark, root), RUN_TS)
+
+
+def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
+    counts, quality = WH.build_warehouse(spark, _sources(spark, root),
+                                         scratch_dir(spark, "warehouse"), RUN_TS)
+    quality.collect()  # the suite runs after every model is published
+    return counts
+
+
+def joint_account_households(spark: SparkSession, root: str) -> DataFrame:
+    return HH.joint_account_households(stg_accounts(spark, root))
+
+
+def _model_features(spark: SparkSession, root: str) -> DataFrame:
+    stg_tx = _materialized_stg_tx(spark, root)
+    return MD.transaction_features(stg_tx, stg_merchants(spark, root),
+                                   stg_ip_intel(spark, root)).checkpoint(eager=True)
+
+
+def fraud_score_model(spark: SparkSession, root: str) -> DataFrame:
+    features = _model_features(spark, root)
+    path = os.path.join(scratch_dir(spark, "models"), "fraud_score")
+    MD.train_fraud_model(features, read_table(spark, root, "fraud_labels"), MODEL_CUTOFF, path)
+    return MD.score_fraud(features, path)
+
+
+def anomaly_score_model(spark: SparkSession, root: str) -> DataFrame:
+    features = _model_features(spark, root)
+    path = os.path.join(scratch_dir(spark, "models"), "anomaly_score")
+    MD.train_anomaly_model(features, path)
+    return MD.score_anomaly(features, path)
