@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from fraudlake.functions.timestamps import minute_of_day_key
 from fraudlake.operators.dedup import latest_per_key
 from fraudlake.plans import dimensions as D
+from fraudlake.plans import metrics as _metric_sql
 from fraudlake.plans.staging import stg_transactions, transactions_latest
 from fraudlake.sources.lake import WatermarkStore, _exists
 
@@ -331,3 +332,15 @@ def newer_than_cursor(stage_tx: DataFrame, since: dt.datetime | None) -> DataFra
     if since is None:
         return stage_tx.where(F.col("ingestion_timestamp").isNotNull())
     return stage_tx.where(F.col("ingestion_timestamp") > F.lit(since).cast("timestamp"))
+
+FACT_WITH_RISK_METRICS_SQL = """
+WITH f AS ({fact}), z AS ({z}), r AS ({r}), v AS ({v}), d AS ({d}), m AS ({m})
+SELECT f.* REPLACE (z.z_score_amount AS z_score_amount,
+                    CAST(r.rolling_30d_spend AS DECIMAL(18,2)) AS rolling_30d_spend,
+                    v.velocity_1h AS velocity_1h, d.device_usage_count_30d AS device_usage_count_30d,
+                    m.distinct_merchants_30d AS distinct_merchants_30d)
+FROM f JOIN z USING (transaction_id) JOIN r USING (transaction_id) JOIN v USING (transaction_id)
+JOIN d USING (transaction_id) JOIN m USING (transaction_id)""".format(
+    fact=FACT_TRANSACTIONS_SQL, z=_metric_sql.Z_SCORE_AMOUNT_SQL, r=_metric_sql.ROLLING_30D_SPEND_SQL,
+    v=_metric_sql.VELOCITY_1H_SQL, d=_metric_sql.DEVICE_USAGE_COUNT_30D_SQL,
+    m=_metric_sql.DISTINCT_MERCHANTS_30D_SQL)

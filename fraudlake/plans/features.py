@@ -57,6 +57,14 @@ SERVICES = {
 
 SNAPSHOT_COLUMNS = ["driver_id", "event_timestamp", "created", "conv_rate", "acc_rate",
                     "avg_daily_trips"]
+SNAPSHOT_SCHEMA = T.StructType([
+    T.StructField("driver_id", T.LongType()),
+    T.StructField("event_timestamp", T.TimestampType()),
+    T.StructField("created", T.TimestampType()),
+    T.StructField("conv_rate", T.FloatType()),
+    T.StructField("acc_rate", T.FloatType()),
+    T.StructField("avg_daily_trips", T.LongType()),
+])
 
 
 def dedup_view(rows: DataFrame, view: FeatureView) -> DataFrame:
@@ -178,17 +186,11 @@ class SnapshotStore:
 
     def snapshot(self) -> DataFrame:
         version, _ = self._state()
-        cols = [*self.view.keys, self.view.ts, self.view.created, *self.view.features]
         if version is None:
-            schema = T.StructType([T.StructField("driver_id", T.LongType()),
-                                   T.StructField("event_timestamp", T.TimestampType()),
-                                   T.StructField("created", T.TimestampType()),
-                                   T.StructField("conv_rate", T.FloatType()),
-                                   T.StructField("acc_rate", T.FloatType()),
-                                   T.StructField("avg_daily_trips", T.LongType())])
-            return self.spark.createDataFrame([], schema).select(*cols)
-        return (self.spark.read.parquet(self.snapshot_path)
-                .where(F.col("version") == F.lit(version)).select(*cols))
+            return self.spark.createDataFrame([], SNAPSHOT_SCHEMA)
+        schema = T.StructType(SNAPSHOT_SCHEMA.fields + [T.StructField("version", T.LongType())])
+        return (self.spark.read.schema(schema).parquet(self.snapshot_path)
+                .where(F.col("version") == F.lit(version)).select(*SNAPSHOT_COLUMNS))
 
     def _commit(self, snapshot: DataFrame, end: dt.datetime | None) -> None:
         version, last_end = self._state()
@@ -221,10 +223,11 @@ class SnapshotStore:
 
     def history(self) -> DataFrame:
         """Feature rows pushed so far (the push batch column included)."""
+        schema = T.StructType(SNAPSHOT_SCHEMA.fields + [T.StructField("push_batch", T.StringType())])
         try:
-            return self.spark.read.parquet(self.history_path)
+            return self.spark.read.schema(schema).parquet(self.history_path)
         except Exception:  # nothing pushed yet
-            return self.snapshot().limit(0).withColumn("push_batch", F.lit(None).cast("string"))
+            return self.spark.createDataFrame([], schema)
 
     def push(self, rows: DataFrame, to: str = "both", batch_id: str | None = None) -> None:
         """Append new distinct rows to the history and/or merge them into the snapshot.
