@@ -3,8 +3,8 @@
 Each report is a grouped aggregation with partial (map-side) aggregation, so
 hot groups such as a very large customer or chain merchant are pre-reduced
 before any shuffle.  Distinct counts are exact unless the name says
-"approx"; approximate ones use HyperLogLog++ and are suited to very large
-groups.
+"approx"; approximate ones use mergeable HLL sketches and are suited to very
+large groups.
 """
 
 from __future__ import annotations
@@ -204,11 +204,17 @@ def amount_quantiles_by_category(stg_tx: DataFrame, accuracy: int = 10_000) -> D
                       F.col("_q")[2].alias("p99"))
 
 
-def daily_active_customers_approx(stg_tx: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Exact transaction count and approximate distinct customers per date."""
+def daily_active_customers_approx(stg_tx: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Exact transaction count and approximate distinct customers per date.
+
+    Uses mergeable HLL sketches: exact-like while a day's sketch is still in its
+    sparse (coupon list) mode, about 1.04 / sqrt(2^lg_config_k) relative error
+    (0.4% by default) for large days, with bounded memory per group.
+    """
     return stg_tx.groupBy("transaction_date").agg(
         F.count(F.lit(1)).alias("tx_count"),
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("active_customers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k))
+         .cast("double").alias("active_customers"))
 
 
 def fact_with_ip(stg_tx: DataFrame, stg_ip: DataFrame) -> DataFrame:
