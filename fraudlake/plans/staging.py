@@ -154,3 +154,8 @@ SELECT transaction_id, is_fraud, fraud_type, investigation_status,
        resolved_timestamp AT TIME ZONE 'UTC' AS resolved_timestamp,
        investigated_by, fraud_amount, recovery_amount, notes
 FROM ({LATEST_LABELS_SQL})"""
+
+QUARANTINED_TRANSACTIONS_SQL = f"""
+SELECT *, 'unreadable transaction_timestamp' AS quarantine_reason
+FROM ({TRANSACTIONS_LATEST_SQL})
+WHERE ({parse_ts_sql('transaction_timestamp')}) IS NULL"""

@@ -468,3 +468,26 @@ def anomaly_score_model(spark: SparkSession, root: str) -> DataFrame:
     path = os.path.join(scratch_dir(spark, "models"), "anomaly_score")
     MD.train_anomaly_model(features, path)
     return MD.score_anomaly(features, path)
+
+
+# ---- added jobs --------------------------------------------------------------
+
+def quarantined_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Latest deliveries held out of staging (unreadable event time), with the reason."""
+    return S.quarantined_transactions(_tx(spark, root))
+
+
+def fact_with_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The fact with fraud_score and anomaly_score filled by the two models."""
+    stg_tx = _materialized_stg_tx(spark, root)
+    features = MD.transaction_features(stg_tx, stg_merchants(spark, root),
+                                       stg_ip_intel(spark, root)).checkpoint(eager=True)
+    models = scratch_dir(spark, "models")
+    fraud_path, anomaly_path = os.path.join(models, "fraud"), os.path.join(models, "anomaly")
+    MD.train_fraud_model(features, read_table(spark, root, "fraud_labels"), MODEL_CUTOFF,
+                         fraud_path)
+    MD.train_anomaly_model(features, anomaly_path)
+    scores = MD.score_fraud(features, fraud_path).join(
+        MD.score_anomaly(features, anomaly_path), "transaction_id")
+    return facts.fact_transactions(stg_tx, _dimensions(spark, root, stg_tx), RUN_TS,
+                                   metrics=scores)
