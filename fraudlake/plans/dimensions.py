@@ -21,7 +21,7 @@ from fraudlake.functions.calendar import is_weekend, sunday_week_of_year
 from fraudlake.operators.surrogate import assign_keys, extend_keys
 from fraudlake.plans.staging import (
     CURRENT_TRANSACTIONS_SQL, STG_ACCOUNTS_SQL, STG_CUSTOMERS_SQL, STG_IP_INTEL_SQL,
-    STG_MERCHANTS_SQL)
+    STG_MERCHANTS_SQL, current_transactions_sql)
 
 CALENDAR_START = dt.date(2000, 1, 1)
 CALENDAR_END = dt.date(2030, 12, 31)
@@ -147,26 +147,45 @@ SELECT d::DATE AS date_key, day(d) AS day, CAST(strftime(d, '%U') AS INTEGER) AS
        dayofweek(d) + 1 AS day_of_week, dayofweek(d) IN (0, 6) AS is_weekend
 FROM generate_series(DATE '2000-01-01', DATE '2030-12-31', INTERVAL 1 DAY) t(d)"""
 
-DIM_CHANNEL_SQL = f"""
+def dim_channel_sql(cur: str) -> str:
+    return f"""
 SELECT row_number() OVER (ORDER BY channel NULLS FIRST) AS channel_key, channel AS channel_name
-FROM (SELECT DISTINCT channel FROM ({CURRENT_TRANSACTIONS_SQL}))"""
+FROM (SELECT DISTINCT channel FROM ({cur}))"""
 
-DIM_PAYMENT_METHOD_SQL = f"""
+
+def dim_payment_method_sql(cur: str) -> str:
+    return f"""
 SELECT row_number() OVER (ORDER BY payment_method NULLS FIRST) AS payment_method_key, payment_method
-FROM (SELECT DISTINCT payment_method FROM ({CURRENT_TRANSACTIONS_SQL}))"""
+FROM (SELECT DISTINCT payment_method FROM ({cur}))"""
+
 
-DIM_DEVICE_SQL = f"""
+def dim_device_sql(cur: str) -> str:
+    return f"""
 SELECT row_number() OVER (ORDER BY device_id NULLS FIRST, user_agent NULLS FIRST) AS device_key,
        device_id, user_agent
-FROM (SELECT DISTINCT device_id, user_agent FROM ({CURRENT_TRANSACTIONS_SQL})
-      WHERE device_id IS NOT NULL)"""
+FROM (SELECT DISTINCT device_id, user_agent FROM ({cur}) WHERE device_id IS NOT NULL)"""
+
 
-DIM_LOCATION_SQL = f"""
+def dim_location_sql(cur: str) -> str:
+    return f"""
 SELECT dense_rank() OVER (ORDER BY country_code NULLS FIRST, state NULLS FIRST, city NULLS FIRST)
          AS location_key, country_code, state, city
 FROM (SELECT DISTINCT customer_location_country AS country_code,
              customer_location_state AS state, customer_location_city AS city
-      FROM ({CURRENT_TRANSACTIONS_SQL}) WHERE customer_location_country IS NOT NULL)"""
+      FROM ({cur}) WHERE customer_location_country IS NOT NULL)"""
+
+
+# Columns each standalone dimension reads from current transactions.
+DIM_CHANNEL_COLUMNS = ["channel"]
+DIM_PAYMENT_METHOD_COLUMNS = ["payment_method"]
+DIM_DEVICE_COLUMNS = ["device_id", "user_agent"]
+DIM_LOCATION_COLUMNS = ["customer_location_country", "customer_location_state",
+                        "customer_location_city"]
+
+DIM_CHANNEL_SQL = dim_channel_sql(current_transactions_sql(DIM_CHANNEL_COLUMNS))
+DIM_PAYMENT_METHOD_SQL = dim_payment_method_sql(current_transactions_sql(DIM_PAYMENT_METHOD_COLUMNS))
+DIM_DEVICE_SQL = dim_device_sql(current_transactions_sql(DIM_DEVICE_COLUMNS))
+DIM_LOCATION_SQL = dim_location_sql(current_transactions_sql(DIM_LOCATION_COLUMNS))
 
 _STAMPS = "DATE '2024-01-01' AS effective_from, DATE '9999-12-31' AS effective_to, TRUE AS current_flag"
 

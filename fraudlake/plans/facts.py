@@ -203,8 +203,10 @@ FACT_TRANSACTIONS_SQL = f"""
 WITH stg AS ({D.CURRENT_TRANSACTIONS_SQL}),
 dd AS ({D.DIM_DATE_SQL}),
 dc AS ({D.DIM_CUSTOMER_SQL}), da AS ({D.DIM_ACCOUNT_SQL}), dm AS ({D.DIM_MERCHANT_SQL}),
-ch AS ({D.DIM_CHANNEL_SQL}), pm AS ({D.DIM_PAYMENT_METHOD_SQL}),
-dv AS ({D.DIM_DEVICE_SQL}), lo AS ({D.DIM_LOCATION_SQL})
+ch AS ({D.dim_channel_sql(D.CURRENT_TRANSACTIONS_SQL)}),
+pm AS ({D.dim_payment_method_sql(D.CURRENT_TRANSACTIONS_SQL)}),
+dv AS ({D.dim_device_sql(D.CURRENT_TRANSACTIONS_SQL)}),
+lo AS ({D.dim_location_sql(D.CURRENT_TRANSACTIONS_SQL)})
 SELECT t.transaction_id, dd.date_key,
        strftime(t.transaction_timestamp, '%H:%M:00') AS time_key,
        dc.customer_id, da.account_id, dm.merchant_id, ch.channel_key, lo.location_key,
@@ -341,6 +343,8 @@ SELECT f.* REPLACE (z.z_score_amount AS z_score_amount,
                     m.distinct_merchants_30d AS distinct_merchants_30d)
 FROM f JOIN z USING (transaction_id) JOIN r USING (transaction_id) JOIN v USING (transaction_id)
 JOIN d USING (transaction_id) JOIN m USING (transaction_id)""".format(
-    fact=FACT_TRANSACTIONS_SQL, z=_metric_sql.Z_SCORE_AMOUNT_SQL, r=_metric_sql.ROLLING_30D_SPEND_SQL,
-    v=_metric_sql.VELOCITY_1H_SQL, d=_metric_sql.DEVICE_USAGE_COUNT_30D_SQL,
-    m=_metric_sql.DISTINCT_MERCHANTS_30D_SQL)
+    fact=FACT_TRANSACTIONS_SQL, z=_metric_sql.z_score_amount_sql(D.CURRENT_TRANSACTIONS_SQL),
+    r=_metric_sql.rolling_30d_spend_sql(D.CURRENT_TRANSACTIONS_SQL),
+    v=_metric_sql.velocity_1h_sql(D.CURRENT_TRANSACTIONS_SQL),
+    d=_metric_sql.device_usage_count_30d_sql(D.CURRENT_TRANSACTIONS_SQL),
+    m=_metric_sql.distinct_merchants_30d_sql(D.CURRENT_TRANSACTIONS_SQL))

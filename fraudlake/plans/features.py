@@ -30,7 +30,7 @@ from fraudlake.functions.transforms import with_conv_rate_transforms
 from fraudlake.operators.asof import asof_join, latest_created
 from fraudlake.operators.dedup import latest_per_key
 from fraudlake.operators.windows import DAY_US
-from fraudlake.plans.staging import CURRENT_TRANSACTIONS_SQL
+from fraudlake.plans.staging import current_transactions_sql
 
 
 @dataclass(frozen=True)
@@ -360,6 +360,9 @@ SELECT driver_id, val_to_add, val_to_add_2, conv_rate, conv_rate_plus_val1, conv
        DATE '2024-05-01' AS log_date
 FROM ({ONLINE_LOOKUP_SQL})"""
 
+# Columns the fraud training set reads from current transactions.
+TRAINING_SET_COLUMNS = ["amount", "channel"]
+
 FRAUD_TRAINING_SET_SQL = """
 WITH t AS ({cur}),
 l AS (SELECT * FROM (
@@ -370,4 +373,5 @@ l AS (SELECT * FROM (
           AND label_time >= TIMESTAMPTZ '2024-05-01 00:00:00+00' - INTERVAL 90 DAY) WHERE _rn = 1)
 SELECT t.transaction_id, t.transaction_timestamp AS event_timestamp, t.amount::DOUBLE AS amount,
        t.channel, l.is_fraud
-FROM t LEFT JOIN l USING (transaction_id)""".format(cur=CURRENT_TRANSACTIONS_SQL)
+FROM t LEFT JOIN l USING (transaction_id)""".format(
+    cur=current_transactions_sql(TRAINING_SET_COLUMNS))

@@ -18,6 +18,21 @@ from fraudlake.plans import staging as S
 from fraudlake.plans.staging import latest_labels
 
 
+# Columns each report reads from current transactions (the scan reads only these).
+WEEKEND_CHANNEL_SPEND_COLUMNS = ["transaction_date", "channel", "amount"]
+ORPHAN_REFERENCE_REPORT_COLUMNS = ["customer_id", "account_id", "merchant_id", "reference_transaction_id"]
+LABEL_LATENCY_COLUMNS = []
+FRAUD_RATE_BY_CHANNEL_COLUMNS = ["channel", "amount"]
+REFUND_CHAIN_COLUMNS = ["transaction_type", "reference_transaction_id", "amount"]
+PROXY_TOR_EXPOSURE_COLUMNS = ["customer_ip_address", "amount", "customer_id"]
+SHARED_DEVICE_CUSTOMERS_COLUMNS = ["device_id", "customer_id"]
+MERCHANT_DAILY_DECLINES_COLUMNS = ["merchant_id", "transaction_date", "amount", "processor_response_code"]
+AMOUNT_QUANTILES_BY_CATEGORY_COLUMNS = ["merchant_category_code", "amount"]
+DAILY_ACTIVE_CUSTOMERS_APPROX_COLUMNS = ["transaction_date", "customer_id"]
+FACT_WITH_IP_COLUMNS = ["customer_ip_address"]
+FACT_WITH_LABELS_COLUMNS = []
+
+
 def weekend_channel_spend(stg_tx: DataFrame, dim_date: DataFrame,
                           dim_channel: DataFrame) -> DataFrame:
     """Count and amount per channel, weekend versus weekday."""
@@ -238,19 +253,19 @@ def fact_with_labels(stg_tx: DataFrame, stg_labels: DataFrame) -> DataFrame:
 
 # ---- reference SQL (DuckDB dialect) ----
 
-_CUR = D.CURRENT_TRANSACTIONS_SQL
+_cur = S.current_transactions_sql
 _LABELS = S.LATEST_LABELS_SQL
 
 WEEKEND_CHANNEL_SPEND_SQL = f"""
-WITH dd AS ({D.DIM_DATE_SQL}), ch AS ({D.DIM_CHANNEL_SQL})
+WITH dd AS ({D.DIM_DATE_SQL}), ch AS ({D.dim_channel_sql(_cur(WEEKEND_CHANNEL_SPEND_COLUMNS))})
 SELECT ch.channel_name, dd.is_weekend, count(*) AS tx_count,
        CAST(sum(t.amount) AS DECIMAL(28,2)) AS total_amount
-FROM ({_CUR}) t LEFT JOIN dd ON t.transaction_date = dd.date_key
+FROM ({_cur(WEEKEND_CHANNEL_SPEND_COLUMNS)}) t LEFT JOIN dd ON t.transaction_date = dd.date_key
 LEFT JOIN ch ON t.channel = ch.channel_name
 GROUP BY ALL"""
 
 ORPHAN_REFERENCE_REPORT_SQL = f"""
-WITH t AS ({_CUR}),
+WITH t AS ({_cur(ORPHAN_REFERENCE_REPORT_COLUMNS)}),
 c AS ({S.STG_CUSTOMERS_SQL}), a AS ({S.STG_ACCOUNTS_SQL}), m AS ({S.STG_MERCHANTS_SQL}),
 miss AS (
   SELECT 'customer' AS reference, customer_id AS id FROM t
@@ -287,7 +302,7 @@ SELECT l.investigation_status, count(*) AS labels,
          AS avg_hours_to_flag,
        avg((epoch_us(l.label_time AT TIME ZONE 'UTC') - epoch_us(t.transaction_timestamp)) / 3.6e9)
          AS avg_hours_to_label
-FROM ({_LABELS}) l JOIN ({_CUR}) t USING (transaction_id)
+FROM ({_LABELS}) l JOIN ({_cur(LABEL_LATENCY_COLUMNS)}) t USING (transaction_id)
 GROUP BY l.investigation_status"""
 
 FRAUD_RATE_BY_CHANNEL_SQL = f"""
@@ -295,7 +310,7 @@ SELECT t.channel, count(l.is_fraud) AS labelled, count(*) FILTER (WHERE l.is_fra
        CASE WHEN count(l.is_fraud) > 0
             THEN (count(*) FILTER (WHERE l.is_fraud = 1))::DOUBLE / count(l.is_fraud) END AS fraud_rate,
        CAST(sum(t.amount) FILTER (WHERE l.is_fraud = 1) AS DECIMAL(28,2)) AS fraud_amount
-FROM ({_CUR}) t LEFT JOIN ({_LABELS}) l USING (transaction_id)
+FROM ({_cur(FRAUD_RATE_BY_CHANNEL_COLUMNS)}) t LEFT JOIN ({_LABELS}) l USING (transaction_id)
 GROUP BY t.channel"""
 
 FRAUD_LOSS_RECOVERY_SQL = f"""
@@ -308,7 +323,7 @@ FROM ({_LABELS}) WHERE is_fraud = 1
 GROUP BY ALL"""
 
 REFUND_CHAIN_SQL = f"""
-WITH t AS ({_CUR})
+WITH t AS ({_cur(REFUND_CHAIN_COLUMNS)})
 SELECT r.transaction_id, r.reference_transaction_id, o.transaction_id IS NOT NULL AS original_found,
        o.amount AS original_amount, r.amount,
        CAST(trunc((epoch_us(r.transaction_timestamp) - epoch_us(o.transaction_timestamp)) / 1e6)
@@ -319,7 +334,7 @@ WHERE r.transaction_type IN ('refund', 'chargeback') AND r.reference_transaction
 PROXY_TOR_EXPOSURE_SQL = f"""
 SELECT i.is_proxy, i.is_tor, count(*) AS tx_count,
        CAST(sum(t.amount) AS DECIMAL(28,2)) AS total_amount, count(DISTINCT t.customer_id) AS customers
-FROM ({_CUR}) t LEFT JOIN ({S.STG_IP_INTEL_SQL}) i ON t.customer_ip_address = i.ip_address
+FROM ({_cur(PROXY_TOR_EXPOSURE_COLUMNS)}) t LEFT JOIN ({S.STG_IP_INTEL_SQL}) i ON t.customer_ip_address = i.ip_address
 GROUP BY ALL"""
 
 ACCOUNT_CREDIT_UTILIZATION_SQL = f"""
@@ -332,7 +347,7 @@ FROM ({S.STG_ACCOUNTS_SQL})"""
 SHARED_DEVICE_CUSTOMERS_SQL = f"""
 SELECT device_id, count(DISTINCT customer_id) AS customers, count(*) AS tx_count,
        min(transaction_timestamp) AS first_seen, max(transaction_timestamp) AS last_seen
-FROM ({_CUR}) WHERE device_id IS NOT NULL
+FROM ({_cur(SHARED_DEVICE_CUSTOMERS_COLUMNS)}) WHERE device_id IS NOT NULL
 GROUP BY device_id HAVING count(DISTINCT customer_id) >= 2"""
 
 MERCHANT_DAILY_DECLINES_SQL = f"""
@@ -340,16 +355,16 @@ SELECT merchant_id, transaction_date, count(*) AS tx_count,
        CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount,
        count(*) FILTER (WHERE processor_response_code <> '00') AS declines,
        (count(*) FILTER (WHERE processor_response_code <> '00'))::DOUBLE / count(*) AS decline_rate
-FROM ({_CUR}) GROUP BY ALL"""
+FROM ({_cur(MERCHANT_DAILY_DECLINES_COLUMNS)}) GROUP BY ALL"""
 
 FACT_WITH_IP_SQL = f"""
 SELECT t.transaction_id, i.ip_address, i.is_proxy, i.is_tor, i.risk_score
-FROM ({_CUR}) t LEFT JOIN ({D.DIM_IP_SQL}) i ON t.customer_ip_address = i.ip_address"""
+FROM ({_cur(FACT_WITH_IP_COLUMNS)}) t LEFT JOIN ({D.DIM_IP_SQL}) i ON t.customer_ip_address = i.ip_address"""
 
 FACT_WITH_LABELS_SQL = f"""
 WITH l AS ({S.STG_FRAUD_LABELS_SQL}),
 ft AS (SELECT row_number() OVER (ORDER BY fraud_type NULLS FIRST) AS fraud_type_key, fraud_type
        FROM (SELECT DISTINCT fraud_type FROM l))
 SELECT t.transaction_id, l.is_fraud AS fraud_flag, l.fraud_type, ft.fraud_type_key
-FROM ({_CUR}) t LEFT JOIN l USING (transaction_id)
+FROM ({_cur(FACT_WITH_LABELS_COLUMNS)}) t LEFT JOIN l USING (transaction_id)
 LEFT JOIN ft ON l.fraud_type = ft.fraud_type"""

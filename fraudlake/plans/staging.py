@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fraudlake.functions.timestamps import parse_event_timestamp
 from fraudlake.operators.dedup import latest_per_key
-from fraudlake.sources.schemas import CURSORS, KEYS, SCHEMAS
+from fraudlake.sources.schemas import CURSORS, KEYS, SCHEMAS, TRANSACTIONS
 
 LABEL_COLUMNS = [
     "transaction_id", "is_fraud", "fraud_type", "investigation_status",
@@ -29,23 +29,41 @@ def current_rows(df: DataFrame, table: str) -> DataFrame:
     return latest_per_key(df, KEYS[table], [CURSORS[table]])
 
 
-def transactions_latest(transactions: DataFrame) -> DataFrame:
-    """Latest delivery of each transaction, all columns as delivered."""
-    return current_rows(transactions, "transactions")
+def _carried(columns) -> list[str]:
+    """Requested transaction columns in table order, without key and cursor."""
+    wanted = set(columns)
+    return [f.name for f in TRANSACTIONS.fields
+            if f.name in wanted and f.name not in ("transaction_id", "ingestion_timestamp")]
 
 
-def _typed_transactions(transactions: DataFrame) -> DataFrame:
-    latest = transactions_latest(transactions)
+def transactions_latest(transactions: DataFrame, columns=None) -> DataFrame:
+    """Latest delivery of each transaction, all columns as delivered.
+
+    With ``columns``, only those columns (plus key and cursor) are carried, so
+    the scan reads just them; ties between different deliveries at the same
+    cursor are then broken on the carried columns.
+    """
+    if columns is None:
+        return current_rows(transactions, "transactions")
+    narrowed = transactions.select("transaction_id", *_carried(columns), "ingestion_timestamp")
+    return latest_per_key(narrowed, ["transaction_id"], ["ingestion_timestamp"])
+
+
+def _typed_transactions(transactions: DataFrame, columns=None) -> DataFrame:
+    if columns is not None:
+        columns = ["transaction_timestamp", *columns]
+    latest = transactions_latest(transactions, columns)
     return latest.withColumn("_parsed_ts", parse_event_timestamp(F.col("transaction_timestamp")))
 
 
-def stg_transactions(transactions: DataFrame) -> DataFrame:
+def stg_transactions(transactions: DataFrame, columns=None) -> DataFrame:
     """Current transactions with ``transaction_timestamp`` as a UTC timestamp.
 
     Transactions whose latest delivery has an unreadable timestamp are left
-    out (see ``quarantined_transactions``).
+    out (see ``quarantined_transactions``).  ``columns`` narrows the carried
+    columns as in ``transactions_latest``.
     """
-    typed = _typed_transactions(transactions)
+    typed = _typed_transactions(transactions, columns)
     return typed.where(F.col("_parsed_ts").isNotNull()) \
                 .withColumn("transaction_timestamp", F.col("_parsed_ts")) \
                 .drop("_parsed_ts")
@@ -111,14 +129,36 @@ def parse_ts_sql(col: str) -> str:
             f"rpad(regexp_extract({col}, {p}, 4), 6, '0') AS TIMESTAMP) END")
 
 
-TRANSACTIONS_LATEST_SQL = f"""
+def transactions_latest_sql(columns=None) -> str:
+    """Latest delivery per transaction; with ``columns``, ties break on those only."""
+    if columns is None:
+        inner = latest_sql("transactions", "transaction_id", "ingestion_timestamp")
+    else:
+        cols = _carried(columns)
+        tiebreak = "".join(f", {c} DESC NULLS LAST" for c in cols)
+        select = ", ".join(["transaction_id", *cols, "ingestion_timestamp"])
+        inner = f"""
+SELECT * EXCLUDE (_rn) FROM (
+  SELECT {select}, row_number() OVER (PARTITION BY transaction_id
+                               ORDER BY ingestion_timestamp DESC{tiebreak}) AS _rn
+  FROM transactions WHERE ingestion_timestamp IS NOT NULL) WHERE _rn = 1"""
+    return f"""
 SELECT * REPLACE (ingestion_timestamp AT TIME ZONE 'UTC' AS ingestion_timestamp)
-FROM ({latest_sql('transactions', 'transaction_id', 'ingestion_timestamp')})"""
+FROM ({inner})"""
+
 
-CURRENT_TRANSACTIONS_SQL = f"""
+def current_transactions_sql(columns=None) -> str:
+    """Current transactions (typed timestamp, unreadable ones left out)."""
+    if columns is not None:
+        columns = ["transaction_timestamp", *columns]
+    return f"""
 SELECT * FROM (
   SELECT * REPLACE ({parse_ts_sql('transaction_timestamp')} AS transaction_timestamp)
-  FROM ({TRANSACTIONS_LATEST_SQL})) WHERE transaction_timestamp IS NOT NULL"""
+  FROM ({transactions_latest_sql(columns)})) WHERE transaction_timestamp IS NOT NULL"""
+
+
+TRANSACTIONS_LATEST_SQL = transactions_latest_sql()
+CURRENT_TRANSACTIONS_SQL = current_transactions_sql()
 
 STG_TRANSACTIONS_SQL = CURRENT_TRANSACTIONS_SQL
 

@@ -134,8 +134,10 @@ WAREHOUSE_BUILD_SQL = "\nUNION ALL\n".join(
         ("stg_ip_intel", S.STG_IP_INTEL_SQL), ("stg_fraud_labels", S.STG_FRAUD_LABELS_SQL),
         ("dim_date", D.DIM_DATE_SQL),
         ("dim_time", "SELECT * FROM range(1440)"),
-        ("dim_channel", D.DIM_CHANNEL_SQL), ("dim_payment_method", D.DIM_PAYMENT_METHOD_SQL),
-        ("dim_device", D.DIM_DEVICE_SQL), ("dim_location", D.DIM_LOCATION_SQL),
+        ("dim_channel", D.dim_channel_sql(S.CURRENT_TRANSACTIONS_SQL)),
+        ("dim_payment_method", D.dim_payment_method_sql(S.CURRENT_TRANSACTIONS_SQL)),
+        ("dim_device", D.dim_device_sql(S.CURRENT_TRANSACTIONS_SQL)),
+        ("dim_location", D.dim_location_sql(S.CURRENT_TRANSACTIONS_SQL)),
         ("dim_customer", D.DIM_CUSTOMER_SQL), ("dim_account", D.DIM_ACCOUNT_SQL),
         ("dim_merchant", D.DIM_MERCHANT_SQL), ("dim_ip", D.DIM_IP_SQL),
         ("fact_transactions", FA.FACT_TRANSACTIONS_SQL)])

@@ -40,8 +40,9 @@ def _tx(spark: SparkSession, root: str) -> DataFrame:
     return read_table(use_utc(spark), root, "transactions")
 
 
-def _stg_tx(spark: SparkSession, root: str) -> DataFrame:
-    return S.stg_transactions(_tx(spark, root))
+def _stg_tx(spark: SparkSession, root: str, columns=None) -> DataFrame:
+    """Current transactions; ``columns`` limits what is read and carried."""
+    return S.stg_transactions(_tx(spark, root), columns)
 
 
 def _materialized_stg_tx(spark: SparkSession, root: str) -> DataFrame:
@@ -87,19 +88,19 @@ def fact_input(spark: SparkSession, root: str) -> DataFrame:
 # ---- dimensions ----------------------------------------------------------
 
 def dim_channel(spark: SparkSession, root: str) -> DataFrame:
-    return D.dim_channel(_stg_tx(spark, root))
+    return D.dim_channel(_stg_tx(spark, root, D.DIM_CHANNEL_COLUMNS))
 
 
 def dim_payment_method(spark: SparkSession, root: str) -> DataFrame:
-    return D.dim_payment_method(_stg_tx(spark, root))
+    return D.dim_payment_method(_stg_tx(spark, root, D.DIM_PAYMENT_METHOD_COLUMNS))
 
 
 def dim_device(spark: SparkSession, root: str) -> DataFrame:
-    return D.dim_device(_stg_tx(spark, root))
+    return D.dim_device(_stg_tx(spark, root, D.DIM_DEVICE_COLUMNS))
 
 
 def dim_location(spark: SparkSession, root: str) -> DataFrame:
-    return D.dim_location(_stg_tx(spark, root))
+    return D.dim_location(_stg_tx(spark, root, D.DIM_LOCATION_COLUMNS))
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
@@ -133,13 +134,13 @@ def fact_transactions(spark: SparkSession, root: str) -> DataFrame:
 # ---- reports -------------------------------------------------------------
 
 def weekend_channel_spend(spark: SparkSession, root: str) -> DataFrame:
-    stg_tx = _stg_tx(spark, root)
+    stg_tx = _stg_tx(spark, root, reports.WEEKEND_CHANNEL_SPEND_COLUMNS)
     return reports.weekend_channel_spend(stg_tx, D.dim_date(spark), D.dim_channel(stg_tx))
 
 
 def orphan_reference_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.orphan_reference_report(
-        _stg_tx(spark, root), stg_customers(spark, root), stg_accounts(spark, root),
+        _stg_tx(spark, root, reports.ORPHAN_REFERENCE_REPORT_COLUMNS), stg_customers(spark, root), stg_accounts(spark, root),
         stg_merchants(spark, root))
 
 
@@ -148,11 +149,11 @@ def raw_delivery_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def label_latency(spark: SparkSession, root: str) -> DataFrame:
-    return reports.label_latency(_stg_tx(spark, root), read_table(spark, root, "fraud_labels"))
+    return reports.label_latency(_stg_tx(spark, root, reports.LABEL_LATENCY_COLUMNS), read_table(spark, root, "fraud_labels"))
 
 
 def fraud_rate_by_channel(spark: SparkSession, root: str) -> DataFrame:
-    return reports.fraud_rate_by_channel(_stg_tx(spark, root),
+    return reports.fraud_rate_by_channel(_stg_tx(spark, root, reports.FRAUD_RATE_BY_CHANNEL_COLUMNS),
                                          read_table(spark, root, "fraud_labels"))
 
 
@@ -161,11 +162,11 @@ def fraud_loss_recovery(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refund_chain(spark: SparkSession, root: str) -> DataFrame:
-    return reports.refund_chain(_stg_tx(spark, root))
+    return reports.refund_chain(_stg_tx(spark, root, reports.REFUND_CHAIN_COLUMNS))
 
 
 def proxy_tor_exposure(spark: SparkSession, root: str) -> DataFrame:
-    return reports.proxy_tor_exposure(_stg_tx(spark, root), stg_ip_intel(spark, root))
+    return reports.proxy_tor_exposure(_stg_tx(spark, root, reports.PROXY_TOR_EXPOSURE_COLUMNS), stg_ip_intel(spark, root))
 
 
 def account_credit_utilization(spark: SparkSession, root: str) -> DataFrame:
@@ -173,27 +174,31 @@ def account_credit_utilization(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shared_device_customers(spark: SparkSession, root: str) -> DataFrame:
-    return reports.shared_device_customers(_stg_tx(spark, root))
+    return reports.shared_device_customers(
+        _stg_tx(spark, root, reports.SHARED_DEVICE_CUSTOMERS_COLUMNS))
 
 
 def merchant_daily_declines(spark: SparkSession, root: str) -> DataFrame:
-    return reports.merchant_daily_declines(_stg_tx(spark, root))
+    return reports.merchant_daily_declines(
+        _stg_tx(spark, root, reports.MERCHANT_DAILY_DECLINES_COLUMNS))
 
 
 def amount_quantiles_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return reports.amount_quantiles_by_category(_stg_tx(spark, root))
+    return reports.amount_quantiles_by_category(
+        _stg_tx(spark, root, reports.AMOUNT_QUANTILES_BY_CATEGORY_COLUMNS))
 
 
 def daily_active_customers_approx(spark: SparkSession, root: str) -> DataFrame:
-    return reports.daily_active_customers_approx(_stg_tx(spark, root))
+    return reports.daily_active_customers_approx(
+        _stg_tx(spark, root, reports.DAILY_ACTIVE_CUSTOMERS_APPROX_COLUMNS))
 
 
 def fact_with_ip(spark: SparkSession, root: str) -> DataFrame:
-    return reports.fact_with_ip(_stg_tx(spark, root), stg_ip_intel(spark, root))
+    return reports.fact_with_ip(_stg_tx(spark, root, reports.FACT_WITH_IP_COLUMNS), stg_ip_intel(spark, root))
 
 
 def fact_with_labels(spark: SparkSession, root: str) -> DataFrame:
-    return reports.fact_with_labels(_stg_tx(spark, root), stg_fraud_labels(spark, root))
+    return reports.fact_with_labels(_stg_tx(spark, root, reports.FACT_WITH_LABELS_COLUMNS), stg_fraud_labels(spark, root))
 
 
 # ---- history ---------------------------------------------------------------
@@ -219,7 +224,8 @@ def ip_history_scd2(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_point_in_time_dims(spark: SparkSession, root: str) -> DataFrame:
-    tx = _stg_tx(spark, root).select("transaction_id", "transaction_date", "customer_id",
+    tx = _stg_tx(spark, root, H.POINT_IN_TIME_COLUMNS).select(
+        "transaction_id", "transaction_date", "customer_id",
                                      "account_id", "merchant_id")
     tx = H.point_in_time(tx, "customer_id", "transaction_date",
                          customer_history_scd2(spark, root), "customer_id",
@@ -237,27 +243,27 @@ def fact_point_in_time_dims(spark: SparkSession, root: str) -> DataFrame:
 # ---- risk metrics ----------------------------------------------------------
 
 def z_score_amount(spark: SparkSession, root: str) -> DataFrame:
-    return M.z_score_amount(_stg_tx(spark, root))
+    return M.z_score_amount(_stg_tx(spark, root, M.METRIC_COLUMNS))
 
 
 def rolling_30d_spend(spark: SparkSession, root: str) -> DataFrame:
-    return M.rolling_30d_spend(_stg_tx(spark, root))
+    return M.rolling_30d_spend(_stg_tx(spark, root, M.METRIC_COLUMNS))
 
 
 def velocity_1h(spark: SparkSession, root: str) -> DataFrame:
-    return M.velocity_1h(_stg_tx(spark, root))
+    return M.velocity_1h(_stg_tx(spark, root, M.METRIC_COLUMNS))
 
 
 def device_usage_count_30d(spark: SparkSession, root: str) -> DataFrame:
-    return M.device_usage_count_30d(_stg_tx(spark, root))
+    return M.device_usage_count_30d(_stg_tx(spark, root, M.METRIC_COLUMNS))
 
 
 def distinct_merchants_30d(spark: SparkSession, root: str) -> DataFrame:
-    return M.distinct_merchants_30d(_stg_tx(spark, root))
+    return M.distinct_merchants_30d(_stg_tx(spark, root, M.METRIC_COLUMNS))
 
 
 def approx_distinct_merchants_30d(spark: SparkSession, root: str) -> DataFrame:
-    return M.approx_distinct_merchants_30d(_stg_tx(spark, root))
+    return M.approx_distinct_merchants_30d(_stg_tx(spark, root, M.METRIC_COLUMNS))
 
 
 def fact_with_risk_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -348,7 +354,7 @@ def batch_scoring_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fraud_training_set(spark: SparkSession, root: str) -> DataFrame:
-    return FE.fraud_training_set(_stg_tx(spark, root), read_table(spark, root, "fraud_labels"),
+    return FE.fraud_training_set(_stg_tx(spark, root, FE.TRAINING_SET_COLUMNS), read_table(spark, root, "fraud_labels"),
                                  LABEL_CUTOFF)
 
 
