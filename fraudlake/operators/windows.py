@@ -17,9 +17,10 @@ evaluated for "probe" rows placed at those instants:
 3. probe value = chunk offset + running sum inside the chunk.
 
 Every step is linear in the rows, a hot key is split across as many tasks as
-it has chunks, and the per-key offset window only holds one row per chunk
-(bounded by the time span divided by the chunk length).  Timestamps are
-integer microseconds, so window bounds are exact.
+it has chunks (one hour by default, so even a key holding a third of a year's
+rows spreads over thousands of tasks), and the per-key offset window only holds
+one row per chunk (bounded by the time span divided by the chunk length).
+Timestamps are integer microseconds, so window bounds are exact.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 HOUR_US = 3600 * MICROS_PER_SECOND
 DAY_US = 24 * HOUR_US
-DEFAULT_CHUNK_US = DAY_US
+DEFAULT_CHUNK_US = HOUR_US
 
 
 def _chunk_of(col: str, chunk_us: int) -> Column:
@@ -40,70 +41,89 @@ def _chunk_of(col: str, chunk_us: int) -> Column:
     return F.expr(f"`{col}` div {int(chunk_us)}")
 
 
-def prefix_sums(events: DataFrame, probes: DataFrame, keys: Sequence[str],
-                values: Sequence[str], chunk_us: int = DEFAULT_CHUNK_US) -> DataFrame:
-    """For every probe row, the sums of event ``values`` with the same keys and
-    ``_x <= probe._x``.
+def prefix_sums(points: DataFrame, keys: Sequence[str], values: Sequence[str],
+                chunk_us: int = DEFAULT_CHUNK_US) -> DataFrame:
+    """Evaluate prefix sums at probe rows.
 
-    ``events``: keys, ``_x`` (long micros) and the value columns.
-    ``probes``: keys, ``_x`` and any payload columns (kept).  Returns the
-    probe rows with one column per value, named after it.
+    ``points`` holds keys, ``_x`` (long micros), ``_kind`` (0 = event, 1 = probe),
+    the value columns (NULL on probes) and any payload columns.  Returns the
+    probe rows with each value column replaced by the sum of that value over
+    same-key events with ``_x <= probe._x``.
     """
     keys = list(keys)
     values = list(values)
-    payload = [c for c in probes.columns if c not in keys and c != "_x"]
-    ev = events.select(*keys, "_x", F.lit(0).alias("_kind"),
-                       *[F.col(v) for v in values],
-                       *[F.lit(None).cast(probes.schema[p].dataType).alias(p) for p in payload])
-    pr = probes.select(*keys, "_x", F.lit(1).alias("_kind"),
-                       *[F.lit(None).cast(events.schema[v].dataType).alias(v) for v in values],
-                       *payload)
-    both = ev.unionByName(pr).withColumn("_chunk", _chunk_of("_x", chunk_us))
-
-    # 1. running sums inside each (key, chunk); events sort before probes at equal time
-    w = (Window.partitionBy(*keys, "_chunk").orderBy("_x", "_kind")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = both.select(*keys, "_x", "_kind", "_chunk", *payload,
-                        *[F.coalesce(F.sum(v).over(w), F.lit(0)).alias(f"_loc_{v}")
-                          for v in values])
-    probes_local = local.where(F.col("_kind") == 1)
-
-    # 2. chunk offsets: totals of all earlier chunks of the same key
-    totals = both.groupBy(*keys, "_chunk").agg(
-        *[F.coalesce(F.sum(v), F.lit(0)).alias(f"_tot_{v}") for v in values])
-    wk = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_chunk", *[
-        F.coalesce(F.sum(f"_tot_{v}").over(wk), F.lit(0)).alias(f"_off_{v}") for v in values])
-
-    # 3. probe prefix = offset + local running sum
-    joined = probes_local.join(offsets, [*keys, "_chunk"], "inner")
+    payload = [c for c in points.columns if c not in keys and c not in values
+               and c not in ("_x", "_kind")]
+    chunked = points.withColumn("_chunk", _chunk_of("_x", chunk_us))
+    part = [*keys, "_chunk"]
+    # 1. running sums inside each (key, chunk); events sort before probes at equal time,
+    #    and each chunk's total from a whole-partition window on the same partitioning
+    run = (Window.partitionBy(*part).orderBy("_x", "_kind")
+           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    whole = Window.partitionBy(*part)
+    local = chunked.select(
+        *part, "_x", "_kind", *payload,
+        *[F.coalesce(F.sum(v).over(run), F.lit(0)).alias(f"_loc_{v}") for v in values],
+        *[F.coalesce(F.sum(v).over(whole), F.lit(0)).alias(f"_tot_{v}") for v in values])
+    # 2. chunk offsets: a key's earlier chunk totals (one row per chunk and key)
+    totals = local.groupBy(*part).agg(*[F.max(f"_tot_{v}").alias(f"_tot_{v}") for v in values])
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = totals.select(*part, *[
+        F.coalesce(F.sum(f"_tot_{v}").over(earlier), F.lit(0)).alias(f"_off_{v}")
+        for v in values])
+    # 3. probe prefix = offset + running sum inside the chunk
+    probes = local.where(F.col("_kind") == 1)
+    joined = probes.join(offsets, part, "inner")
     return joined.select(*keys, "_x", *payload,
                          *[(F.col(f"_off_{v}") + F.col(f"_loc_{v}")).alias(v) for v in values])
 
 
+def _point(x: Column, kind: int, value_types: Mapping[str, object], values: Mapping[str, Column],
+           extra: Mapping[str, Column]) -> Column:
+    fields = [x.alias("_x"), F.lit(kind).alias("_kind")]
+    for name, dtype in value_types.items():
+        fields.append((values[name] if name in values else F.lit(None)).cast(dtype).alias(name))
+    fields += [c.alias(n) for n, c in extra.items()]
+    return F.struct(*fields)
+
+
 def trailing_sums(rows: DataFrame, id_col: str, keys: Sequence[str], t_us: str,
                   values: Mapping[str, Column], lower_us: int, upper_us: int = 0,
-                  chunk_us: int = DEFAULT_CHUNK_US) -> DataFrame:
+                  chunk_us: int = DEFAULT_CHUNK_US, carry: Sequence[str] = ()) -> DataFrame:
     """Per row: sums of ``values`` over same-key rows with
     ``t - lower_us <= time <= t - upper_us`` (both ends inclusive).
 
-    Rows with a NULL key take no part and get no output row.  Returns
-    ``id_col`` plus one column per value.
+    Every row of ``rows`` gets one output row (``id_col``, the ``carry``
+    columns, one column per value); rows with a NULL key get NULL sums.  Each
+    input row is read once and emits its event and its two probes.
     """
+    carry = list(carry)
     keys = list(keys)
-    live = rows
+    has_key = None
     for k in keys:
-        live = live.where(F.col(k).isNotNull())
-    live = live.select(id_col, *keys, F.col(t_us).alias("_x"),
-                       *[c.alias(n) for n, c in values.items()])
-    events = live.select(*keys, "_x", *values.keys())
-    hi = live.select(*keys, (F.col("_x") - upper_us).alias("_x"), id_col,
-                     F.lit(1).alias("_sign"))
-    lo = live.select(*keys, (F.col("_x") - lower_us - 1).alias("_x"), id_col,
-                     F.lit(-1).alias("_sign"))
-    probed = prefix_sums(events, hi.unionByName(lo), keys, list(values.keys()), chunk_us)
-    return probed.groupBy(id_col).agg(
-        *[F.sum(F.col(v) * F.col("_sign")).alias(v) for v in values.keys()])
+        has_key = F.col(k).isNotNull() if has_key is None else has_key & F.col(k).isNotNull()
+    typed = rows.select(id_col, *keys, *carry, F.col(t_us).alias("_t"),
+                        *[c.alias(n) for n, c in values.items()])
+    live = typed.where(has_key)
+    vtypes = {n: typed.schema[n].dataType for n in values}
+    t = F.col("_t")
+    ident = {id_col: F.col(id_col)}
+    kept = {c: F.col(c) for c in carry}
+    dropped = {c: F.lit(None).cast(typed.schema[c].dataType) for c in carry}
+    pts = live.select(*keys, F.explode(F.array(
+        _point(t, 0, vtypes, {n: F.col(n) for n in values},
+               {**ident, "_sign": F.lit(0), **dropped}),
+        _point(t - upper_us, 1, vtypes, {}, {**ident, "_sign": F.lit(1), **kept}),
+        _point(t - lower_us - 1, 1, vtypes, {}, {**ident, "_sign": F.lit(-1), **dropped}),
+    )).alias("_p")).select(*keys, "_p.*")
+    probed = prefix_sums(pts, keys, list(values), chunk_us)
+    sums = probed.groupBy(id_col).agg(
+        *[F.max(c).alias(c) for c in carry],
+        *[F.sum(F.col(v) * F.col("_sign")).alias(v) for v in values])
+    keyless = typed.where(~has_key).select(
+        id_col, *carry, *[F.lit(None).cast(vtypes[v]).alias(v) for v in values])
+    return sums.unionByName(keyless)
 
 
 def next_time_in_group(rows: DataFrame, keys: Sequence[str], t_us: str, order_tiebreak: str,
@@ -116,12 +136,14 @@ def next_time_in_group(rows: DataFrame, keys: Sequence[str], t_us: str, order_ti
     """
     keys = list(keys)
     chunked = rows.withColumn("_c", _chunk_of(t_us, chunk_us))
-    w = Window.partitionBy(*keys, "_c").orderBy(t_us, order_tiebreak)
-    local = chunked.withColumn("_nl", F.lead(t_us).over(w))
-    firsts = chunked.groupBy(*keys, "_c").agg(F.min(t_us).alias("_first"))
+    part = [*keys, "_c"]
+    w = Window.partitionBy(*part).orderBy(t_us, order_tiebreak)
+    local = chunked.select("*", F.lead(t_us).over(w).alias("_nl"),
+                           F.min(t_us).over(Window.partitionBy(*part)).alias("_first"))
+    firsts = local.groupBy(*part).agg(F.min("_first").alias("_first"))
     wc = Window.partitionBy(*keys).orderBy("_c")
-    nxt = firsts.select(*keys, "_c", F.lead("_first").over(wc).alias("_nc"))
-    out = local.join(nxt, [*keys, "_c"], "inner")
+    nxt = firsts.select(*part, F.lead("_first").over(wc).alias("_nc"))
+    out = local.drop("_first").join(nxt, part, "inner")
     return out.withColumn("_next_t", F.coalesce("_nl", "_nc")).drop("_c", "_nl", "_nc")
 
 
@@ -129,7 +151,7 @@ def trailing_distinct_counts(rows: DataFrame, id_col: str, keys: Sequence[str],
                              member: str, lower_us: int,
                              chunk_us: int = DEFAULT_CHUNK_US) -> DataFrame:
     """Per row: number of distinct ``member`` values among same-key rows with
-    ``t - lower_us <= time <= t``.
+    ``t - lower_us <= time <= t`` (NULL for rows with a NULL key).
 
     Each row represents its member from its own time until the member's next
     row or until it leaves the window, whichever is first; the count at ``t``
@@ -137,17 +159,23 @@ def trailing_distinct_counts(rows: DataFrame, id_col: str, keys: Sequence[str],
     ``trailing_sums``.  ``member`` NULL counts as a value of its own.
     """
     keys = list(keys)
-    live = rows
+    has_key = None
     for k in keys:
-        live = live.where(F.col(k).isNotNull())
-    live = live.select(id_col, *keys, F.col(t_us).alias("_t"),
-                       F.coalesce(F.col(member).cast("string"), F.lit("\u0000null")).alias("_m"))
-    with_next = next_time_in_group(live, [*keys, "_m"], "_t", id_col, chunk_us)
+        has_key = F.col(k).isNotNull() if has_key is None else has_key & F.col(k).isNotNull()
+    typed = rows.select(id_col, *keys, F.col(t_us).alias("_t"),
+                        F.coalesce(F.col(member).cast("string"), F.lit("\u0000null")).alias("_m"))
+    with_next = next_time_in_group(typed.where(has_key), [*keys, "_m"], "_t", id_col, chunk_us)
     leave = F.col("_t") + lower_us + 1
     end = F.when(F.col("_next_t").isNotNull() & (F.col("_next_t") < leave), F.col("_next_t")) \
            .otherwise(leave)
-    plus = with_next.select(*keys, F.col("_t").alias("_x"), F.lit(1).cast("long").alias("_d"))
-    minus = with_next.select(*keys, end.alias("_x"), F.lit(-1).cast("long").alias("_d"))
-    probes = live.select(*keys, F.col("_t").alias("_x"), id_col)
-    counted = prefix_sums(plus.unionByName(minus), probes, keys, ["_d"], chunk_us)
-    return counted.select(id_col, F.col("_d").alias("distinct_count"))
+    vt = {"_d": "long"}
+    none = {id_col: F.lit(None).cast(typed.schema[id_col].dataType)}
+    pts = with_next.select(*keys, F.explode(F.array(
+        _point(F.col("_t"), 0, vt, {"_d": F.lit(1)}, none),
+        _point(end, 0, vt, {"_d": F.lit(-1)}, none),
+        _point(F.col("_t"), 1, vt, {}, {id_col: F.col(id_col)}),
+    )).alias("_p")).select(*keys, "_p.*")
+    counted = prefix_sums(pts, keys, ["_d"], chunk_us)
+    keyless = typed.where(~has_key).select(id_col, F.lit(None).cast("long").alias("_d"))
+    return counted.select(id_col, "_d").unionByName(keyless) \
+        .select(id_col, F.col("_d").alias("distinct_count"))

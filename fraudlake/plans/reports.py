@@ -58,10 +58,11 @@ def orphan_reference_report(stg_tx: DataFrame, stg_customers: DataFrame,
     ]
     parts = []
     for name, col, known in checks:
-        ids = stg_tx.where(F.col(col).isNotNull()).select(F.col(col).alias("_id"))
-        missing = ids.join(known, ids["_id"] == known["_k"], "left_anti")
-        # pre-aggregate per id so a hot unknown id does not meet a single task raw
-        per_id = missing.groupBy("_id").agg(F.count(F.lit(1)).alias("_n"))
+        # one row per id (with its row count) before the anti-join: a hot id is
+        # reduced map-side instead of meeting the join with all of its rows
+        per_id = stg_tx.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_id")) \
+            .agg(F.count(F.lit(1)).alias("_n"))
+        per_id = per_id.join(known, per_id["_id"] == known["_k"], "left_anti")
         parts.append(per_id.agg(
             F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("missing_rows"),
             F.count(F.lit(1)).cast("long").alias("missing_ids"))
