@@ -12,10 +12,12 @@ feature rows are unioned and a running ``last(struct, ignorenulls)`` over
 one sort, linear work, no pair explosion.
 
 To keep a hot key from landing in one task, rows are partitioned by
-(key, time chunk) with chunks at least one TTL long.  A feature row can only
-serve spine rows up to one TTL after it, so it is copied into its own chunk
-and, when the TTL window crosses a boundary, into the next one: at most two
-copies, and each partition holds a bounded span of time.
+(key, time chunk) with short chunks (one day by default), whatever the TTL.
+The newest feature row before each chunk is carried into it: the last row of
+every (key, chunk) is found with a grouped ``max`` (map-side combined), and a
+running ``last`` over a key's chunk list (one row per chunk) hands it to the
+next chunks.  Each partition then holds one chunk of spine and feature rows
+plus one carried row, and no feature row is copied.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlake.operators.dedup import latest_per_key
+from fraudlake.operators.windows import DAY_US
 
 
 def latest_created(view: DataFrame, keys: Sequence[str], ts: str, created: str) -> DataFrame:
@@ -35,45 +38,53 @@ def latest_created(view: DataFrame, keys: Sequence[str], ts: str, created: str)
 
 def asof_join(spine: DataFrame, features: DataFrame, keys: Sequence[str], spine_ts: str,
               feature_ts: str, feature_cols: Sequence[str], ttl_us: int,
-              chunk_us: int | None = None) -> DataFrame:
+              chunk_us: int = DAY_US) -> DataFrame:
     """Spine columns plus ``feature_cols`` from the newest feature row within the TTL.
 
     ``features`` must already hold one row per (keys, feature_ts).
     """
     keys = list(keys)
     feature_cols = list(feature_cols)
-    chunk = max(int(chunk_us or ttl_us), int(ttl_us), 1)
+    chunk = max(int(chunk_us), 1)
     spine_cols = spine.columns
     spine_type = spine.select(F.struct(*spine_cols).alias("_s")).schema["_s"].dataType
+    kcols = [f"_k{i}" for i in range(len(keys))]
+    key_cols = [F.col(k).alias(kc) for k, kc in zip(keys, kcols)]
 
-    key_cols = [F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
     live = features
     for k in keys:
         live = live.where(F.col(k).isNotNull())
     f_t = F.unix_micros(F.col(feature_ts))
     feat = live.select(
-        *key_cols,
-        f_t.alias("_t"),
-        F.lit(0).alias("_kind"),
+        *key_cols, f_t.alias("_t"), F.lit(0).alias("_kind"),
         F.struct(f_t.alias("_ft"), *[F.col(c) for c in feature_cols]).alias("_feat"),
-        F.lit(None).cast(spine_type).alias("_spine"))
-    # home chunk and, if the TTL window reaches into it, the next chunk
-    feat = feat.withColumn("_chunks", F.array_distinct(F.array(
-        F.expr(f"_t div {chunk}"), F.expr(f"(_t + {int(ttl_us)}) div {chunk}"))))
-    feat = feat.withColumn("_chunk", F.explode("_chunks")).drop("_chunks")
+        F.lit(None).cast(spine_type).alias("_spine"),
+    ).withColumn("_chunk", F.expr(f"_t div {chunk}"))
+    feat_type = feat.schema["_feat"].dataType
 
     s_t = F.unix_micros(F.col(spine_ts))
     sp = spine.select(
-        *key_cols,
-        s_t.alias("_t"),
-        F.lit(1).alias("_kind"),
-        F.lit(None).cast(feat.schema["_feat"].dataType).alias("_feat"),
+        *key_cols, s_t.alias("_t"), F.lit(1).alias("_kind"),
+        F.lit(None).cast(feat_type).alias("_feat"),
         F.struct(*[F.col(c) for c in spine_cols]).alias("_spine"),
     ).withColumn("_chunk", F.expr(f"_t div {chunk}"))
 
-    both = feat.unionByName(sp)
-    part = [f"_k{i}" for i in range(len(keys))] + ["_chunk"]
-    w = (Window.partitionBy(*part).orderBy("_t", "_kind")
+    # newest feature row of each (key, chunk); spine chunks join the list with none
+    last_in_chunk = feat.groupBy(*kcols, "_chunk").agg(F.max("_feat").alias("_last"))
+    spine_chunks = sp.select(*kcols, "_chunk").distinct() \
+        .withColumn("_last", F.lit(None).cast(feat_type))
+    chunks = last_in_chunk.unionByName(spine_chunks).groupBy(*kcols, "_chunk") \
+        .agg(F.max("_last").alias("_last"))
+    before = Window.partitionBy(*kcols).orderBy("_chunk").rowsBetween(
+        Window.unboundedPreceding, -1)
+    carried = chunks.select(
+        *kcols, "_chunk", F.last("_last", ignorenulls=True).over(before).alias("_feat")) \
+        .where(F.col("_feat").isNotNull()) \
+        .select(*kcols, F.col("_chunk"), F.col("_feat._ft").alias("_t"), F.lit(0).alias("_kind"),
+                "_feat", F.lit(None).cast(spine_type).alias("_spine"))
+
+    both = feat.unionByName(carried).unionByName(sp)
+    w = (Window.partitionBy(*kcols, "_chunk").orderBy("_t", "_kind")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     found = both.withColumn("_found", F.last("_feat", ignorenulls=True).over(w)) \
                 .where(F.col("_kind") == 1)

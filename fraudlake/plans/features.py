@@ -240,7 +240,12 @@ class SnapshotStore:
         pushed = rows.select(*SNAPSHOT_COLUMNS).distinct()
         if to in ("both", "offline"):
             bid = str(batch_id) if batch_id is not None else uuid.uuid4().hex
-            others = self.history().where(~F.col("push_batch").eqNullSafe(F.lit(bid)))
+            pushed = pushed.checkpoint(eager=True)
+            lo, hi = pushed.agg(F.min(v.ts), F.max(v.ts)).first()
+            # a stored row can only repeat a pushed one inside the pushed time range,
+            # which prunes the history scan to the row groups that can match
+            others = self.history().where(~F.col("push_batch").eqNullSafe(F.lit(bid))
+                                          & F.col(v.ts).between(F.lit(lo), F.lit(hi)))
             cond = [pushed[c].eqNullSafe(others[c]) for c in SNAPSHOT_COLUMNS]
             # cut lineage: the write below replaces a partition of the table read here
             new_rows = pushed.join(others, cond, "left_anti").checkpoint(eager=True)

@@ -9,6 +9,7 @@ re-delivered file adds nothing, exact duplicates collapse to one).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fraudlake.sources.schemas import FRAUD_LABELS
 
@@ -45,8 +46,15 @@ def stored_labels(spark: SparkSession, store_path: str) -> DataFrame:
 
 def append_new_labels(spark: SparkSession, incoming: DataFrame, store_path: str) -> int:
     """Append labels not yet stored (whole-row identity, NULL equal to NULL)."""
-    existing = stored_labels(spark, store_path)
-    fresh = incoming.distinct()
+    fresh = incoming.distinct().checkpoint(eager=True)
+    # only stored rows with one of the incoming label dates can equal an incoming
+    # row; the date list (bounded by the calendar) becomes a pushed-down filter
+    dates = [r[0] for r in fresh.select("label_date").distinct().collect()]
+    known = [d for d in dates if d is not None]
+    keep = F.col("label_date").isin(known)
+    if None in dates:
+        keep = keep | F.col("label_date").isNull()
+    existing = stored_labels(spark, store_path).where(keep)
     cond = [fresh[c].eqNullSafe(existing[c]) for c in fresh.columns]
     # cut lineage: the append target is also read above
     new_rows = fresh.join(existing, cond, "left_anti").checkpoint(eager=True)

@@ -327,3 +327,25 @@ def test_fact_store_moves_transaction_to_new_date(spark, tmp_dir):
     rows = store.read().collect()
     assert [(r["transaction_id"], r["date_key"], r["ingestion_ts"]) for r in rows] == [
         (1, dt.date(2024, 1, 2), d(2024, 1, 4))]
+
+
+def test_asof_join_matches_brute_force_across_chunks(spark):
+    rnd = random.Random(21)
+    base = dt.datetime(2024, 1, 1)
+    feats = {}
+    for _ in range(300):
+        k = rnd.choice([1, 1, 1, 2, 3])
+        t = base + dt.timedelta(minutes=rnd.randint(0, 20 * 24 * 60))
+        feats[(k, t)] = rnd.choice([None, rnd.random()])
+    spine = [(i, rnd.choice([1, 2, 3, 4]), base + dt.timedelta(minutes=rnd.randint(0, 21 * 24 * 60)))
+             for i in range(200)]
+    f_df = spark.createDataFrame([(k, t, v) for (k, t), v in feats.items()],
+                                 "k long, ft timestamp, v double")
+    s_df = spark.createDataFrame(spine, "i long, k long, st timestamp")
+    ttl = dt.timedelta(days=3)
+    got = {r["i"]: r["v"] for r in asof_join(s_df, f_df, ["k"], "st", "ft", ["v"],
+                                             int(ttl.total_seconds()) * US,
+                                             chunk_us=3600 * US).collect()}
+    for i, k, st in spine:
+        cands = [(t, v) for (kk, t), v in feats.items() if kk == k and st - ttl <= t <= st]
+        assert got[i] == (max(cands)[1] if cands else None)
