@@ -88,18 +88,21 @@ def _point(x: Column, kind: int, value_types: Mapping[str, object], values: Mapp
     return F.struct(*fields)
 
 
-def trailing_sums(rows: DataFrame, id_col: str, keys: Sequence[str], t_us: str,
-                  values: Mapping[str, Column], lower_us: int, upper_us: int = 0,
-                  chunk_us: int = DEFAULT_CHUNK_US, carry: Sequence[str] = ()) -> DataFrame:
-    """Per row: sums of ``values`` over same-key rows with
-    ``t - lower_us <= time <= t - upper_us`` (both ends inclusive).
-
-    Every row of ``rows`` gets one output row (``id_col``, the ``carry``
-    columns, one column per value); rows with a NULL key get NULL sums.  Each
-    input row is read once and emits its event and its two probes.
+def trailing_window_sums(rows: DataFrame, id_col: str, keys: Sequence[str], t_us: str,
+                         values: Mapping[str, Column],
+                         windows: Mapping[str, tuple[int, int]],
+                         chunk_us: int = DEFAULT_CHUNK_US,
+                         carry: Sequence[str] = ()) -> DataFrame:
+    """Per row and per named window ``(lower_us, upper_us)``: sums of ``values``
+    over same-key rows with ``t - lower_us <= time <= t - upper_us``.
+
+    All windows share one pass: each input row emits one event and two probes
+    per window.  Output: ``id_col``, the ``carry`` columns and one column
+    ``<window>_<value>`` per window and value (NULL for rows with a NULL key).
     """
-    carry = list(carry)
     keys = list(keys)
+    carry = list(carry)
+    names = list(windows)
     has_key = None
     for k in keys:
         has_key = F.col(k).isNotNull() if has_key is None else has_key & F.col(k).isNotNull()
@@ -111,19 +114,40 @@ def trailing_sums(rows: DataFrame, id_col: str, keys: Sequence[str], t_us: str,
     ident = {id_col: F.col(id_col)}
     kept = {c: F.col(c) for c in carry}
     dropped = {c: F.lit(None).cast(typed.schema[c].dataType) for c in carry}
-    pts = live.select(*keys, F.explode(F.array(
-        _point(t, 0, vtypes, {n: F.col(n) for n in values},
-               {**ident, "_sign": F.lit(0), **dropped}),
-        _point(t - upper_us, 1, vtypes, {}, {**ident, "_sign": F.lit(1), **kept}),
-        _point(t - lower_us - 1, 1, vtypes, {}, {**ident, "_sign": F.lit(-1), **dropped}),
-    )).alias("_p")).select(*keys, "_p.*")
+    points = [_point(t, 0, vtypes, {n: F.col(n) for n in values},
+                     {**ident, "_w": F.lit(-1), "_sign": F.lit(0), **dropped})]
+    for i, name in enumerate(names):
+        lower, upper = windows[name]
+        points.append(_point(t - int(upper), 1, vtypes, {},
+                             {**ident, "_w": F.lit(i), "_sign": F.lit(1),
+                              **(kept if i == 0 else dropped)}))
+        points.append(_point(t - int(lower) - 1, 1, vtypes, {},
+                             {**ident, "_w": F.lit(i), "_sign": F.lit(-1), **dropped}))
+    pts = live.select(*keys, F.explode(F.array(*points)).alias("_p")).select(*keys, "_p.*")
     probed = prefix_sums(pts, keys, list(values), chunk_us)
+    outs = [f"{w}_{v}" for w in names for v in values]
     sums = probed.groupBy(id_col).agg(
         *[F.max(c).alias(c) for c in carry],
-        *[F.sum(F.col(v) * F.col("_sign")).alias(v) for v in values])
+        *[F.sum(F.when(F.col("_w") == i, F.col(v) * F.col("_sign"))).alias(f"{w}_{v}")
+          for i, w in enumerate(names) for v in values])
     keyless = typed.where(~has_key).select(
-        id_col, *carry, *[F.lit(None).cast(vtypes[v]).alias(v) for v in values])
-    return sums.unionByName(keyless)
+        id_col, *carry, *[F.lit(None).cast(vtypes[v]).alias(f"{w}_{v}")
+                          for w in names for v in values])
+    return sums.unionByName(keyless).select(id_col, *carry, *outs)
+
+
+def trailing_sums(rows: DataFrame, id_col: str, keys: Sequence[str], t_us: str,
+                  values: Mapping[str, Column], lower_us: int, upper_us: int = 0,
+                  chunk_us: int = DEFAULT_CHUNK_US, carry: Sequence[str] = ()) -> DataFrame:
+    """Per row: sums of ``values`` over same-key rows with
+    ``t - lower_us <= time <= t - upper_us`` (both ends inclusive).
+
+    Every row of ``rows`` gets one output row (``id_col``, the ``carry``
+    columns, one column per value); rows with a NULL key get NULL sums.
+    """
+    out = trailing_window_sums(rows, id_col, keys, t_us, values, {"w": (lower_us, upper_us)},
+                               chunk_us, carry)
+    return out.select(id_col, *carry, *[F.col(f"w_{v}").alias(v) for v in values])
 
 
 def next_time_in_group(rows: DataFrame, keys: Sequence[str], t_us: str, order_tiebreak: str,
