@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fraudlake.functions.timestamps import minute_of_day_key
+from fraudlake.functions.timestamps import minute_of_day_key, parse_event_timestamp
 from fraudlake.operators.dedup import latest_per_key
 from fraudlake.plans import dimensions as D
 from fraudlake.plans import metrics as _metric_sql
@@ -259,8 +259,12 @@ class FactStore:
         return self.spark.read.schema(VERSIONS_SCHEMA).parquet(self.versions_path)
 
     def apply(self, deliveries: DataFrame, dims: Dimensions, run_ts: dt.datetime,
-              batch_key: str) -> None:
-        """Upsert a batch of raw transaction deliveries into the fact."""
+              batch_key: str) -> DataFrame | None:
+        """Upsert a batch of raw transaction deliveries into the fact.
+
+        Returns the replaced and new versions' (customer_id, device_id, event
+        time) for a metrics refresh, or None when nothing changed.
+        """
         spark = self.spark
         latest = transactions_latest(deliveries)
         prev = latest_per_key(
@@ -269,7 +273,10 @@ class FactStore:
             ["transaction_id"], ["ingestion_timestamp"], drop_null_order=False)
         p = prev.select(F.col("transaction_id").alias("_pid"),
                         F.col("ingestion_timestamp").alias("_pts"),
-                        F.col("date_key").alias("_pdate"))
+                        F.col("date_key").alias("_pdate"),
+                        F.col("customer_id").alias("_pcust"),
+                        F.col("device_id").alias("_pdev"),
+                        F.col("event_us").alias("_pt"))
         joined = latest.join(p, F.col("transaction_id") == F.col("_pid"), "left")
         winners = joined.where(F.col("_pid").isNull()
                                | (F.col("ingestion_timestamp") > F.col("_pts"))) \
@@ -282,7 +289,7 @@ class FactStore:
         # distinct dates of one batch: bounded by the calendar
         touched = [r["d"] for r in old_dates.unionByName(new_dates).distinct().collect()]
         if not touched:
-            return
+            return None
         in_touched = F.col("date_key").isin([d for d in touched if d is not None])
         if None in touched:
             in_touched = in_touched | F.col("date_key").isNull()
@@ -297,16 +304,75 @@ class FactStore:
                 name = "__HIVE_DEFAULT_PARTITION__" if d is None else d.isoformat()
                 new_rows.limit(0).drop("date_key").write.mode("overwrite").parquet(
                     os.path.join(self.fact_path, f"date_key={name}"))
-        (winners.select("transaction_id", "ingestion_timestamp")
+        event_us = F.unix_micros(parse_event_timestamp(F.col("transaction_timestamp")))
+        (winners.select("transaction_id", "ingestion_timestamp", "customer_id", "device_id",
+                        event_us.alias("event_us"))
                 .join(new_rows.select(F.col("transaction_id").alias("_t"),
                                       F.col("date_key").alias("_d")),
                       F.col("transaction_id") == F.col("_t"), "left")
-                .select("transaction_id", "ingestion_timestamp", F.col("_d").alias("date_key"))
+                .select("transaction_id", "ingestion_timestamp", F.col("_d").alias("date_key"),
+                        "customer_id", "device_id", "event_us")
                 .withColumn("batch", F.lit(batch_key))
                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy("batch").parquet(self.versions_path))
-
-    def run_increment(self, stage_tx: DataFrame, dims: Dimensions, run_ts: dt.datetime) -> int:
+        changed_now = winners.select("customer_id", "device_id", event_us.alias("_ct"))
+        changed_before = winners.where(F.col("_pid").isNotNull()).select(
+            F.col("_pcust").alias("customer_id"), F.col("_pdev").alias("device_id"),
+            F.col("_pt").alias("_ct"))
+        return changed_now.unionByName(changed_before).where(F.col("_ct").isNotNull())
+
+    def refresh_metrics(self, stage_tx: DataFrame, changed: DataFrame) -> None:
+        """Recompute the trailing-window metrics a batch of changes can affect.
+
+        ``changed`` holds (customer_id, device_id, _ct) of every new and every
+        replaced version.  A change at time t of customer c (device d) affects
+        c's (d's) rows in [t, t + 30 days], so per key the rows from its
+        earliest to 30 days after its latest changed time are recomputed, with
+        30 days of context before, and only their date partitions rewritten.
+        """
+        from fraudlake.plans import metrics as M
+        span = M.WINDOW_30D_US
+        current = stg_transactions(stage_tx, M.METRIC_COLUMNS + ["transaction_date"])
+        t_cur = F.unix_micros("transaction_timestamp")
+        groups = []
+        for key, metric_fn in (("customer_id", M.customer_metrics),
+                               ("device_id", M.device_usage_count_30d)):
+            r = changed.where(F.col(key).isNotNull()).groupBy(key).agg(
+                F.min("_ct").alias("_lo"), F.max("_ct").alias("_hi"))
+            context = current.join(r, key).where(
+                (t_cur >= F.col("_lo") - span) & (t_cur <= F.col("_hi") + span))
+            targets = context.where(t_cur >= F.col("_lo")).select("transaction_id")
+            values = metric_fn(context.drop("_lo", "_hi")) \
+                .join(targets, "transaction_id", "left_semi").checkpoint(eager=True)
+            groups.append(values)
+        fact = self.read()
+        touched = groups[0].select("transaction_id").unionByName(
+            groups[1].select("transaction_id"))
+        dates = [r["date_key"] for r in fact.join(touched, "transaction_id", "left_semi")
+                 .select("date_key").distinct().collect()]
+        if not dates:
+            return
+        in_dates = F.col("date_key").isin([d for d in dates if d is not None])
+        if None in dates:
+            in_dates = in_dates | F.col("date_key").isNull()
+        rows = fact.where(in_dates)
+        replaced = {}
+        for g, values in enumerate(groups):
+            cols = [c for c in values.columns if c != "transaction_id"]
+            rows = rows.join(values.select(F.col("transaction_id").alias(f"_id{g}"),
+                                           *[F.col(c).alias(f"_g{g}_{c}") for c in cols],
+                                           F.lit(True).alias(f"_hit{g}")),
+                             F.col("transaction_id") == F.col(f"_id{g}"), "left")
+            replaced.update({c: g for c in cols})
+        refreshed = rows.select(*[
+            (F.when(F.col(f"_hit{replaced[c]}"),
+                    F.col(f"_g{replaced[c]}_{c}").cast(METRIC_TYPES[c]))
+             .otherwise(F.col(c)).alias(c) if c in replaced else F.col(c))
+            for c in FACT_COLUMNS]).checkpoint(eager=True)
+        write_fact(refreshed, self.fact_path)
+
+    def run_increment(self, stage_tx: DataFrame, dims: Dimensions, run_ts: dt.datetime,
+                      with_metrics: bool = False) -> int:
         """Process deliveries strictly newer than the stored cursor; returns rows read.
 
         A rerun finds nothing newer and changes nothing.
@@ -317,7 +383,9 @@ class FactStore:
                           F.max("ingestion_timestamp").alias("hw")).first()
         if not stats["n"]:
             return 0
-        self.apply(batch, dims, run_ts, batch_key=f"upto-{stats['hw'].isoformat()}")
+        changed = self.apply(batch, dims, run_ts, batch_key=f"upto-{stats['hw'].isoformat()}")
+        if with_metrics and changed is not None:
+            self.refresh_metrics(stage_tx, changed)
         self.cursor.commit("fact_transactions", stats["hw"])
         return int(stats["n"])
 
@@ -326,6 +394,9 @@ VERSIONS_SCHEMA = T.StructType([
     T.StructField("transaction_id", T.LongType()),
     T.StructField("ingestion_timestamp", T.TimestampType()),
     T.StructField("date_key", T.DateType()),
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("device_id", T.StringType()),
+    T.StructField("event_us", T.LongType()),
     T.StructField("batch", T.StringType()),
 ])
 

@@ -126,9 +126,17 @@ def _dimensions(spark: SparkSession, root: str, stg_tx: DataFrame) -> facts.Dime
                                   stg_accounts(spark, root), stg_merchants(spark, root))
 
 
+def _published_fact(spark: SparkSession, fact: DataFrame) -> DataFrame:
+    """Write the fact partitioned by date_key and read it back."""
+    path = os.path.join(scratch_dir(spark, "fact"), "fact_transactions")
+    facts.write_fact(fact, path)
+    return facts.read_fact(spark, path)
+
+
 def fact_transactions(spark: SparkSession, root: str) -> DataFrame:
     stg_tx = _materialized_stg_tx(spark, root)
-    return facts.fact_transactions(stg_tx, _dimensions(spark, root, stg_tx), RUN_TS)
+    return _published_fact(spark, facts.fact_transactions(
+        stg_tx, _dimensions(spark, root, stg_tx), RUN_TS))
 
 
 # ---- reports -------------------------------------------------------------
@@ -268,8 +276,8 @@ def approx_distinct_merchants_30d(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_with_risk_metrics(spark: SparkSession, root: str) -> DataFrame:
     stg_tx = _materialized_stg_tx(spark, root)
-    return facts.fact_transactions(stg_tx, _dimensions(spark, root, stg_tx), RUN_TS,
-                                   metrics=M.risk_metrics(stg_tx))
+    return _published_fact(spark, facts.fact_transactions(
+        stg_tx, _dimensions(spark, root, stg_tx), RUN_TS, metrics=M.risk_metrics(stg_tx)))
 
 
 # ---- incremental extraction and quality ------------------------------------

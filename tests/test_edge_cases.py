@@ -349,3 +349,28 @@ def test_asof_join_matches_brute_force_across_chunks(spark):
     for i, k, st in spine:
         cands = [(t, v) for (kk, t), v in feats.items() if kk == k and st - ttl <= t <= st]
         assert got[i] == (max(cands)[1] if cands else None)
+
+
+def test_incremental_metrics_equal_full_rebuild(spark, tmp_dir):
+    """Two increments (late rows included) give the same metrics as a full build."""
+    import support
+    from fraudlake.plans import metrics as M
+    from fraudlake.plans.staging import stg_transactions
+    from fraudlake.sources.tables import read_table
+    root = support.data_dir("sf0.001")
+    tx = read_table(spark, root, "transactions")
+    stg = stg_transactions(tx).checkpoint(eager=True)
+    prof = lambda t: read_table(spark, root, t)
+    from fraudlake.plans import staging as S
+    dims = FA.build_dimensions(spark, stg, S.stg_customers(prof("customer_profiles")),
+                               S.stg_accounts(prof("customer_accounts")),
+                               S.stg_merchants(prof("merchant_profiles")))
+    store = FA.FactStore(spark, tmp_dir)
+    cut = F.lit(dt.datetime(2024, 3, 1)).cast("timestamp")
+    store.run_increment(tx.where(F.col("ingestion_timestamp") < cut), dims,
+                        dt.datetime(2024, 3, 1), with_metrics=True)
+    store.run_increment(tx, dims, dt.datetime(2024, 5, 1), with_metrics=True)
+    cols = ["transaction_id", *FA.METRIC_TYPES]
+    got = store.read().select(*[c for c in cols if c not in ("fraud_score", "anomaly_score")])
+    full = M.risk_metrics(stg)
+    support.assert_same_rows(support.rows_of(got), support.rows_of(full.select(got.columns)))
