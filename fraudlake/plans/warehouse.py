@@ -33,7 +33,7 @@ DEFAULT_SUITE = (
     Check("fact_transactions", "amount", "not_null"),
     Check("fact_transactions", "date_key", "not_null"),
     Check("fact_transactions", "customer_id", "not_null"),
-    # documented by the original model tests but never built: reported as an error
+    # a documented key column the fact does not carry: reported as an error
     Check("fact_transactions", "customer_key", "not_null"),
 )
 
