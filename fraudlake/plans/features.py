@@ -67,6 +67,20 @@ SNAPSHOT_SCHEMA = T.StructType([
 ])
 
 
+def feature_source(spark: SparkSession, path_or_table: str, view: FeatureView,
+                   types: dict | None = None) -> DataFrame:
+    """Read a feature series from a Parquet path or a catalog table, keeping the
+    view's keys, timestamps and features (cast to ``types`` when given)."""
+    if "/" in path_or_table or path_or_table.endswith(".parquet"):
+        df = spark.read.parquet(path_or_table)
+    else:
+        df = spark.table(path_or_table)
+    cols = [*view.keys, view.ts, *([view.created] if view.created else []), *view.features]
+    types = types or {}
+    return df.select(*[(F.col(c).cast(types[c]) if c in types else F.col(c)).alias(c)
+                       for c in cols])
+
+
 def dedup_view(rows: DataFrame, view: FeatureView) -> DataFrame:
     """One row per (keys, event time): the latest created wins."""
     if view.created is None:

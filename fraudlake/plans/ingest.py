@@ -55,14 +55,23 @@ def ingest_table(spark: SparkSession, source: DataFrame, table: str, lake_root:
 
 
 def hourly_ingest(spark: SparkSession, sources: Mapping[str, DataFrame], lake_root: str,
-                  run_date: dt.date) -> DataFrame:
-    """Run one hourly ingestion over ``sources`` (table name -> DataFrame)."""
+                  run_date: dt.date, extract: bool = True) -> DataFrame:
+    """Run one hourly ingestion over ``sources`` (table name -> DataFrame).
+
+    With ``extract=False`` nothing is extracted: landed batches of ``run_date``
+    not yet in stage are loaded, and the summary reports no new rows.
+    """
     unknown = [t for t in sources if t not in CURSORS]
     if unknown:
         raise ValueError(f"unknown source table(s): {unknown}")
     rows = []
     for table, df in sources.items():
-        n, mark = ingest_table(spark, df, table, lake_root, run_date)
+        if extract:
+            n, mark = ingest_table(spark, df, table, lake_root, run_date)
+        else:
+            load_stage_once(spark, os.path.join(lake_root, "raw"),
+                            os.path.join(lake_root, "stage"), table, run_date)
+            n, mark = 0, WatermarkStore(spark, os.path.join(lake_root, "watermarks")).get(table)
         rows.append((table, n, mark))
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 

@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from collections.abc import Sequence
+
+from fraudlake.operators.incremental import upsert
 from fraudlake.operators.quality import Check, run_checks
 from fraudlake.plans import dimensions as D
 from fraudlake.plans import facts as FA
@@ -61,6 +64,23 @@ def quality_suite(spark: SparkSession, sources: dict[str, DataFrame],
     return run_checks(spark, models, DEFAULT_SUITE)
 
 
+def materialize(spark: SparkSession, df: DataFrame, name: str, kind: str, root: str,
+                key: Sequence[str] = (), partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Publish a model as a ``view`` (lazy temporary view), a rebuilt ``table``
+    (new version of a versioned table) or an ``incremental`` table (keyed upsert
+    of ``df`` into the current version).  Returns the published model."""
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return spark.table(name)
+    table = VersionedTable(spark, os.path.join(root, name), partition_by)
+    if kind == "incremental" and table.exists():
+        df = upsert(table.read(), df, list(key)).checkpoint(eager=True)
+    elif kind not in ("table", "incremental"):
+        raise ValueError(f"unknown materialization: {kind}")
+    table.publish(df)
+    return table.read()
+
+
 BUILD_SCHEMA = T.StructType([T.StructField("model_name", T.StringType()),
                              T.StructField("rows", T.LongType())])
 

@@ -6,6 +6,7 @@ import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fraudlake.functions.timestamps import parse_event_timestamp
 from fraudlake.operators.asof import asof_join
@@ -374,3 +375,41 @@ def test_incremental_metrics_equal_full_rebuild(spark, tmp_dir):
     got = store.read().select(*[c for c in cols if c not in ("fraud_score", "anomaly_score")])
     full = M.risk_metrics(stg)
     support.assert_same_rows(support.rows_of(got), support.rows_of(full.select(got.columns)))
+
+
+def test_pandas_transform_matches_native_expressions(spark):
+    from fraudlake.functions.pandas_transform import conv_rate_plus_values, pandas_transform
+    from fraudlake.functions.transforms import with_conv_rate_transforms
+    df = spark.createDataFrame([(1, 0.25, 1, 10), (2, None, 2, 20), (3, 0.5, None, 30)],
+                               "driver_id long, conv_rate float, val_to_add long,"
+                               " val_to_add_2 long")
+    schema = T.StructType(df.schema.fields + [
+        T.StructField("conv_rate_plus_val1", T.DoubleType()),
+        T.StructField("conv_rate_plus_val2", T.DoubleType())])
+    via_pandas = sorted(map(str, pandas_transform(df, conv_rate_plus_values, schema).collect()))
+    native = sorted(map(str, with_conv_rate_transforms(df).collect()))
+    assert via_pandas == native
+
+
+def test_materialize_kinds_and_ingest_without_extraction(spark, tmp_dir):
+    from fraudlake.plans import ingest as IN
+    from fraudlake.plans.warehouse import materialize
+    a = spark.createDataFrame([(1, "x"), (2, "y")], "k long, v string")
+    b = spark.createDataFrame([(2, "z"), (3, "w")], "k long, v string")
+    assert materialize(spark, a, "m_view", "view", tmp_dir).count() == 2
+    materialize(spark, a, "m_inc", "incremental", tmp_dir, key=["k"])
+    got = materialize(spark, b, "m_inc", "incremental", tmp_dir, key=["k"])
+    assert sorted(map(tuple, got.collect())) == [(1, "x"), (2, "z"), (3, "w")]
+    assert materialize(spark, b, "m_tab", "table", tmp_dir).count() == 2
+    tx = tx_rows(spark, [dict(), dict()])
+    lake.land_raw(tx, os.path.join(tmp_dir, "lake", "raw"), "transactions",
+                  dt.date(2024, 4, 30), "manual")
+    summary = IN.hourly_ingest(spark, {"transactions": tx}, os.path.join(tmp_dir, "lake"),
+                               dt.date(2024, 4, 30), extract=False).first()
+    assert summary["rows_extracted"] == 0
+    stage = lake.read_stage(spark, os.path.join(tmp_dir, "lake", "stage"), "transactions")
+    assert stage.count() == 2
+    import pytest
+    with pytest.raises(ValueError):
+        IN.hourly_ingest(spark, {"accounts_typo": tx}, os.path.join(tmp_dir, "lake"),
+                         dt.date(2024, 4, 30))
