@@ -2,11 +2,12 @@
 
 A global ``row_number() over (order by ...)`` runs in a single task, which
 does not survive a dimension with hundreds of millions of members.
-``number_rows`` instead range-partitions the members by the ordering,
-numbers rows inside each range, and adds the row count of all earlier ranges.
-The ranged members are checkpointed first so that the counts and the
-numbering see exactly the same partitioning.  The offsets table has one row
-per partition, so broadcasting it is bounded by the partition count.
+``number_rows`` instead range-partitions the members by the ordering, sorts
+inside each range, takes each row's position from the generated row id, and
+adds the row count of all earlier ranges.  The ranged members are
+checkpointed first so that the counts and the positions see exactly the same
+rows.  The offsets table has one row per partition, so broadcasting it is
+bounded by the partition count.
 
 ``extend_keys`` keeps keys already issued and numbers only new members after
 the current maximum, so a rebuilt dimension never renumbers its members.
@@ -36,11 +37,15 @@ def number_rows(df: DataFrame, order_cols: Sequence[str], key: str,
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _order_exprs(order_cols)
+    # range partitions sorted inside; the generated id encodes (partition, position)
+    # and is fixed by the checkpoint, so no second shuffle is needed to number rows
     ranged = (df.repartitionByRange(n, *order)
+                .sortWithinPartitions(*order)
                 .withColumn("_pid", F.spark_partition_id())
+                .withColumn("_mid", F.monotonically_increasing_id())
                 .checkpoint(eager=True))
     local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+        "_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33) + 1)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",
@@ -49,7 +54,7 @@ def number_rows(df: DataFrame, order_cols: Sequence[str], key: str,
     start_col = start if isinstance(start, Column) else F.lit(start)
     out = local.join(F.broadcast(offsets), "_pid")
     return out.withColumn(key, (F.col("_offset") + F.col("_local") - 1 + start_col).cast("long")) \
-              .drop("_pid", "_local", "_offset")
+              .drop("_pid", "_mid", "_local", "_offset")
 
 
 def assign_keys(members: DataFrame, natural_cols: Sequence[str], key: str) -> DataFrame:

@@ -413,3 +413,15 @@ def test_materialize_kinds_and_ingest_without_extraction(spark, tmp_dir):
     with pytest.raises(ValueError):
         IN.hourly_ingest(spark, {"accounts_typo": tx}, os.path.join(tmp_dir, "lake"),
                          dt.date(2024, 4, 30))
+
+
+def test_number_rows_across_many_partitions(spark):
+    from fraudlake.operators.surrogate import number_rows
+    rnd = random.Random(4)
+    vals = list({(rnd.choice([None, "a", "b", "é", "Z"]), rnd.randint(0, 500)) for _ in range(900)})
+    df = spark.createDataFrame(vals, "s string, n long").repartition(7)
+    got = sorted((r["k"], r["s"], r["n"]) for r in
+                 number_rows(df, ["s", "n"], "k", partitions=6).collect())
+    want = sorted(vals, key=lambda v: ((v[0] is not None), (v[0] or "").encode(), v[1]))
+    assert [(s, n) for _, s, n in got] == want
+    assert [k for k, _, _ in got] == list(range(1, len(vals) + 1))
