@@ -369,3 +369,69 @@ ft AS (SELECT row_number() OVER (ORDER BY fraud_type NULLS FIRST) AS fraud_type_
 SELECT t.transaction_id, l.is_fraud AS fraud_flag, l.fraud_type, ft.fraud_type_key
 FROM ({_cur(FACT_WITH_LABELS_COLUMNS)}) t LEFT JOIN l USING (transaction_id)
 LEFT JOIN ft ON l.fraud_type = ft.fraud_type"""
+
+
+# ---- customer risk profile and label audit ----
+
+CUSTOMER_RISK_PROFILE_COLUMNS = ["customer_id", "transaction_date", "amount", "device_id",
+                                 "merchant_id", "processor_response_code"]
+
+
+def customer_risk_profile(stg_tx: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per customer and transaction date: activity, spend, distinct devices and
+    merchants, declines, and frauds among the latest labels.
+
+    Grouping by (customer, date) splits a very active customer over its days;
+    distinct counts are exact (two-phase distinct aggregation).
+    """
+    lab = latest_labels(labels).select(F.col("transaction_id").alias("_tid"), "is_fraud")
+    tx = stg_tx.join(lab, F.col("transaction_id") == F.col("_tid"), "left")
+    return tx.groupBy("customer_id", "transaction_date").agg(
+        F.count(F.lit(1)).alias("tx_count"),
+        F.sum("amount").cast("decimal(28,2)").alias("total_amount"),
+        F.countDistinct("device_id").alias("devices"),
+        F.countDistinct("merchant_id").alias("merchants"),
+        F.count(F.when(F.col("processor_response_code") != "00", 1)).alias("declines"),
+        F.count(F.when(F.col("is_fraud") == 1, 1)).alias("labelled_frauds"))
+
+
+def label_reversals(labels: DataFrame) -> DataFrame:
+    """Transactions whose investigation outcome flipped: first and latest
+    decision (by label time, exact duplicates once) when they differ."""
+    decided = labels.where(F.col("is_fraud").isNotNull() & F.col("label_time").isNotNull()) \
+        .select("transaction_id", "label_time", "is_fraud").distinct()
+    per_tx = decided.groupBy("transaction_id").agg(
+        F.min(F.struct("label_time", "is_fraud")).alias("_first"),
+        F.max(F.struct("label_time", "is_fraud")).alias("_last"),
+        F.count(F.lit(1)).alias("decisions"))
+    return per_tx.where(F.col("_first.is_fraud") != F.col("_last.is_fraud")).select(
+        "transaction_id",
+        F.col("_first.is_fraud").alias("first_is_fraud"),
+        F.col("_first.label_time").alias("first_label_time"),
+        F.col("_last.is_fraud").alias("latest_is_fraud"),
+        F.col("_last.label_time").alias("latest_label_time"),
+        "decisions")
+
+
+CUSTOMER_RISK_PROFILE_SQL = f"""
+SELECT t.customer_id, t.transaction_date, count(*) AS tx_count,
+       CAST(sum(t.amount) AS DECIMAL(28,2)) AS total_amount,
+       count(DISTINCT t.device_id) AS devices, count(DISTINCT t.merchant_id) AS merchants,
+       count(*) FILTER (WHERE t.processor_response_code <> '00') AS declines,
+       count(*) FILTER (WHERE l.is_fraud = 1) AS labelled_frauds
+FROM ({_cur(CUSTOMER_RISK_PROFILE_COLUMNS)}) t LEFT JOIN ({_LABELS}) l USING (transaction_id)
+GROUP BY ALL"""
+
+LABEL_REVERSALS_SQL = """
+WITH d AS (SELECT DISTINCT transaction_id, label_time, is_fraud FROM fraud_labels
+           WHERE is_fraud IS NOT NULL AND label_time IS NOT NULL),
+r AS (SELECT transaction_id,
+             min({'label_time': label_time, 'is_fraud': is_fraud}) AS f,
+             max({'label_time': label_time, 'is_fraud': is_fraud}) AS l,
+             count(*) AS decisions
+      FROM d GROUP BY transaction_id)
+SELECT transaction_id, f.is_fraud AS first_is_fraud,
+       f.label_time AT TIME ZONE 'UTC' AS first_label_time,
+       l.is_fraud AS latest_is_fraud, l.label_time AT TIME ZONE 'UTC' AS latest_label_time,
+       decisions
+FROM r WHERE f.is_fraud <> l.is_fraud"""

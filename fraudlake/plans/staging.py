@@ -77,6 +77,11 @@ def quarantined_transactions(transactions: DataFrame) -> DataFrame:
                 .withColumn("quarantine_reason", F.lit("unreadable transaction_timestamp"))
 
 
+def write_quarantine(transactions: DataFrame, path: str) -> None:
+    """Write the quarantined latest deliveries (with the reason) as a side table."""
+    quarantined_transactions(transactions).write.mode("overwrite").parquet(path)
+
+
 def stg_customers(profiles: DataFrame) -> DataFrame:
     return current_rows(profiles, "customer_profiles")
 

@@ -91,6 +91,8 @@ def build_warehouse(spark: SparkSession, sources: dict[str, DataFrame], warehous
     counts: list[tuple[str, int]] = []
     published: dict[str, DataFrame] = {}
 
+    S.write_quarantine(sources["transactions"],
+                       os.path.join(warehouse_root, "stg_transactions_quarantine"))
     for name, df in staging_models(sources).items():
         if name == "stg_transactions":
             df = df.checkpoint(eager=True)

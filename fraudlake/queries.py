@@ -58,6 +58,9 @@ def transactions_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stg_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Current transactions; unreadable ones go to a quarantine side table."""
+    S.write_quarantine(_tx(spark, root), os.path.join(scratch_dir(spark, "staging"),
+                                                      "stg_transactions_quarantine"))
     return _stg_tx(spark, root)
 
 
@@ -505,3 +508,15 @@ def fact_with_scores(spark: SparkSession, root: str) -> DataFrame:
         MD.score_anomaly(features, anomaly_path), "transaction_id")
     return facts.fact_transactions(stg_tx, _dimensions(spark, root, stg_tx), RUN_TS,
                                    metrics=scores)
+
+
+def customer_risk_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer and day: activity, spend, devices, merchants, declines, frauds."""
+    return reports.customer_risk_profile(
+        _stg_tx(spark, root, reports.CUSTOMER_RISK_PROFILE_COLUMNS),
+        read_table(spark, root, "fraud_labels"))
+
+
+def label_reversals(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions whose fraud decision flipped between first and latest label."""
+    return reports.label_reversals(read_table(use_utc(spark), root, "fraud_labels"))
