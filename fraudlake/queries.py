@@ -61,29 +61,49 @@ def stg_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Current transactions; unreadable ones go to a quarantine side table."""
     S.write_quarantine(_tx(spark, root), os.path.join(scratch_dir(spark, "staging"),
                                                       "stg_transactions_quarantine"))
-    return _stg_tx(spark, root)
+    return Q.require_key(_stg_tx(spark, root), "transaction_id", "stg_transactions")
 
 
 def stg_customers(spark: SparkSession, root: str) -> DataFrame:
     return S.stg_customers(read_table(use_utc(spark), root, "customer_profiles"))
 
 
+def checked_stg_customers(spark: SparkSession, root: str) -> DataFrame:
+    return Q.require_key(stg_customers(spark, root), "customer_id", "stg_customers")
+
+
 def stg_accounts(spark: SparkSession, root: str) -> DataFrame:
     return S.stg_accounts(read_table(use_utc(spark), root, "customer_accounts"))
 
 
+def checked_stg_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return Q.require_key(stg_accounts(spark, root), "account_id", "stg_accounts")
+
+
 def stg_merchants(spark: SparkSession, root: str) -> DataFrame:
     return S.stg_merchants(read_table(use_utc(spark), root, "merchant_profiles"))
 
 
+def checked_stg_merchants(spark: SparkSession, root: str) -> DataFrame:
+    return Q.require_key(stg_merchants(spark, root), "merchant_id", "stg_merchants")
+
+
 def stg_ip_intel(spark: SparkSession, root: str) -> DataFrame:
     return S.stg_ip_intel(read_table(use_utc(spark), root, "ip_intelligence"))
 
 
+def checked_stg_ip_intel(spark: SparkSession, root: str) -> DataFrame:
+    return Q.require_key(stg_ip_intel(spark, root), "ip_address", "stg_ip_intel")
+
+
 def stg_fraud_labels(spark: SparkSession, root: str) -> DataFrame:
     return S.stg_fraud_labels(read_table(use_utc(spark), root, "fraud_labels"))
 
 
+def checked_stg_fraud_labels(spark: SparkSession, root: str) -> DataFrame:
+    return Q.require_key(stg_fraud_labels(spark, root), "transaction_id", "stg_fraud_labels")
+
+
 def fact_input(spark: SparkSession, root: str) -> DataFrame:
     return facts.fact_input(_stg_tx(spark, root))
 
@@ -138,8 +158,9 @@ def _published_fact(spark: SparkSession, fact: DataFrame) -> DataFrame:
 
 def fact_transactions(spark: SparkSession, root: str) -> DataFrame:
     stg_tx = _materialized_stg_tx(spark, root)
-    return _published_fact(spark, facts.fact_transactions(
+    fact = _published_fact(spark, facts.fact_transactions(
         stg_tx, _dimensions(spark, root, stg_tx), RUN_TS))
+    return Q.require_key(fact, "transaction_id", "fact_transactions")
 
 
 # ---- reports -------------------------------------------------------------
@@ -295,15 +316,22 @@ def changed_rows_extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def high_watermark(spark: SparkSession, root: str) -> DataFrame:
-    """Next watermark of every source table after a batch cut at the previous one."""
-    out = None
-    for table, cursor in CURSORS.items():
-        batch = I.changed_since(read_table(use_utc(spark), root, table), cursor,
-                                PREVIOUS_WATERMARK)
-        row = I.batch_watermark(batch, cursor, PREVIOUS_WATERMARK) \
-            .select(F.lit(table).alias("table_name"), "batch_rows", "new_watermark")
-        out = row if out is None else out.unionByName(row)
-    return out
+    """Next watermark of every source table after a batch cut at the previous one.
+
+    The previous watermark is stored in a fresh control table; each table's
+    batch is landed, and its watermark is advanced (from the landed rows) only
+    after landing succeeds.
+    """
+    lake_root = scratch_dir(spark, "watermarks")
+    marks = lake.WatermarkStore(spark, os.path.join(lake_root, "watermarks"))
+    rows = []
+    for table in CURSORS:
+        marks.commit(table, PREVIOUS_WATERMARK)
+        n, mark = IN.ingest_table(spark, read_table(use_utc(spark), root, table), table,
+                                  lake_root, INGEST_RUN_DATE)
+        rows.append((table, n, mark))
+    return spark.createDataFrame(rows, "table_name string, batch_rows long, "
+                                       "new_watermark timestamp")
 
 
 def account_state_as_of(spark: SparkSession, root: str,

@@ -425,3 +425,12 @@ def test_number_rows_across_many_partitions(spark):
     want = sorted(vals, key=lambda v: ((v[0] is not None), (v[0] or "").encode(), v[1]))
     assert [(s, n) for _, s, n in got] == want
     assert [k for k, _, _ in got] == list(range(1, len(vals) + 1))
+
+
+def test_require_key_reports_nulls_and_repeats(spark):
+    import pytest
+    from fraudlake.operators.quality import DataQualityError, require_key
+    ok = spark.createDataFrame([(1,), (2,)], "k long")
+    assert require_key(ok, "k").count() == 2
+    with pytest.raises(DataQualityError, match="1 NULL k, 1 repeated k"):
+        require_key(spark.createDataFrame([(1,), (1,), (None,)], "k long"), "k")
