@@ -434,3 +434,35 @@ def test_require_key_reports_nulls_and_repeats(spark):
     assert require_key(ok, "k").count() == 2
     with pytest.raises(DataQualityError, match="1 NULL k, 1 repeated k"):
         require_key(spark.createDataFrame([(1,), (1,), (None,)], "k long"), "k")
+
+
+def test_channel_spend_stream_corrections_and_restart(spark, tmp_dir):
+    from fraudlake.streaming.channel_spend import run_hourly_channel_spend
+    d = dt.datetime
+    src = os.path.join(tmp_dir, "src")
+    os.makedirs(src)
+    deliveries = [
+        [dict(transaction_id=1, channel="web", amount=Decimal("10.00"),
+              transaction_timestamp="2024-01-01 10:15:00", ingestion_timestamp=d(2024, 1, 1, 11)),
+         dict(transaction_id=2, channel="pos", amount=None,
+              transaction_timestamp="2024-01-01 10:20:00", ingestion_timestamp=d(2024, 1, 1, 11))],
+        # correction: moves 1 to another hour and channel; 3 has an unreadable time
+        [dict(transaction_id=1, channel="pos", amount=Decimal("12.00"),
+              transaction_timestamp="2024-01-01 11:05:00", ingestion_timestamp=d(2024, 1, 2)),
+         dict(transaction_id=3, channel="web", amount=Decimal("1.00"),
+              transaction_timestamp="N/A", ingestion_timestamp=d(2024, 1, 2))],
+        # a stale delivery of 1 arriving late must not replace the newer version
+        [dict(transaction_id=1, channel="web", amount=Decimal("99.00"),
+              transaction_timestamp="2024-01-01 10:15:00", ingestion_timestamp=d(2024, 1, 1, 12))],
+    ]
+    state, ckpt = os.path.join(tmp_dir, "state"), os.path.join(tmp_dir, "ckpt")
+    for i, rows in enumerate(deliveries):
+        tx_rows(spark, rows).coalesce(1).write.parquet(os.path.join(tmp_dir, f"d{i}"))
+        for name in os.listdir(os.path.join(tmp_dir, f"d{i}")):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(tmp_dir, f"d{i}", name), os.path.join(src, f"{i}-{name}"))
+        result = run_hourly_channel_spend(spark, src, state, ckpt)   # one run per delivery
+    got = sorted((r["window_start"], r["channel"], r["tx_count"], r["total_amount"])
+                 for r in result.collect())
+    assert got == [(d(2024, 1, 1, 10), "pos", 1, None),
+                   (d(2024, 1, 1, 11), "pos", 1, Decimal("12.00"))]
