@@ -281,15 +281,45 @@ class FactStore:
         winners = joined.where(F.col("_pid").isNull()
                                | (F.col("ingestion_timestamp") > F.col("_pts"))) \
                         .checkpoint(eager=True)
-        typed = stg_transactions(winners.select(*deliveries.columns))
-        new_rows = fact_transactions(typed, dims, run_ts).checkpoint(eager=True)
+        self.rewrite(winners.select(*deliveries.columns),
+                     winners.where(F.col("_pid").isNotNull()).select(F.col("_pdate").alias("d")),
+                     dims, run_ts)
+        new_rows = self.read().join(winners.select("transaction_id"), "transaction_id",
+                                    "left_semi")
+        event_us = F.unix_micros(parse_event_timestamp(F.col("transaction_timestamp")))
+        (winners.select("transaction_id", "ingestion_timestamp", "customer_id", "device_id",
+                        event_us.alias("event_us"))
+                .join(new_rows.select(F.col("transaction_id").alias("_t"),
+                                      F.col("date_key").alias("_d")),
+                      F.col("transaction_id") == F.col("_t"), "left")
+                .select("transaction_id", "ingestion_timestamp", F.col("_d").alias("date_key"),
+                        "customer_id", "device_id", "event_us")
+                .withColumn("batch", F.lit(batch_key))
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch").parquet(self.versions_path))
+        changed_now = winners.select("customer_id", "device_id", event_us.alias("_ct"))
+        changed_before = winners.where(F.col("_pid").isNotNull()).select(
+            F.col("_pcust").alias("customer_id"), F.col("_pdev").alias("device_id"),
+            F.col("_pt").alias("_ct"))
+        return changed_now.unionByName(changed_before).where(F.col("_ct").isNotNull())
 
-        old_dates = winners.where(F.col("_pid").isNotNull()).select(F.col("_pdate").alias("d"))
+    def rewrite(self, winners: DataFrame, old_dates: DataFrame, dims: Dimensions,
+                run_ts: dt.datetime) -> None:
+        """Replace the fact rows of ``winners`` (newest deliveries, raw columns).
+
+        ``old_dates`` (column ``d``) lists the date_key partitions their previous
+        versions live in.  Only those and the new rows' partitions are rewritten;
+        a partition left empty is overwritten with no rows.
+        """
+        spark = self.spark
+        winners = winners.checkpoint(eager=True)
+        new_rows = fact_transactions(stg_transactions(winners), dims, run_ts) \
+            .checkpoint(eager=True)
         new_dates = new_rows.select(F.col("date_key").alias("d"))
         # distinct dates of one batch: bounded by the calendar
         touched = [r["d"] for r in old_dates.unionByName(new_dates).distinct().collect()]
         if not touched:
-            return None
+            return
         in_touched = F.col("date_key").isin([d for d in touched if d is not None])
         if None in touched:
             in_touched = in_touched | F.col("date_key").isNull()
@@ -304,22 +334,6 @@ class FactStore:
                 name = "__HIVE_DEFAULT_PARTITION__" if d is None else d.isoformat()
                 new_rows.limit(0).drop("date_key").write.mode("overwrite").parquet(
                     os.path.join(self.fact_path, f"date_key={name}"))
-        event_us = F.unix_micros(parse_event_timestamp(F.col("transaction_timestamp")))
-        (winners.select("transaction_id", "ingestion_timestamp", "customer_id", "device_id",
-                        event_us.alias("event_us"))
-                .join(new_rows.select(F.col("transaction_id").alias("_t"),
-                                      F.col("date_key").alias("_d")),
-                      F.col("transaction_id") == F.col("_t"), "left")
-                .select("transaction_id", "ingestion_timestamp", F.col("_d").alias("date_key"),
-                        "customer_id", "device_id", "event_us")
-                .withColumn("batch", F.lit(batch_key))
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch").parquet(self.versions_path))
-        changed_now = winners.select("customer_id", "device_id", event_us.alias("_ct"))
-        changed_before = winners.where(F.col("_pid").isNotNull()).select(
-            F.col("_pcust").alias("customer_id"), F.col("_pdev").alias("device_id"),
-            F.col("_pt").alias("_ct"))
-        return changed_now.unionByName(changed_before).where(F.col("_ct").isNotNull())
 
     def refresh_metrics(self, stage_tx: DataFrame, changed: DataFrame) -> None:
         """Recompute the trailing-window metrics a batch of changes can affect.

@@ -1,32 +1,105 @@
 """Streaming maintenance of the transaction fact.
 
-Each micro-batch of deliveries is upserted into the ``FactStore``: the newest
-delivery of each transaction wins (an older one never overwrites it), only
-the date partitions the batch touches are rewritten, and the micro-batch id
-keys the bookkeeping so a replay changes nothing.  ``ingestion_ts`` is the
-processing time of the micro-batch that wrote the row.
+Deliveries are grouped by transaction id and ``applyInPandasWithState`` keeps,
+in Spark's state store, the delivery each transaction's fact row currently
+comes from.  A delivery is emitted only when it is newer (greater cursor; on
+equal cursors the greater row, as in batch staging), together with the date
+of the version it replaces, so an older delivery never overwrites a newer one
+and no earlier data is scanned to find previous versions.
+
+``foreachBatch`` hands the winners to ``FactStore.rewrite``, which rewrites
+only the date partitions they touch.  State and progress are checkpointed
+with the query, so a restart neither loses nor duplicates rows, and replaying
+a micro-batch rewrites the same partitions with the same rows.
+``ingestion_ts`` is the processing time of the micro-batch that wrote a row.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
+from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fraudlake.plans.facts import Dimensions, FactStore
 from fraudlake.sources.schemas import TRANSACTIONS
 
+COLUMNS = [f.name for f in TRANSACTIONS.fields]
+# after the cursor, the remaining columns in table order break ties (NULL lowest)
+RANK_COLUMNS = ["ingestion_timestamp"] + [c for c in COLUMNS
+                                          if c not in ("transaction_id", "ingestion_timestamp")]
+
+OUTPUT_SCHEMA = T.StructType(TRANSACTIONS.fields + [
+    T.StructField("previous_date", T.DateType()),
+    T.StructField("had_previous", T.BooleanType()),
+])
+STATE_SCHEMA = TRANSACTIONS
+
+
+def _clean(v):
+    if v is None or v is pd.NaT:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime()
+    return v
+
+
+def _rank(row: dict) -> tuple:
+    return tuple((0, 0) if row[c] is None else (1, row[c]) for c in RANK_COLUMNS)
+
+
+def track_versions(key, batches: Iterator[pd.DataFrame],
+                   state: GroupState) -> Iterator[pd.DataFrame]:
+    best = None
+    for pdf in batches:
+        for rec in pdf.to_dict("records"):
+            row = {c: _clean(rec[c]) for c in COLUMNS}
+            if best is None or _rank(row) > _rank(best):
+                best = row
+    if best is None:
+        return
+    prev = dict(zip(COLUMNS, state.get)) if state.exists else None
+    if prev is not None:
+        prev = {c: _clean(v) for c, v in prev.items()}
+        if _rank(best) <= _rank(prev):
+            return
+    state.update(tuple(best[c] for c in COLUMNS))
+    out = dict(best, previous_date=prev["transaction_date"] if prev else None,
+               had_previous=prev is not None)
+    yield pd.DataFrame([out], columns=[f.name for f in OUTPUT_SCHEMA.fields])
+
+
+def winner_stream(deliveries: DataFrame) -> DataFrame:
+    """Deliveries that replace the counted version of their transaction."""
+    return deliveries.where(F.col("ingestion_timestamp").isNotNull()) \
+        .groupBy("transaction_id").applyInPandasWithState(
+            track_versions, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
 
 def run_fact_stream(spark: SparkSession, source_dir: str, store: FactStore, dims: Dimensions,
                     checkpoint: str, max_files_per_trigger: int = 1) -> None:
     stream = (spark.readStream.schema(TRANSACTIONS)
               .option("maxFilesPerTrigger", int(max_files_per_trigger)).parquet(source_dir))
+    calendar_start, calendar_end = dt.date(2000, 1, 1), dt.date(2030, 12, 31)
 
-    def upsert(batch_df, epoch_id):
+    def upsert(batch_df: DataFrame, epoch_id: int) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-        store.apply(batch_df, dims, now, batch_key=f"epoch-{epoch_id}")
+        prev = F.col("previous_date")
+        # the partition of the replaced row: its date, NULL outside the calendar
+        old_dates = batch_df.where("had_previous").select(
+            F.when((prev >= F.lit(calendar_start)) & (prev <= F.lit(calendar_end)), prev)
+             .alias("d"))
+        store.rewrite(batch_df.select(*COLUMNS), old_dates, dims, now)
 
-    query = (stream.writeStream.foreachBatch(upsert)
+    query = (winner_stream(stream).writeStream.foreachBatch(upsert)
              .option("checkpointLocation", checkpoint)
+             .outputMode("append")
              .trigger(availableNow=True).start())
     query.awaitTermination()
