@@ -20,8 +20,7 @@ from fraudlake.llm.common import prepare, stored
 
 SPACE = r"\x20\x09-\x0D"
 REPEAT_WINDOW = 8
-FEATURES = ("symbol_share", "capital_share", "exclaim_share", "repeat_share", "dup_line_share", "stutter_share",
-            "chars_per_word")
+FEATURES = ("symbol_share", "capital_share", "exclaim_share", "repeat_share", "dup_line_share", "stutter_share")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -80,8 +79,7 @@ def document_statistics(docs: DataFrame) -> DataFrame:
                 share("exclaims", "word_chars").alias("exclaim_share"),
                 share("n_repeat_words", "n_words").alias("repeat_share"),
                 share("n_dup_lines", "n_lines").alias("dup_line_share"),
-                share("n_stutters", "n_words").alias("stutter_share"),
-                share("word_chars", "n_words").alias("chars_per_word"))
+                share("n_stutters", "n_words").alias("stutter_share"))
 
 
 @dataclass(frozen=True)
@@ -110,64 +108,85 @@ def _fits(rule: Rule) -> Column:
     return out
 
 
-def learn_rules(rows: DataFrame, max_rules: int = 12, max_conditions: int = 4, thresholds: int = 40,
-                least_precision: float = 0.9, least_caught: int = 5) -> list[Rule]:
+#: Documents of equal steps: the step of each feature, whether they only prune, and how many are bad and good.
+Cell = tuple[tuple[int, ...], bool, int, int]
+
+
+def learn_rules(rows: DataFrame, sample_rows: int = 200_000, thresholds: int = 20, max_rules: int = 12,
+                max_conditions: int = 4, least_precision: float = 0.9, least_caught: int = 5) -> list[Rule]:
     """Rules that reject documents, learned from ``rows``: doc_id, FEATURES and ``good`` (1 keep, 0 reject).
 
-    Each step is one aggregation of all rows to a count per feature and
-    threshold step; no rows leave the cluster.  A third of the rows, by a hash of
-    doc_id, only prunes.  A rule stays if at least ``least_precision`` of what it
+    Of more than ``sample_rows`` rows, so many are chosen by a hash of doc_id.
+    Spark counts them by the step that each feature reaches among ``thresholds``
+    quantiles of either label, and covering works on those counts.  A third of the
+    rows only prunes.  A rule stays if at least ``least_precision`` of what it
     catches there is labelled 0 and it catches ``least_caught`` such rows.
     """
-    steps = [(k + 1) / (thresholds + 1) for k in range(thresholds)]
-    cuts = rows.agg(*[F.percentile_approx(F.col(f).cast("double"), steps, 10_000).alias(f) for f in FEATURES]).first()
-    cuts = {f: sorted(set(cuts[f] or [])) for f in FEATURES}
+    rows = stored(rows.select("doc_id", "good", *FEATURES).orderBy(F.xxhash64("doc_id")).limit(sample_rows),
+                  "quality-labels")
+    at = [k / (thresholds - 1) for k in range(thresholds)]
+    of_label = rows.groupBy("good").agg(*[F.percentile_approx(f, at, 10_000).alias(f) for f in FEATURES]).collect()
+    cuts = {f: sorted({c for r in of_label for c in r[f]}) for f in FEATURES}
     step = lambda f: F.size(F.filter(F.lit(cuts[f]).cast("array<double>"), lambda c: c <= F.col(f)))
-    rows = stored(rows.select(*FEATURES, "good", (F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0).alias("prunes"),
-                              F.array(*[step(f) for f in FEATURES]).alias("steps")), "quality-labels")
+    counts = rows.groupBy(F.array(*[step(f) for f in FEATURES]).alias("steps"),
+                          (F.pmod(F.xxhash64("doc_id", F.lit("prune")), F.lit(3)) == 0).alias("prunes")) \
+        .agg(F.sum(1 - F.col("good")).alias("bad"), F.sum("good").alias("good")).collect()
+    left: list[Cell] = [(tuple(r.steps), r.prunes, r.bad, r.good) for r in counts]
     rules: list[Rule] = []
     while len(rules) < max_rules:
-        left = rows
-        for rule in rules:
-            left = left.where(~_fits(rule))
-        rule: Rule = ()
-        while len(rule) < max_conditions:
-            counts = left.where(~F.col("prunes") & _fits(rule)).select("good", F.posexplode("steps")) \
-                .groupBy("pos", "col").agg(F.sum(1 - F.col("good")).alias("bad"), F.sum("good").alias("good")).collect()
-            best = _best_condition(counts, cuts)
-            if best is None:
-                break
-            rule += (best,)
-        if not rule:
-            break
-        parts = [rule[:k + 1] for k in range(len(rule))]
-        caught = left.where("prunes").agg(*[F.sum(F.when(_fits(p), v).otherwise(0)).alias(f"{name}{k}")
-                                            for k, p in enumerate(parts)
-                                            for name, v in (("bad", 1 - F.col("good")), ("good", F.col("good")))]).first()
-        scores = [((b - g) / (b + g), b, -k) if (b := caught[f"bad{k}"] or 0) + (g := caught[f"good{k}"] or 0) else (-1, 0, -k)
-                  for k in range(len(parts))]
-        value, bad, at = max(scores)
-        if (value + 1) / 2 < least_precision or bad < least_caught:
+        tests = _grow([c for c in left if not c[1]], max_conditions)
+        tests = _prune([c for c in left if c[1]], tests, least_precision, least_caught)
+        if not tests:
             break
-        rules.append(parts[-at])
+        left = [c for c in left if not _passes(c, tests)]
+        rules.append(tuple(Condition(FEATURES[i], up, cuts[FEATURES[i]][k - 1]) for i, up, k in tests))
     return rules
 
 
-def _best_condition(counts: list, cuts: dict[str, list[float]]) -> Condition | None:
-    """The threshold with the largest information gain over the rows covered so far."""
-    best, most = None, 0.0
-    for pos, feature in enumerate(FEATURES):
-        steps = {r["col"]: (r["bad"], r["good"]) for r in counts if r["pos"] == pos}
-        bad, good = (sum(v[i] for v in steps.values()) for i in (0, 1))
+#: (feature's number, whether at least that step, step)
+Test = tuple[int, bool, int]
+
+
+def _passes(cell: Cell, tests: list[Test]) -> bool:
+    return all((cell[0][i] >= k) == up for i, up, k in tests)
+
+
+def _grow(cells: list[Cell], max_conditions: int) -> list[Test]:
+    """Add the test with the largest information gain until only bad documents are covered."""
+    tests: list[Test] = []
+    while len(tests) < max_conditions:
+        bad, good = (sum(c[i] for c in cells) for i in (2, 3))
         if not bad or not good:
-            return None
-        before, low_bad, low_good = math.log2(bad / (bad + good)), 0, 0
-        for k, cut in enumerate(cuts[feature]):
-            b, g = steps.get(k, (0, 0))
-            low_bad, low_good = low_bad + b, low_good + g
-            for at_least, b, g in ((True, bad - low_bad, good - low_good), (False, low_bad, low_good)):
-                if b and (gain := b * (math.log2((b + 0.1) / (b + g + 0.2)) - before)) > most:
-                    best, most = Condition(feature, at_least, cut), gain
+            break
+        before, best, most = math.log2(bad / (bad + good)), None, 0.0
+        for i in range(len(FEATURES)):
+            low_bad = low_good = 0
+            by_step: dict[int, list[int]] = {}
+            for c in cells:
+                there = by_step.setdefault(c[0][i], [0, 0])
+                there[0] += c[2]
+                there[1] += c[3]
+            steps = sorted(by_step)
+            for below, k in zip(steps, steps[1:]):
+                low_bad, low_good = low_bad + by_step[below][0], low_good + by_step[below][1]
+                for up, b, g in ((True, bad - low_bad, good - low_good), (False, low_bad, low_good)):
+                    if b and (gain := b * (math.log2(b / (b + g)) - before)) > most:
+                        best, most = (i, up, k), gain
+        if best is None:
+            break
+        tests.append(best)
+        cells = [c for c in cells if _passes(c, [best])]
+    return tests
+
+
+def _prune(cells: list[Cell], tests: list[Test], least_precision: float, least_caught: int) -> list[Test]:
+    """The beginning of ``tests`` that does best on rows held back from growing; empty if none is good enough."""
+    best, most = [], (0.0, 0)
+    for n in range(1, len(tests) + 1):
+        covered = [c for c in cells if _passes(c, tests[:n])]
+        bad, good = (sum(c[i] for c in covered) for i in (2, 3))
+        if bad >= least_caught and bad / (bad + good) >= least_precision and ((bad - good) / (bad + good), bad) > most:
+            best, most = tests[:n], ((bad - good) / (bad + good), bad)
     return best
 
 
