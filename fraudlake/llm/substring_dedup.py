@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlake.llm.common import WordCache, prepare, stored, texts_of
@@ -95,11 +95,13 @@ def _scan(docs: DataFrame, window: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(map(len, words), pa.int64()),
                 pa.array([hashlib.sha256(b" ".join(w)).hexdigest() for w in words], pa.string()),
+                pa.array([zlib.crc32(t.encode()) for t in texts_of(batch)], pa.int64()),
                 pa.array([k.view(np.int64) for k, _ in found], pa.list_(pa.int64())),
                 pa.array([a.astype(np.int32) for _, a in found], pa.list_(pa.int32()))],
-                ["doc_id", "n_words", "sha256", "keys", "places"])
+                ["doc_id", "n_words", "sha256", "text_crc", "keys", "places"])
 
-    return docs.mapInArrow(run, "doc_id long, n_words long, sha256 string, keys array<long>, places array<int>")
+    return docs.mapInArrow(run, "doc_id long, n_words long, sha256 string, text_crc long, keys array<long>, "
+                                "places array<int>")
 
 
 def _windows(near: DataFrame, window: int) -> DataFrame:
@@ -107,9 +109,9 @@ def _windows(near: DataFrame, window: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = list(texts_of(batch))
-            places = batch.column("places").to_pylist()
-            for doc_id, text, codes, at in zip(batch.column("doc_id").to_pylist(), texts,
-                                               word_codes([t.encode().split() for t in texts]), places, strict=True):
+            ids, versions, places = (batch.column(c).to_pylist() for c in ("doc_id", "version", "places"))
+            for doc_id, version, codes, at in zip(ids, versions, word_codes([t.encode().split() for t in texts]), places,
+                                                  strict=True):
                 first = np.maximum(np.array(at) + KEY_WORDS - window, 0)
                 last = np.minimum(np.array(at), len(codes) - window) + 1
                 edge = np.zeros(len(codes) + 2, np.int64)
@@ -120,10 +122,10 @@ def _windows(near: DataFrame, window: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     pa.array(hashes), pa.array((check >> 32).astype(np.int32)),
                     pa.array(np.full(len(begins), doc_id, np.int64)),
-                    pa.array(np.full(len(begins), zlib.crc32(text.encode()) >> 1, np.int32)),
+                    pa.array(np.full(len(begins), version, np.int32)),
                     pa.array(begins.astype(np.int32))], ["hash", "checked", "doc_id", "version", "begins"])
 
-    return near.select("doc_id", "text", "places") \
+    return near.select("doc_id", "version", "text", "places") \
         .mapInArrow(run, "hash long, checked int, doc_id long, version int, begins int")
 
 
@@ -163,26 +165,28 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     rows = stored(_scan(docs, window), "passage-anchors")
     # whole copies go without any comparison of passages
     first = rows.where(F.col("n_words") >= window).groupBy("sha256").agg(F.min("doc_id").alias("first_id"))
-    states = stored(rows.select("doc_id", "n_words", "sha256").join(first, "sha256", "left")
+    states = stored(rows.select("doc_id", "n_words", "sha256", "text_crc").join(first, "sha256", "left")
                     .withColumn("copy", F.coalesce(F.col("first_id") < F.col("doc_id"), F.lit(False))), "passage-copies")
 
+    # keys and hashes that several documents have are written before they are joined:
+    # a join of two plain shuffles can split what one common passage sends to a task
     placed = rows.select("doc_id", F.explode(F.arrays_zip("keys", "places")).alias("a")) \
         .select("doc_id", F.col("a.keys").alias("key"), F.col("a.places").alias("place"))
-    shared = placed.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")) \
-        .where("low < high").select("key")
-    originals = states.where(~F.col("copy")).select("doc_id", "sha256").distinct()
+    shared = stored(placed.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                    .where("low < high").select("key"), "passage-keys")
+    originals = states.where(~F.col("copy")).select("doc_id", "sha256", "text_crc").distinct() \
+        .withColumn("version", F.row_number().over(Window.partitionBy("doc_id").orderBy("text_crc", "sha256")))
     hits = placed.join(shared, "key").groupBy("doc_id").agg(F.collect_set("place").alias("places")) \
         .join(originals, "doc_id")
-    near = stored(docs.join(hits, "doc_id"), "passage-texts")
+    near = stored(docs.withColumn("text_crc", F.crc32(F.coalesce("text", F.lit("")).cast("binary")))
+                  .join(hits, ["doc_id", "text_crc"]), "passage-texts")
 
     windows = stored(_windows(near, window), "passage-windows")
-    earliest = windows.groupBy("hash", "checked").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")) \
-        .where("low < high").drop("high")
+    earliest = stored(windows.groupBy("hash", "checked").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                      .where("low < high").drop("high"), "passage-repeats")
     covered = windows.join(earliest, ["hash", "checked"]).where("doc_id > low") \
         .groupBy("doc_id", "version").agg(F.collect_set("begins").alias("begins"))
-    version = F.shiftright(F.crc32(F.col("text").cast("binary")), 1).cast("int")
-    cut = _cut(near.withColumn("version", version).join(covered, ["doc_id", "version"]), window) \
-        .dropDuplicates(["doc_id", "sha256"])
+    cut = _cut(near.join(covered, ["doc_id", "version"]), window).dropDuplicates(["doc_id", "sha256"])
     return states.join(cut, ["doc_id", "sha256"], "left").select(
         "doc_id", "n_words", "sha256",
         F.when(F.col("copy"), F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
