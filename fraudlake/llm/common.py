@@ -56,7 +56,7 @@ class WordCache(dict):
         for words in texts:
             portion.append(words)
             size += len(words)
-            if size > 100_000:
+            if size > 300_000:
                 yield from self._portion(portion)
                 portion, size = [], 0
         yield from self._portion(portion)

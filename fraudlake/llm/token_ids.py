@@ -9,13 +9,42 @@ encoding every text from the start, and gives the same ids.
 from __future__ import annotations
 
 import os
+import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from fraudlake.llm.common import WordCache
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
+#: Letters that need no normalisation beyond lower case, as a character class.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+#: Words of these characters are split here; all others by the library.
+PLAIN = re.compile(f"[!-~ \\n{LETTERS}]*")
+#: The split patterns of the two kinds of file, over plain words.
+SPACED = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[0-9]+| ?[^\\s{LETTERS}0-9]+|\\s+(?!\\S)|\\s+")
+UNSPACED = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|[^\\s{LETTERS}0-9]+")
+
+
+def byte_characters() -> dict[int, str]:
+    """Byte-level files write printable bytes as themselves and the others as the characters from 256 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = (b for b in range(256) if b not in printable)
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+_BYTE_CHARACTERS = byte_characters()
+
+
+def plain_pieces(word: str, keeps_space: bool) -> list[str] | None:
+    """What merges never cross, in the file's characters; None if the library has to split the word."""
+    if "<|" in word or not PLAIN.fullmatch(word):
+        return None
+    pieces = SPACED.findall(word) if keeps_space else UNSPACED.findall(word.lower())
+    if word.isascii() and not keeps_space:
+        return pieces
+    return [p.encode().decode("latin-1").translate(_BYTE_CHARACTERS) for p in pieces]
+
 
 class TextEncoder:
     """Texts to packed ids (little-endian unsigned 32-bit).
@@ -31,14 +60,21 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.keeps_space = keeps_space
-        self.words = WordCache(self._ids)
+        model = self.tokenizer.model
+        self.pieces = WordCache(lambda pieces: (array("I", [t.id for t in model.tokenize(p)]).tobytes() for p in pieces))
+        self.words = WordCache(self._word_ids)
 
-    def _ids(self, words: list) -> list[bytes]:
+    def _word_ids(self, words: list) -> Iterator[bytes]:
         texts = words if self.keeps_space else [w.decode() for w in words]
-        return [array("I", e.ids).tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _pieces(self, text: str) -> list:
+        split = [plain_pieces(t, self.keeps_space) for t in texts]
+        found = self.pieces.values_of(s or [] for s in split)
+        for text, pieces, ids in zip(texts, split, found, strict=True):
+            if pieces is None:
+                yield array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+            else:
+                yield b"".join(ids)
+
+    def _split(self, text: str) -> list:
         if not self.keeps_space:
             return text.encode().split()
         if "  " in text:  # a run of spaces is split by its length: leave it whole
@@ -48,7 +84,7 @@ class TextEncoder:
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """The packed ids of each text."""
-        return [b"".join(ids) for ids in self.words.values_of(map(self._pieces, texts))]
+        return [b"".join(ids) for ids in self.words.values_of(map(self._split, texts))]
 
 
 _ENCODERS: dict[tuple[str, bool], TextEncoder] = {}

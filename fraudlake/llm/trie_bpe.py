@@ -20,8 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fraudlake.llm.common import WordCache, list_column, prepare, texts_of
-
-os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+from fraudlake.llm.token_ids import plain_pieces
 
 ENCODED_SCHEMA = "doc_id long, ids array<int>, decoded string"
 
@@ -29,9 +28,6 @@ ENCODED_SCHEMA = "doc_id long, ids array<int>, decoded string"
 class TrieBpe:
     """Encoder for a word-level BPE file (end-of-word suffix, white space dropped)."""
 
-    #: The file's split pattern over printable ASCII; other words go through the library's splitter.
-    ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
-
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
@@ -47,11 +43,13 @@ class TrieBpe:
         self.special_split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.made_of = {a + b: (i, (a, b)) for (a, b), i in reversed(self.ranks.items())}
         self.borders: dict[str, tuple[list, list] | None] = {}
+        self.fits: dict[tuple[str, str], bool] = {}  # pairs met before
         self.longest: dict[str, int] = {}  # by the last two characters, the length of the longest token
         for token in self.ids:
             body = token.removesuffix(self.suffix)
             end = token[len(body) - 2:] if len(body) > 1 else token
             self.longest[end] = max(len(body), self.longest.get(end, 0))
+        self.pieces = WordCache(self._encode_new_pieces)
         self.words = WordCache(self._encode_words)
 
     def merge(self, symbols: list[str]) -> list[str]:
@@ -105,14 +103,22 @@ class TrieBpe:
     def _last_token(self, text: str, end: int, path: list[str], mark: str) -> str:
         """The last token of text[:end], from the states of the shorter prefixes."""
         longest = self.longest.get(text[max(0, end - 2):end] + mark, 2)
-        for start in range(max(0, end - longest), end):
+        for start in range(end - longest if end > longest else 0, end):
             token = text[start:end] + mark
-            if token in self.ids and self._borders(token) and (start == 0 or self._compatible(path[start], token)):
-                return token
+            if token in self.ids and self._borders(token):
+                if start == 0:
+                    return token
+                pair = path[start], token
+                if (fits := self.fits.get(pair)) is None:
+                    fits = self.fits[pair] = self._compatible(*pair)
+                if fits:
+                    return token
         raise ValueError(f"no token of the vocabulary ends {text[:end]!r}")
 
     def encode_pieces(self, pieces: list[str]) -> dict[str, list[str]]:
         """piece -> tokens, for distinct pieces, walking each shared prefix once."""
+        if len(self.fits) > 500_000:
+            self.fits.clear()
         out: dict[str, list[str]] = {}
         path, before = [""], ""  # path[i]: last token of the current word's first i characters
         for piece in sorted(pieces):
@@ -137,17 +143,21 @@ class TrieBpe:
         return self._split_plain(word)
 
     def _split_plain(self, word: str) -> list[str]:
-        if word.isascii() and word.isprintable():
-            return self.ASCII_PIECES.findall(word.lower())
-        return [p for p, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(word))]
+        pieces = plain_pieces(word, keeps_space=False)
+        if pieces is None:
+            return [p for p, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(word))]
+        return pieces
+
+    def _encode_new_pieces(self, pieces: list[str]) -> Iterator[tuple[bytes, str]]:
+        tokens = self.encode_pieces([p for p in pieces if p not in self.special])
+        for piece in pieces:
+            row = [piece] if piece in self.special else tokens[piece]
+            ids = [self.special[piece]] if piece in self.special else [self.ids[t] for t in row]
+            yield array("i", ids).tobytes(), "".join([t + " " for t in row])
 
     def _encode_words(self, words: list[bytes]) -> Iterator[tuple[bytes, str]]:
-        split = [self.split(w.decode()) for w in words]
-        tokens = self.encode_pieces({p for s in split for p in s if p not in self.special})
-        for pieces in split:
-            row = [t for p in pieces for t in ([p] if p in self.special else tokens[p])]
-            yield (array("i", [self.special[t] if t in self.special else self.ids[t] for t in row]).tobytes(),
-                   "".join(t + " " for t in row))
+        for found in self.pieces.values_of(self.split(w.decode()) for w in words):
+            yield found[0] if len(found) == 1 else (b"".join([f[0] for f in found]), "".join([f[1] for f in found]))
 
     def encode(self, texts: Iterable[str]) -> Iterator[tuple[bytes, str]]:
         """(packed 32-bit ids, decoded text) of each whole text."""
