@@ -9,6 +9,8 @@ optional ``Z`` or ``+00:00`` suffix.  Everything else (day-first dates,
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,11 +34,25 @@ def parse_event_timestamp(text: Column) -> Column:
     return F.when(matches, parsed)
 
 
+def as_utc(moment: dt.datetime | None) -> dt.datetime | None:
+    """A Python datetime as a UTC instant; one without a zone is taken to be in UTC.
+
+    Spark reads zoneless datetimes in the zone of the machine that plans the job.
+    """
+    return moment.replace(tzinfo=dt.timezone.utc) if moment is not None and moment.tzinfo is None else moment
+
+
+def instant(moment: dt.datetime | None) -> Column:
+    """A timestamp literal that doesn't depend on the machine's zone."""
+    return F.lit(as_utc(moment)).cast("timestamp")
+
+
+def from_micros(micros: int | None) -> dt.datetime | None:
+    """Microseconds since the epoch as a zoneless UTC datetime."""
+    return None if micros is None else dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)
+
+
 def minute_of_day_key(ts: Column) -> Column:
     """UTC time of day truncated to the minute, as ``HH:mm:00`` text."""
     return F.date_format(ts, "HH:mm:00")
 
-
-def epoch_micros(ts: Column) -> Column:
-    """Microseconds since the epoch of a timestamp (exact, integer)."""
-    return F.unix_micros(ts)

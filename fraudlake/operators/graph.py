@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from fraudlake.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(vertex, component) for every vertex of ``edges``; component = min vertex id."""
     checkpoint_root(edges.sparkSession)
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")) \
@@ -28,7 +27,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         .checkpoint(eager=True)
     labels = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("label")) \
         .withColumnRenamed("u", "vertex").checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         # smallest neighbour label
         hop = both.join(labels.withColumnRenamed("vertex", "u"), "u") \
             .groupBy(F.col("v").alias("vertex")).agg(F.min("label").alias("cand"))
@@ -45,4 +44,3 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         labels = jumped
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -18,18 +18,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from fraudlake.functions.timestamps import from_micros, instant
 
 
 def changed_since(df: DataFrame, cursor: str, since: dt.datetime | None) -> DataFrame:
     """Rows with ``cursor >= since``; with no watermark, every non-NULL cursor."""
     if since is None:
         return df.where(F.col(cursor).isNotNull())
-    return df.where(F.col(cursor) >= F.lit(since).cast("timestamp"))
+    return df.where(F.col(cursor) >= instant(since))
 
 
 def batch_watermark(batch: DataFrame, cursor: str, previous: dt.datetime | None) -> DataFrame:
     """One row: ``batch_rows`` and ``new_watermark`` (max cursor, else ``previous``)."""
-    prev = F.lit(previous).cast("timestamp")
+    prev = instant(previous)
     return batch.agg(
         F.count(F.col(cursor)).alias("batch_rows"),
         F.coalesce(F.max(cursor), prev).alias("new_watermark"))
@@ -43,10 +44,10 @@ def newer_than(source: DataFrame, target: DataFrame | None, cursor: str) -> Data
     """
     newest = None
     if target is not None:
-        newest = target.agg(F.max(cursor)).first()[0]
+        newest = from_micros(target.agg(F.unix_micros(F.max(cursor))).first()[0])
     if newest is None:
         return source.where(F.col(cursor).isNotNull())
-    return source.where(F.col(cursor) > F.lit(newest).cast("timestamp"))
+    return source.where(F.col(cursor) > instant(newest))
 
 
 def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fraudlake.functions.timestamps import minute_of_day_key, parse_event_timestamp
+from fraudlake.functions.timestamps import from_micros, instant, minute_of_day_key, parse_event_timestamp
+from fraudlake.operators.incremental import changed_since
 from fraudlake.operators.dedup import latest_per_key
 from fraudlake.plans import dimensions as D
 from fraudlake.plans import metrics as _metric_sql
 from fraudlake.plans.staging import stg_transactions, transactions_latest
-from fraudlake.sources.lake import WatermarkStore, _exists
+from fraudlake.sources.lake import WatermarkStore, exists
 
 FACT_COLUMNS = [
     "transaction_id", "date_key", "time_key", "customer_id", "account_id", "merchant_id",
@@ -150,7 +151,7 @@ def fact_transactions(stg_tx: DataFrame, dims: Dimensions, run_ts: dt.datetime,
     }
     for name, dtype in METRIC_TYPES.items():
         cols[name] = F.lit(None).cast(dtype)
-    cols["ingestion_ts"] = F.lit(run_ts).cast("timestamp")
+    cols["ingestion_ts"] = instant(run_ts)
     fact = keyed.select(*[c.alias(n) for n, c in cols.items()])
     if metrics is not None:
         fact = fill_metrics(fact, metrics)
@@ -254,7 +255,7 @@ class FactStore:
         return read_fact(self.spark, self.fact_path)
 
     def _versions(self) -> DataFrame:
-        if not _exists(self.spark, self.versions_path):
+        if not exists(self.spark, self.versions_path):
             return self.spark.createDataFrame([], VERSIONS_SCHEMA)
         return self.spark.read.schema(VERSIONS_SCHEMA).parquet(self.versions_path)
 
@@ -323,7 +324,7 @@ class FactStore:
         in_touched = F.col("date_key").isin([d for d in touched if d is not None])
         if None in touched:
             in_touched = in_touched | F.col("date_key").isNull()
-        existing = (self.read().where(in_touched) if _exists(spark, self.fact_path)
+        existing = (self.read().where(in_touched) if exists(spark, self.fact_path)
                     else new_rows.limit(0))
         kept = existing.join(winners.select("transaction_id"), "transaction_id", "left_anti")
         content = kept.unionByName(new_rows).checkpoint(eager=True)
@@ -387,20 +388,24 @@ class FactStore:
 
     def run_increment(self, stage_tx: DataFrame, dims: Dimensions, run_ts: dt.datetime,
                       with_metrics: bool = False) -> int:
-        """Process deliveries strictly newer than the stored cursor; returns rows read.
+        """Process deliveries at or after the stored cursor; returns rows read.
 
-        A rerun finds nothing newer and changes nothing.
+        Rows that share the cursor's instant may arrive late, so they are read
+        again; those known already change nothing.  The run's key is the number
+        of finished runs: a run repeated after a stop has the same key, takes all
+        of its rows as new, and so refreshes their metrics as well.
         """
+        run = f"run-{self.cursor.commits('fact_transactions')}"
         since = self.cursor.get("fact_transactions")
-        batch = newer_than_cursor(stage_tx, since).checkpoint(eager=True)
+        batch = changed_since(stage_tx, "ingestion_timestamp", since).checkpoint(eager=True)
         stats = batch.agg(F.count(F.lit(1)).alias("n"),
-                          F.max("ingestion_timestamp").alias("hw")).first()
+                          F.unix_micros(F.max("ingestion_timestamp")).alias("hw")).first()
         if not stats["n"]:
             return 0
-        changed = self.apply(batch, dims, run_ts, batch_key=f"upto-{stats['hw'].isoformat()}")
+        changed = self.apply(batch, dims, run_ts, batch_key=run)
         if with_metrics and changed is not None:
             self.refresh_metrics(stage_tx, changed)
-        self.cursor.commit("fact_transactions", stats["hw"])
+        self.cursor.commit("fact_transactions", from_micros(stats["hw"]))
         return int(stats["n"])
 
 
@@ -415,11 +420,6 @@ VERSIONS_SCHEMA = T.StructType([
 ])
 
 
-def newer_than_cursor(stage_tx: DataFrame, since: dt.datetime | None) -> DataFrame:
-    if since is None:
-        return stage_tx.where(F.col("ingestion_timestamp").isNotNull())
-    return stage_tx.where(F.col("ingestion_timestamp") > F.lit(since).cast("timestamp"))
-
 FACT_WITH_RISK_METRICS_SQL = """
 WITH f AS ({fact}), z AS ({z}), r AS ({r}), v AS ({v}), d AS ({d}), m AS ({m})
 SELECT f.* REPLACE (z.z_score_amount AS z_score_amount,

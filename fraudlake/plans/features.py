@@ -26,11 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fraudlake.functions.timestamps import as_utc, from_micros, instant
 from fraudlake.functions.transforms import with_conv_rate_transforms
 from fraudlake.operators.asof import asof_join, latest_created
 from fraudlake.operators.dedup import latest_per_key
 from fraudlake.operators.windows import DAY_US
 from fraudlake.plans.staging import current_transactions_sql
+from fraudlake.sources.lake import exists
 
 
 @dataclass(frozen=True)
@@ -111,7 +113,7 @@ def batch_scoring_features(entities: DataFrame, rows: DataFrame, view: FeatureVi
     With one as-of time for all entities this is a time filter plus a newest
     row per key, joined to the distinct entities.
     """
-    as_of_col = F.lit(as_of).cast("timestamp")
+    as_of_col = instant(as_of)
     window = dedup_view(rows, view).where(
         (F.col(view.ts) <= as_of_col)
         & (F.unix_micros(view.ts) >= F.unix_micros(as_of_col) - F.lit(view.ttl_us)))
@@ -129,7 +131,7 @@ def fraud_training_set(stg_tx: DataFrame, labels: DataFrame, label_cutoff: dt.da
     labels are read as of one cutoff (a label arrives after its transaction,
     so a join at transaction time would never see one).
     """
-    cutoff = F.lit(label_cutoff).cast("timestamp")
+    cutoff = instant(label_cutoff)
     known = labels.where((F.col("label_time") <= cutoff) & (
         F.unix_micros("label_time") >= F.unix_micros(cutoff) - F.lit(lookback_us)))
     latest = latest_per_key(known.select("transaction_id", "label_time", "is_fraud"),
@@ -183,17 +185,16 @@ class SnapshotStore:
 
     # -- control table (a handful of rows; only scalars are read back) --
     def _control(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(CONTROL_SCHEMA).parquet(self.control_path)
-        except Exception:  # no version committed yet
+        if not exists(self.spark, self.control_path):  # no version committed yet
             return None
+        return self.spark.read.schema(CONTROL_SCHEMA).parquet(self.control_path)
 
     def _state(self) -> tuple[int | None, dt.datetime | None]:
         ctl = self._control()
         if ctl is None:
             return None, None
-        row = ctl.agg(F.max("version"), F.max("materialized_end")).first()
-        return row[0], row[1]
+        row = ctl.agg(F.max("version"), F.unix_micros(F.max("materialized_end"))).first()
+        return row[0], from_micros(row[1])
 
     def last_end(self) -> dt.datetime | None:
         return self._state()[1]
@@ -216,7 +217,7 @@ class SnapshotStore:
                  .partitionBy("version").parquet(self.snapshot_path))
         keep_end = end if end is not None else last_end
         self.spark.createDataFrame(
-            [(new_version, keep_end, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+            [(new_version, as_utc(keep_end), dt.datetime.now(dt.timezone.utc))],
             CONTROL_SCHEMA).coalesce(1).write.mode("append").parquet(self.control_path)
 
     # -- operations --
@@ -224,12 +225,12 @@ class SnapshotStore:
         """Merge the newest row per key with event time in the run's window."""
         v = self.view
         last = self.last_end()
-        end_col = F.lit(end).cast("timestamp")
+        end_col = instant(end)
         ts = F.col(v.ts)
         if last is None:
             window = (ts <= end_col) & (F.unix_micros(ts) >= F.unix_micros(end_col) - v.ttl_us)
         else:
-            window = (ts > F.lit(last).cast("timestamp")) & (ts <= end_col)
+            window = (ts > instant(last)) & (ts <= end_col)
         fresh = latest_per_key(rows.where(window).select(*SNAPSHOT_COLUMNS), list(v.keys),
                                [v.ts, v.created], drop_null_order=False)
         merged = newest_wins(self.snapshot(), fresh, list(v.keys), v.ts, v.created)
@@ -238,10 +239,9 @@ class SnapshotStore:
     def history(self) -> DataFrame:
         """Feature rows pushed so far (the push batch column included)."""
         schema = T.StructType(SNAPSHOT_SCHEMA.fields + [T.StructField("push_batch", T.StringType())])
-        try:
-            return self.spark.read.schema(schema).parquet(self.history_path)
-        except Exception:  # nothing pushed yet
+        if not exists(self.spark, self.history_path):  # nothing pushed yet
             return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.history_path)
 
     def push(self, rows: DataFrame, to: str = "both", batch_id: str | None = None) -> None:
         """Append new distinct rows to the history and/or merge them into the snapshot.
@@ -278,8 +278,8 @@ def log_served(served: DataFrame, log_path: str, service: str, run_ts: dt.dateti
     run = f"{service}@{run_ts.isoformat()}"
     (served.withColumns({
         "service_name": F.lit(service),
-        "request_ts": F.lit(run_ts).cast("timestamp"),
-        "log_date": F.to_date(F.lit(run_ts).cast("timestamp")),
+        "request_ts": instant(run_ts),
+        "log_date": F.to_date(instant(run_ts)),
         "log_run": F.lit(run)})
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("log_date", "log_run").parquet(log_path))

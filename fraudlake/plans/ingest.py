@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fraudlake.functions.timestamps import as_utc, from_micros
 from fraudlake.operators.incremental import changed_since
 from fraudlake.sources import labels_csv
 from fraudlake.sources.lake import WatermarkStore, land_raw, load_stage_once, read_raw
@@ -47,10 +48,10 @@ def ingest_table(spark: SparkSession, source: DataFrame, table: str, lake_root:
     bid = batch_id_for(run_date, since)
     land_raw(changed_since(source, cursor, since), raw_root, table, run_date, bid)
     landed = read_raw(spark, raw_root, table, run_date, bid)
-    stats = landed.agg(F.count(F.lit(1)).alias("n"), F.max(cursor).alias("hw")).first()
-    new_mark = stats["hw"] if stats["hw"] is not None else since
+    stats = landed.agg(F.count(F.lit(1)).alias("n"), F.unix_micros(F.max(cursor)).alias("hw")).first()
+    new_mark = from_micros(stats["hw"]) if stats["hw"] is not None else since
     marks.commit(table, new_mark)
-    load_stage_once(spark, raw_root, os.path.join(lake_root, "stage"), table, run_date)
+    load_stage_once(spark, raw_root, os.path.join(lake_root, "stage"), table)
     return int(stats["n"]), new_mark
 
 
@@ -58,8 +59,7 @@ def hourly_ingest(spark: SparkSession, sources: Mapping[str, DataFrame], lake_ro
                   run_date: dt.date, extract: bool = True) -> DataFrame:
     """Run one hourly ingestion over ``sources`` (table name -> DataFrame).
 
-    With ``extract=False`` nothing is extracted: landed batches of ``run_date``
-    not yet in stage are loaded, and the summary reports no new rows.
+    With ``extract=False`` nothing is extracted: landed batches not yet in stage are loaded, and the summary reports no new rows.
     """
     unknown = [t for t in sources if t not in CURSORS]
     if unknown:
@@ -70,9 +70,9 @@ def hourly_ingest(spark: SparkSession, sources: Mapping[str, DataFrame], lake_ro
             n, mark = ingest_table(spark, df, table, lake_root, run_date)
         else:
             load_stage_once(spark, os.path.join(lake_root, "raw"),
-                            os.path.join(lake_root, "stage"), table, run_date)
+                            os.path.join(lake_root, "stage"), table)
             n, mark = 0, WatermarkStore(spark, os.path.join(lake_root, "watermarks")).get(table)
-        rows.append((table, n, mark))
+        rows.append((table, n, as_utc(mark)))
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 

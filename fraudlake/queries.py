@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudlake.functions.timestamps import as_utc, instant
 from fraudlake.functions.transforms import with_conv_rate_transforms
 from fraudlake.operators import incremental as I
 from fraudlake.operators import quality as Q
@@ -329,7 +330,7 @@ def high_watermark(spark: SparkSession, root: str) -> DataFrame:
         marks.commit(table, PREVIOUS_WATERMARK)
         n, mark = IN.ingest_table(spark, read_table(use_utc(spark), root, table), table,
                                   lake_root, INGEST_RUN_DATE)
-        rows.append((table, n, mark))
+        rows.append((table, n, as_utc(mark)))
     return spark.createDataFrame(rows, "table_name string, batch_rows long, "
                                        "new_watermark timestamp")
 
@@ -337,7 +338,7 @@ def high_watermark(spark: SparkSession, root: str) -> DataFrame:
 def account_state_as_of(spark: SparkSession, root: str,
                         as_of: dt.datetime = dt.datetime(2024, 3, 15)) -> DataFrame:
     accounts = read_table(use_utc(spark), root, "customer_accounts")
-    known = accounts.where(F.col("last_account_update") <= F.lit(as_of).cast("timestamp"))
+    known = accounts.where(F.col("last_account_update") <= instant(as_of))
     return S.stg_accounts(known)
 
 

@@ -38,8 +38,8 @@ def write_labels_csv(labels: DataFrame, path: str) -> None:
 
 
 def stored_labels(spark: SparkSession, store_path: str) -> DataFrame:
-    from fraudlake.sources.lake import _exists
-    if not _exists(spark, store_path):
+    from fraudlake.sources.lake import exists
+    if not exists(spark, store_path):
         return spark.createDataFrame([], FRAUD_LABELS)
     return spark.read.schema(FRAUD_LABELS).parquet(store_path)
 

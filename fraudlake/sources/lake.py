@@ -4,10 +4,11 @@
   run date, never an event date.  A batch is written with dynamic partition
   overwrite, so a retried batch replaces itself and never duplicates; other
   batches and days are untouched.
-* Stage: ``<stage>/<table>/`` partitioned the same way.  Loading copies each
-  landed batch not yet recorded in the stage ledger; because a load rewrites
-  exactly its batch's partition, even a load retried after a crash (batch
-  written, ledger not) adds nothing.
+* Stage: ``<stage>/<table>/`` partitioned the same way.  Every landing has an id
+  of its own, and loading copies each batch whose newest landing the stage ledger
+  doesn't list, of whatever day.  A load rewrites exactly its batch's partition,
+  so a batch landed again with more rows replaces itself, and a load retried
+  after a crash (batch written, ledger not) adds nothing.
 * Watermarks: an append-only control table ``(table_name, high_water)``; the
   current watermark of a table is its maximum, so it never moves back.
 * Versioned tables: each publish writes ``version=<n>`` and then records it in
@@ -19,17 +20,29 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fraudlake.functions.timestamps import as_utc, from_micros
 from fraudlake.sources.schemas import SCHEMAS
 
 LOAD_COLUMNS = [T.StructField("dt", T.StringType()), T.StructField("batch_id", T.StringType())]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+#: One row per landing in the raw zone, and again in the stage ledger once it is loaded.
+LANDING_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("dt", T.StringType()),
+    T.StructField("batch_id", T.StringType()),
+    T.StructField("landing", T.StringType()),
+    T.StructField("at", T.TimestampType()),
+])
+
+
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -44,6 +57,17 @@ def land_raw(batch: DataFrame, raw_root: str, table: str, run_date: dt.date,
     (batch.withColumns({"dt": F.lit(run_date.isoformat()), "batch_id": F.lit(str(batch_id))})
           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
           .partitionBy("dt", "batch_id").parquet(os.path.join(raw_root, table)))
+    spark = batch.sparkSession
+    spark.createDataFrame([(table, run_date.isoformat(), str(batch_id), uuid.uuid4().hex, _now())], LANDING_SCHEMA) \
+        .coalesce(1).write.mode("append").parquet(_landings_path(raw_root))
+
+
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc)
+
+
+def _landings_path(raw_root: str) -> str:
+    return os.path.join(raw_root, "_landings")
 
 
 def read_zone(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -63,46 +87,35 @@ def read_raw(spark: SparkSession, raw_root: str, table: str, run_date: dt.date,
 
 # ---- stage -------------------------------------------------------------------
 
-LEDGER_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("dt", T.StringType()),
-    T.StructField("batch_id", T.StringType()),
-    T.StructField("loaded_at", T.TimestampType()),
-])
 
 
 def _ledger_path(stage_root: str) -> str:
     return os.path.join(stage_root, "_loaded_batches")
 
 
-def loaded_batches(spark: SparkSession, stage_root: str, table: str) -> DataFrame:
-    path = _ledger_path(stage_root)
-    if not _exists(spark, path):
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(path).where(F.col("table_name") == table)
+def _landings(spark: SparkSession, path: str, table: str) -> DataFrame:
+    if not exists(spark, path):
+        return spark.createDataFrame([], LANDING_SCHEMA)
+    return spark.read.schema(LANDING_SCHEMA).parquet(path).where(F.col("table_name") == table)
 
 
-def load_stage_once(spark: SparkSession, raw_root: str, stage_root: str, table: str,
-                    run_date: dt.date) -> int:
-    """Load every landed batch of ``run_date`` not yet in stage; returns batches loaded."""
-    if not _exists(spark, os.path.join(raw_root, table)):
+def load_stage_once(spark: SparkSession, raw_root: str, stage_root: str, table: str) -> int:
+    """Load every batch whose newest landing is not in stage yet; returns how many."""
+    newest = _landings(spark, _landings_path(raw_root), table).groupBy("table_name", "dt", "batch_id") \
+        .agg(F.max_by("landing", F.struct("at", "landing")).alias("landing"))
+    done = _landings(spark, _ledger_path(stage_root), table).select("landing")
+    # one row per batch that waits to be loaded
+    todo = newest.join(done, "landing", "left_anti").select("table_name", "dt", "batch_id", "landing").collect()
+    if not todo:
         return 0
-    landed = read_zone(spark, raw_root, table).where(F.col("dt") == run_date.isoformat())
-    batches = landed.select("dt", "batch_id").distinct()
-    done = loaded_batches(spark, stage_root, table).select("dt", "batch_id")
-    todo = batches.join(done, ["dt", "batch_id"], "left_anti")
-    # the batch list has one row per landed batch of one day: a bounded scalar list
-    todo_ids = [r["batch_id"] for r in todo.collect()]
-    if not todo_ids:
-        return 0
-    rows = landed.where(F.col("batch_id").isin(todo_ids))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("dt", "batch_id").parquet(os.path.join(stage_root, table)))
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(table, run_date.isoformat(), b, now) for b in todo_ids],
-                          LEDGER_SCHEMA).coalesce(1).write.mode("append") \
+    batches = spark.createDataFrame([(r["dt"], r["batch_id"]) for r in todo], "dt string, batch_id string")
+    if exists(spark, os.path.join(raw_root, table)):
+        (read_zone(spark, raw_root, table).join(F.broadcast(batches), ["dt", "batch_id"], "left_semi")
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("dt", "batch_id").parquet(os.path.join(stage_root, table)))
+    spark.createDataFrame([(*r, _now()) for r in todo], LANDING_SCHEMA).coalesce(1).write.mode("append") \
         .parquet(_ledger_path(stage_root))
-    return len(todo_ids)
+    return len(todo)
 
 
 def read_stage(spark: SparkSession, stage_root: str, table: str) -> DataFrame:
@@ -126,17 +139,22 @@ class WatermarkStore:
         self.path = path
 
     def get(self, table: str) -> dt.datetime | None:
-        if not _exists(self.spark, self.path):
+        if not exists(self.spark, self.path):
             return None
         row = (self.spark.read.schema(WATERMARK_SCHEMA).parquet(self.path)
-               .where(F.col("table_name") == table).agg(F.max("high_water")).first())
-        return row[0]
+               .where(F.col("table_name") == table).agg(F.unix_micros(F.max("high_water"))).first())
+        return from_micros(row[0])
+
+    def commits(self, table: str) -> int:
+        """How often a watermark of the table has been committed."""
+        if not exists(self.spark, self.path):
+            return 0
+        return self.spark.read.schema(WATERMARK_SCHEMA).parquet(self.path).where(F.col("table_name") == table).count()
 
     def commit(self, table: str, high_water: dt.datetime | None) -> None:
         if high_water is None:
             return
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        self.spark.createDataFrame([(table, high_water, now)], WATERMARK_SCHEMA) \
+        self.spark.createDataFrame([(table, as_utc(high_water), _now())], WATERMARK_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(self.path)
 
 
@@ -159,7 +177,7 @@ class VersionedTable:
         self.control_path = os.path.join(root, "versions")
 
     def version(self) -> int | None:
-        if not _exists(self.spark, self.control_path):
+        if not exists(self.spark, self.control_path):
             return None
         return self.spark.read.schema(VERSION_SCHEMA).parquet(self.control_path) \
             .agg(F.max("version")).first()[0]
@@ -180,7 +198,6 @@ class VersionedTable:
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(os.path.join(self.data_path, f"version={new}"))
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        self.spark.createDataFrame([(new, now)], VERSION_SCHEMA).coalesce(1) \
+        self.spark.createDataFrame([(new, _now())], VERSION_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(self.control_path)
         return new

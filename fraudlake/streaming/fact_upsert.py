@@ -18,9 +18,10 @@ from fraudlake.sources.schemas import TRANSACTIONS
 
 
 def run_fact_stream(spark: SparkSession, source_dir: str, store: FactStore, dims: Dimensions,
-                    checkpoint: str, max_files_per_trigger: int = 1) -> None:
+                    checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     stream = (spark.readStream.schema(TRANSACTIONS)
-              .option("maxFilesPerTrigger", int(max_files_per_trigger)).parquet(source_dir))
+              .options(**{"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {})
+              .parquet(source_dir))
 
     def upsert(batch_df, epoch_id):
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)

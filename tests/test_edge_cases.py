@@ -280,10 +280,10 @@ def test_raw_zone_and_stage_load_once(spark, tmp_dir):
     lake.land_raw(tx, raw, "transactions", day, "b1")
     lake.land_raw(tx, raw, "transactions", day, "b1")   # retry replaces
     assert lake.read_raw(spark, raw, "transactions", day).count() == 3
-    assert lake.load_stage_once(spark, raw, stage, "transactions", day) == 1
+    assert lake.load_stage_once(spark, raw, stage, "transactions") == 1
     lake.land_raw(tx.limit(1), raw, "transactions", day, "b2")
-    assert lake.load_stage_once(spark, raw, stage, "transactions", day) == 1
-    assert lake.load_stage_once(spark, raw, stage, "transactions", day) == 0
+    assert lake.load_stage_once(spark, raw, stage, "transactions") == 1
+    assert lake.load_stage_once(spark, raw, stage, "transactions") == 0
     assert lake.read_stage(spark, stage, "transactions").count() == 4
 
 
@@ -466,3 +466,71 @@ def test_channel_spend_stream_corrections_and_restart(spark, tmp_dir):
                  for r in result.collect())
     assert got == [(d(2024, 1, 1, 10), "pos", 1, None),
                    (d(2024, 1, 1, 11), "pos", 1, Decimal("12.00"))]
+
+
+def test_ingestion_over_many_runs_keeps_every_row(spark, tmp_dir):
+    from fraudlake.plans.ingest import hourly_ingest
+    hour = lambda h: dt.datetime(2024, 4, 30, h)
+    rows = {i: dict(transaction_id=i, ingestion_timestamp=hour(h)) for i, h in ((1, 1), (2, 2), (3, 2), (4, 3), (5, 4))}
+
+    def run(ids, day=30, **kw):
+        source = {"transactions": tx_rows(spark, [rows[i] for i in ids])}
+        return hourly_ingest(spark, source, tmp_dir, dt.date(2024, 4, day), **kw).first()
+
+    def staged():
+        return sorted({r[0] for r in lake.read_stage(spark, os.path.join(tmp_dir, "stage"), "transactions")
+                       .select("transaction_id").collect()})
+
+    run([1])
+    run([1])                     # an hour without changes
+    run([1, 2, 3])
+    run([1, 2, 3, 4])
+    assert staged() == [1, 2, 3, 4]
+    before = lake.read_stage(spark, os.path.join(tmp_dir, "stage"), "transactions").count()
+    run([1, 2, 3, 4], extract=False)
+    assert lake.read_stage(spark, os.path.join(tmp_dir, "stage"), "transactions").count() == before
+    # a run that stops between landing and loading, shortly before midnight
+    lake.land_raw(tx_rows(spark, [rows[5]]), os.path.join(tmp_dir, "raw"), "transactions", dt.date(2024, 4, 30), "late")
+    run([1, 2, 3, 4], day=31 - 30, extract=False)
+    assert staged() == [1, 2, 3, 4, 5]
+
+
+def test_fact_takes_late_rows_at_the_stored_cursor_and_survives_a_stop(spark, tmp_dir):
+    at = dict(ingestion_timestamp=dt.datetime(2024, 1, 3), transaction_date=dt.date(2024, 1, 2),
+              transaction_timestamp="2024-01-02 10:00:00")
+    first, late, more = (tx_rows(spark, [dict(at, transaction_id=i)]) for i in (1, 2, 3))
+    from fraudlake.plans.staging import stg_transactions
+    stg = stg_transactions(first)
+    none = spark.createDataFrame([], "k long")
+    dims = FA.Dimensions(D.dim_date(spark), D.dim_time(spark), D.dim_channel(stg), D.dim_payment_method(stg),
+                         D.dim_device(stg), D.dim_location(stg), none.withColumnRenamed("k", "customer_id"),
+                         none.withColumnRenamed("k", "account_id"), none.withColumnRenamed("k", "merchant_id"))
+    store = FA.FactStore(spark, tmp_dir)
+    store.run_increment(first, dims, dt.datetime(2024, 1, 4))
+    both = first.unionByName(late)
+    refresh, store.refresh_metrics = store.refresh_metrics, None   # the run stops before its metrics
+    try:
+        store.run_increment(both, dims, dt.datetime(2024, 1, 5), with_metrics=True)
+    except TypeError:
+        pass
+    store.refresh_metrics = refresh
+    everything = both.unionByName(more)
+    store.run_increment(everything, dims, dt.datetime(2024, 1, 6), with_metrics=True)
+    rows = {r["transaction_id"]: r["velocity_1h"] for r in store.read().collect()}
+    assert sorted(rows) == [1, 2, 3] and rows[2] is not None and rows[3] is not None
+
+
+def test_parameters_are_utc_on_any_machine(spark, monkeypatch):
+    import time
+
+    from fraudlake.operators.incremental import changed_since, newer_than
+    df = spark.sql("SELECT id, timestamp'2024-03-01 00:00:00Z' + make_interval(0, 0, 0, 0, id) AS at FROM range(-3, 3)")
+    try:
+        monkeypatch.setenv("TZ", "America/New_York")
+        time.tzset()
+        since = [r["id"] for r in changed_since(df, "at", dt.datetime(2024, 3, 1)).select("id").collect()]
+        newer = [r["id"] for r in newer_than(df, df.where("id < 0"), "at").select("id").collect()]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert since == newer == [0, 1, 2]
