@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlake.session import checkpoint_root, scratch_dir, use_utc
@@ -62,14 +63,35 @@ class WordCache(dict):
         yield from self._portion(portion)
 
     def _portion(self, texts: list[list]) -> Iterator[list]:
-        distinct = {w for words in texts for w in words}
+        self.add({w for words in texts for w in words})
+        for words in texts:
+            yield [*map(self.__getitem__, words)]
+
+    def add(self, distinct: Collection) -> None:
+        """Make sure that the cache holds all these words."""
         new = [w for w in distinct if w not in self]
         if len(self) + len(new) > self.limit:
             self.clear()
             new = list(distinct)
         self.update(zip(new, self.encode(new), strict=True))
-        for words in texts:
-            yield [*map(self.__getitem__, words)]
+
+
+class SplitTexts:
+    """Texts as lists of words in which Python meets each distinct word once."""
+
+    def __init__(self, words: pa.ListArray):
+        coded = words.flatten().dictionary_encode()
+        self.offsets, self.codes, self.distinct = words.offsets, coded.indices, coded.dictionary.to_pylist()
+
+    def values(self, cache: WordCache) -> list:
+        """The value of each distinct word."""
+        cache.add(self.distinct)
+        return [*map(cache.__getitem__, self.distinct)]
+
+    def join(self, values: pa.Array) -> pa.Array:
+        """Each text with the values of its words, one after the other, in their place."""
+        empty = pa.scalar("" if pa.types.is_string(values.type) else b"", values.type)
+        return pc.binary_join(pa.ListArray.from_arrays(self.offsets, values.take(self.codes)), empty)
 
 
 def list_column(parts: list[bytes], item: pa.DataType, width: int) -> pa.ListArray:

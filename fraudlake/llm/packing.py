@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudlake.llm.common import prepare, stored, texts_of
+from fraudlake.llm.common import prepare, stored
 from fraudlake.llm.token_ids import encoder
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -35,7 +35,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            texts = encoder(tokenizer_file, False).encode(texts_of(batch))
+            texts = encoder(tokenizer_file, False).encode(batch.column("text"))
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
                 ids += end
                 for k, at in enumerate(range(0, len(ids), 4 * capacity)):

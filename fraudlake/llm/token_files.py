@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fraudlake.llm.common import prepare, texts_of
+from fraudlake.llm.common import prepare
 from fraudlake.llm.token_ids import encoder
 
 BLOCK_SCHEMA = ("shard int, start_in_shard long, n_tokens long, first_doc long, last_doc long, "
@@ -75,7 +75,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
         for batch in batches:
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(),
-                                   encoder(tokenizer_file, True).encode(texts_of(batch)), strict=True):
+                                   encoder(tokenizer_file, True).encode(batch.column("text")), strict=True):
                 doc_ids.append(doc_id)
                 parts.append(ids + end)
                 size += len(ids) // 4 + 1

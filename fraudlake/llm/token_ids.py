@@ -11,12 +11,17 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
-from fraudlake.llm.common import WordCache
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from fraudlake.llm.common import SplitTexts, WordCache
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
+#: Marks where a text is cut into words.
+CUT = "\x1f"
 #: Letters that need no normalisation beyond lower case, as a character class.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: Words of these characters are split here; all others by the library.
@@ -41,8 +46,9 @@ def plain_pieces(word: str, keeps_space: bool) -> list[str] | None:
     if "<|" in word or not PLAIN.fullmatch(word):
         return None
     pieces = SPACED.findall(word) if keeps_space else UNSPACED.findall(word.lower())
-    if word.isascii() and not keeps_space:
-        return pieces
+    if word.isascii():
+        return [p.replace(" ", _BYTE_CHARACTERS[32]).replace("\n", _BYTE_CHARACTERS[10]) for p in pieces] \
+            if keeps_space else pieces
     return [p.encode().decode("latin-1").translate(_BYTE_CHARACTERS) for p in pieces]
 
 
@@ -62,29 +68,32 @@ class TextEncoder:
         self.keeps_space = keeps_space
         model = self.tokenizer.model
         self.pieces = WordCache(lambda pieces: (array("I", [t.id for t in model.tokenize(p)]).tobytes() for p in pieces))
-        self.words = WordCache(self._word_ids)
+        self.words = WordCache(self._word_ids, limit=800_000)
+
+    def _library_ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _word_ids(self, words: list) -> Iterator[bytes]:
-        texts = words if self.keeps_space else [w.decode() for w in words]
-        split = [plain_pieces(t, self.keeps_space) for t in texts]
+    def _word_ids(self, words: list[str]) -> Iterator[bytes]:
+        split = [plain_pieces(w, self.keeps_space) for w in words]
         found = self.pieces.values_of(s or [] for s in split)
-        for text, pieces, ids in zip(texts, split, found, strict=True):
-            if pieces is None:
-                yield array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-            else:
-                yield b"".join(ids)
-
-    def _split(self, text: str) -> list:
-        if not self.keeps_space:
-            return text.encode().split()
-        if "  " in text:  # a run of spaces is split by its length: leave it whole
-            return [text]
-        first, *rest = text.split(" ")
-        return [first, *[" " + w for w in rest]]
-
-    def encode(self, texts: Iterable[str]) -> list[bytes]:
-        """The packed ids of each text."""
-        return [b"".join(ids) for ids in self.words.values_of(map(self._split, texts))]
+        for word, pieces, ids in zip(words, split, found, strict=True):
+            yield self._library_ids(word) if pieces is None else b"".join(ids)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The packed ids of each text; a missing text counts as an empty one."""
+        texts, whole = pc.fill_null(texts, ""), []
+        if self.keeps_space:
+            # a run of spaces is split by its length, so such a text stays whole; so does one with the cut mark
+            runs = pc.match_substring_regex(texts, f"  |{CUT}")
+            whole = pc.indices_nonzero(runs).to_pylist()
+            words = pc.split_pattern(pc.replace_substring(pc.if_else(runs, "", texts), " ", f"{CUT} "), CUT)
+        else:
+            words = pc.ascii_split_whitespace(texts)
+        split = SplitTexts(words)
+        ids = split.join(pa.array(split.values(self.words), pa.binary())).to_pylist()
+        for i in whole:
+            ids[i] = self._library_ids(texts[i].as_py())
+        return ids
 
 
 _ENCODERS: dict[tuple[str, bool], TextEncoder] = {}

@@ -14,12 +14,13 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from fraudlake.llm.common import WordCache, list_column, prepare, texts_of
+from fraudlake.llm.common import SplitTexts, WordCache, list_column, prepare
 from fraudlake.llm.token_ids import plain_pieces
 
 ENCODED_SCHEMA = "doc_id long, ids array<int>, decoded string"
@@ -50,7 +51,7 @@ class TrieBpe:
             end = token[len(body) - 2:] if len(body) > 1 else token
             self.longest[end] = max(len(body), self.longest.get(end, 0))
         self.pieces = WordCache(self._encode_new_pieces)
-        self.words = WordCache(self._encode_words)
+        self.words = WordCache(self._encode_words, limit=800_000)
 
     def merge(self, symbols: list[str]) -> list[str]:
         """Plain BPE: join the pair of lowest rank, leftmost first, until none is left."""
@@ -155,14 +156,16 @@ class TrieBpe:
             ids = [self.special[piece]] if piece in self.special else [self.ids[t] for t in row]
             yield array("i", ids).tobytes(), "".join([t + " " for t in row])
 
-    def _encode_words(self, words: list[bytes]) -> Iterator[tuple[bytes, str]]:
-        for found in self.pieces.values_of(self.split(w.decode()) for w in words):
+    def _encode_words(self, words: list[str]) -> Iterator[tuple[bytes, str]]:
+        for found in self.pieces.values_of(map(self.split, words)):
             yield found[0] if len(found) == 1 else (b"".join([f[0] for f in found]), "".join([f[1] for f in found]))
 
-    def encode(self, texts: Iterable[str]) -> Iterator[tuple[bytes, str]]:
-        """(packed 32-bit ids, decoded text) of each whole text."""
-        for found in self.words.values_of(t.encode().split() for t in texts):
-            yield b"".join([f[0] for f in found]), "".join([f[1] for f in found])[:-1]
+    def encode(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Packed 32-bit ids and decoded text of each whole text; a missing text counts as an empty one."""
+        split = SplitTexts(pc.ascii_split_whitespace(pc.fill_null(texts, "")))
+        values = split.values(self.words)
+        ids, decoded = pa.array([v[0] for v in values], pa.binary()), pa.array([v[1] for v in values], pa.string())
+        return split.join(ids), pc.utf8_slice_codeunits(split.join(decoded), 0, -1)
 
 
 _CODECS: dict[str, TrieBpe] = {}
@@ -188,9 +191,9 @@ def encode_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = codec(tokenizer_file)
         for batch in batches:
-            done = [*bpe.encode(texts_of(batch))]
+            ids, decoded = bpe.encode(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), list_column([d[0] for d in done], pa.int32(), 4),
-                 pa.array([d[1] for d in done], pa.string())], ["doc_id", "ids", "decoded"])
+                [batch.column("doc_id"), list_column(ids.to_pylist(), pa.int32(), 4), decoded],
+                ["doc_id", "ids", "decoded"])
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(run, ENCODED_SCHEMA)
