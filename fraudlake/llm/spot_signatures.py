@@ -1,8 +1,10 @@
 """Document fingerprints from what follows common words.
 
 A signature is a common word (an anchor) with the chain of the next content words
-behind it.  Running prose is full of anchors, while menus and lists have few, so
-the set of signatures describes the prose.  Sets are compared by Jaccard.  Sets
+behind it.  Running prose is full of anchors, while menus and lists have few.  Where
+no chain reaches a content word, the least hash among it and the words before it
+makes one of them an anchor too, so the set of signatures describes the whole text
+and an edit changes only the signatures near it.  Sets are compared by Jaccard.  Sets
 whose lengths lie too far apart cannot reach the least likeness of interest and
 are told apart by length alone.
 """
@@ -48,8 +50,9 @@ _CODES = WordCache(lambda words: map(_code, words))
 def signatures(texts: list[str], chain: int = CHAIN) -> Iterator[np.ndarray]:
     """Each text's sorted set of signatures.
 
-    The start of a text counts as an anchor, and chains may end early, so only a
-    text without content words is described by all it has, and an empty one by nothing.
+    The start of a text counts as an anchor, and chains may end early.  Every content
+    word is part of a signature.  A text without content words is described by all it
+    has, and an empty one by nothing.
     """
     for text, codes in zip(texts, _CODES.values_of(t.split() for t in texts), strict=True):
         codes = np.array([1, *codes], np.uint64)
@@ -61,8 +64,16 @@ def signatures(texts: list[str], chain: int = CHAIN) -> Iterator[np.ndarray]:
         anchors = np.flatnonzero(codes < _FIRST_CONTENT)
         after = np.searchsorted(content, anchors)
         anchors, after = anchors[after < len(content)], after[after < len(content)]
-        padded = np.concatenate([codes[content], np.zeros(chain, np.uint64)])
+        words = codes[content]
+        padded = np.concatenate([words, np.zeros(chain, np.uint64)])
         found = codes[anchors]
+        reached = np.zeros(len(padded), bool)
+        for k in range(chain):
+            reached[after + k] = True
+        bare = np.flatnonzero(~reached[:len(words)])
+        if len(bare):  # the start reaches the first words, so each of these has ``chain`` words before it
+            more = np.unique(bare - chain + words[bare[:, None] + np.arange(-chain, 1)].argmin(axis=1))
+            found, after = np.concatenate([found, words[more]]), np.concatenate([after, more + 1])
         for k in range(chain):
             found = (found ^ (found >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + padded[after + k]
         yield np.unique(found)

@@ -163,6 +163,18 @@ def test_edit_likeness(docs, texts, empty):
     assert spot_signatures.edit_likeness(empty).count() == 0
 
 
+def test_signatures_cover_text_without_common_words():
+    rng = random.Random(6)
+    words = ["".join(rng.choices("bdklmnorst", k=7)) for _ in range(120)]
+    mixed = [*words[:40], "the", *words[40:43], "of", *words[43:]]
+    for text in (words, mixed):
+        whole, *changed = spot_signatures.signatures(
+            [" ".join(text), *(" ".join([*text[:i], "other", *text[i + 1:]]) for i in range(len(text)))])
+        assert all(0.85 < spot_signatures.likeness(whole, c) < 1 for c in changed)
+    whole, edited, longer = spot_signatures.signatures([" ".join(x) for x in (words, words[:90], ["new", *words])])
+    assert spot_signatures.likeness(whole, edited) > 0.65 and spot_signatures.likeness(whole, longer) > 0.9
+
+
 def test_url_rules(spark):
     rules = [("org", "/", "allow"), ("a.org", "/x", "block"), ("a.org", "/x/y", "allow"), ("com", "", "block")]
     urls = ["http://A.org/x?q", "http://www.a.org/xyz", "http://b.a.org/x/y#z", "http://ba.org/x", "http://a.org",
