@@ -2,9 +2,11 @@
 
 Each paragraph earns points for its length and its commas and passes them to its
 ancestors, less with every level; the share of text inside links takes points
-away.  The best container is kept together with those siblings of it, and of its
-ancestors, that read like more of the same article.  Parts whose element or class
-says that they are menus, adverts, notices, forms or comments never take part.
+away.  The best container leads to the article, main or content element around it,
+which is kept whole, however short some of its sections are, together with those
+siblings of it, and of its ancestors, that read like more of the same article.
+Parts whose element or class says that they are menus, adverts, notices, forms or
+comments never take part.
 """
 
 from __future__ import annotations
@@ -131,6 +133,18 @@ def blocks_of(page: str) -> tuple[list[tuple[Node, str]], list[Node]]:
     return blocks, nodes
 
 
+def _article_around(best: Node) -> Node:
+    """The outermost article that holds ``best``, else main, else content element, else ``best`` itself."""
+    around, node = [], best
+    while node is not None:
+        around.append(node)
+        node = node.parent
+    for fits in (lambda n: n.tag == "article", lambda n: n.tag == "main", lambda n: n.bonus):
+        if found := [n for n in around if fits(n)]:
+            return found[-1]
+    return best
+
+
 def main_text(page: str) -> str:
     """The article's blocks, joined by an empty line; empty if the page has no text of its own."""
     blocks, nodes = blocks_of(page)
@@ -153,7 +167,9 @@ def main_text(page: str) -> str:
     children: dict[int, list[Node]] = {}
     for node in nodes[1:]:
         children.setdefault(id(node.parent), []).append(node)
-    kept, least, node = {id(best)}, 0.2 * value[id(best)], best
+    least = 0.2 * value[id(best)]
+    best = node = _article_around(best)
+    kept = {id(best)}
     while node.parent is not None:
         for sibling in children[id(node.parent)]:
             few_links = sibling.chars and sibling.link_chars < 0.25 * sibling.chars

@@ -263,6 +263,15 @@ def test_main_text():
     assert [main_text.main_text(x) for x in ("", "<p>", "plain", "<p>a<", "<!-- x")] == ["", "", "plain", "a<", ""]
 
 
+@pytest.mark.parametrize("container", ["article", "main", "div class=content"])
+def test_main_text_keeps_short_sections(container):
+    long, short = "word, " * 2 + "word " * 58, "A short closing section without any comma but with a few words to read."
+    page = (f"<body><nav>Menu</nav><{container}><div><div><div><section>{f'<p>{long}</p>' * 60}</section></div></div></div>"
+            f"<div class=ad>Buy</div><section><h2>End</h2><div>{short}</div></section><section><ul><li>Last</li></ul></section>"
+            f"</{container.split()[0]}><div>Imprint</div></body>")
+    assert main_text.main_text(page).split("\n\n") == [long.strip()] * 60 + ["End", short, "Last"]
+
+
 def test_extract_keeps_every_page(spark):
     rows = [(1, "u", "<p>a</p>"), (1, "u", "<p>a</p>"), (2, None, None)]
     got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
