@@ -25,6 +25,8 @@ from fraudlake.llm.token_ids import encoder
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: Pieces that one task packs together: the unit of memory, not a cap on results.
 PARTITION_PIECES = 20_000
+#: Rounds of packing at most; the last one keeps all that it has packed.
+ROUNDS = 64
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
@@ -99,7 +101,8 @@ def pack(pieces: DataFrame, capacity: int, partition_pieces: int = PARTITION_PIE
 
     Every piece is placed; ``pieces`` needs a ``length`` from 1 to ``capacity``
     and keeps its other columns.  Rounds end when all pieces are settled, when
-    one task has packed all that was left, or when a round settles little.
+    one task has packed all that was left, when a round settles little, or after
+    ``ROUNDS``.
     """
     def pack_partition(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["length", "doc_id", "piece"], ascending=False, ignore_index=True)
@@ -113,7 +116,7 @@ def pack(pieces: DataFrame, capacity: int, partition_pieces: int = PARTITION_PIE
         return rows.assign(sequence=sequence, offset=offset, settled=settled[sequence])
 
     left, done, n_left = pieces, [], pieces.count()
-    for round_no in range(64):
+    for round_no in range(ROUNDS):
         parts = max(1, -(-n_left // partition_pieces))
         deal = F.pmod(F.xxhash64("doc_id", "piece", F.lit(round_no)), F.lit(parts)).cast("int")
         schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in left.schema)
@@ -122,7 +125,7 @@ def pack(pieces: DataFrame, capacity: int, partition_pieces: int = PARTITION_PIE
         packed = packed.withColumn(
             "sequence_id", F.lit(round_no << 56) + F.col("part").cast("long") * (1 << 24) + F.col("sequence"))
         n_next = 0 if parts == 1 else packed.where(~F.col("settled")).count()
-        last = n_next == 0 or n_next > 0.9 * n_left
+        last = n_next == 0 or n_next > 0.9 * n_left or round_no == ROUNDS - 1
         done.append((packed if last else packed.where("settled")).drop("part", "sequence", "settled"))
         if last:
             break

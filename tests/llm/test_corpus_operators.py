@@ -117,6 +117,13 @@ def test_packing_exchange_and_bound(spark):
     assert packing.lower_bound(np.array([34] * 6), 100) == 3
 
 
+@pytest.mark.parametrize("rounds", [1, 2])
+def test_packing_keeps_all_pieces_of_the_last_round(spark, monkeypatch, rounds):
+    monkeypatch.setattr(packing, "ROUNDS", rounds)
+    df = spark.createDataFrame([(i, 0, 1 + i * 7 % 60) for i in range(900)], "doc_id long, piece int, length long")
+    assert sorted(r.doc_id for r in packing.pack(df, 100, partition_pieces=100).collect()) == list(range(900))
+
+
 @pytest.mark.parametrize("width", [1, 7, 16, 17, 20, 32])
 def test_bit_packing_round_trip(width):
     ids = np.random.default_rng(width).integers(0, 1 << width, 1001).astype("<u4")
