@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudlake.llm.common import WordCache, prepare, stored
+from fraudlake.llm.common import WordCache, prepare, stored, texts_of
 
 #: Common words of English, German, French and Spanish.
 ANCHORS = ("a an and are as at be by for from in is it of on that the this to was with "
@@ -166,3 +166,52 @@ def edit_likeness(docs: DataFrame) -> DataFrame:
                 [pa.array(c, t) for c, t in zip(_compare(rows), _TYPES, strict=True)], _NAMES)
 
     return done.where("edge is null").select(*_NAMES).unionByName(edges.mapInArrow(finish, RESULT))
+
+
+def length_starts(least: float) -> np.ndarray:
+    """The first set length of each partition; sets two partitions apart are never ``least`` alike."""
+    starts = [1]
+    while starts[-1] < 1 << 31:
+        starts.append(int(starts[-1] / least) + 1)
+    return np.array(starts)
+
+
+def like_fingerprints(docs: DataFrame, least: float = 0.5) -> DataFrame:
+    """All pairs of different fingerprints in ``docs`` (text) that are at least ``least`` alike.
+
+    Returns fingerprint, other (the greater one) and likeness.  Texts without
+    signatures are like no other.  Signature sets are partitioned by length and
+    meet only within a partition and between neighbouring ones, on their rarest
+    signatures: two sets that share none of these are too different.
+    """
+    if not 0 < least < 1:
+        raise ValueError("least must lie between 0 and 1")
+    prepare(docs.sparkSession)
+    starts = length_starts(least)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = list(signatures(list(texts_of(batch))))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(map(digest, found), pa.string()),
+                pa.array([int(np.searchsorted(starts, len(f), "right")) for f in found], pa.int32()),
+                pa.array([f.view(np.int64) for f in found], pa.list_(pa.int64()))], ["fingerprint", "part", "found"])
+
+    sets = stored(docs.selectExpr("cast(text as string) text")
+                  .mapInArrow(run, "fingerprint string, part int, found array<long>")
+                  .where("size(found) > 0").dropDuplicates(["fingerprint"]), "signature-sets")
+    each = sets.select("fingerprint", "part", F.explode("found").alias("signature"))
+    ranked = each.join(each.groupBy("signature").agg(F.count("*").alias("n")), "signature") \
+        .groupBy("fingerprint", "part").agg(F.array_sort(F.collect_list(F.struct("n", "signature"))).alias("ranked"))
+    # the small amount keeps a rounded product from dropping a signature
+    rarest = f"slice(ranked, 1, size(ranked) - cast(ceil(size(ranked) * {least!r}D - 1e-6D) as int) + 1)"
+    keys = stored(ranked.select("fingerprint", "part", F.explode(F.expr(rarest)).alias("key")).where("key.n > 1")
+                  .select("fingerprint", "part", F.col("key.signature").alias("signature")), "signature-keys")
+    pairs = keys.selectExpr("fingerprint a", "signature", "part own", "explode(array(part, part + 1)) part") \
+        .join(keys.withColumnRenamed("fingerprint", "b"), ["part", "signature"]).where("own < part or a < b") \
+        .selectExpr("least(a, b) fingerprint", "greatest(a, b) other").distinct()
+    return pairs.join(sets.select("fingerprint", "found"), "fingerprint") \
+        .join(sets.selectExpr("fingerprint other", "found other_found"), "other") \
+        .withColumn("both", F.size(F.array_intersect("found", "other_found"))) \
+        .withColumn("likeness", F.col("both") / (F.size("found") + F.size("other_found") - F.col("both"))) \
+        .where(F.col("likeness") >= least).select("fingerprint", "other", "likeness")

@@ -182,6 +182,19 @@ def test_signatures_cover_text_without_common_words():
     assert spot_signatures.likeness(whole, edited) > 0.65 and spot_signatures.likeness(whole, longer) > 0.9
 
 
+@pytest.mark.parametrize("least", [0.3, 0.7])
+def test_like_fingerprints_match_brute_force(spark, docs, texts, empty, least):
+    words = prose(random.Random(8), 300).split()
+    parts = [" ".join(words[a:b]) for a in (0, 40) for b in range(45, 300, 15)]
+    more = spark.createDataFrame([(t,) for t in parts], "text string")
+    sets = {spot_signatures.digest(s): s for s in spot_signatures.signatures([*texts.values(), *parts]) if len(s)}
+    expected = {(a, b): x for a in sets for b in sets
+                if a < b and (x := spot_signatures.likeness(sets[a], sets[b], 0)) >= least}
+    rows = spot_signatures.like_fingerprints(docs.select("text").unionByName(more), least).collect()
+    assert len(rows) == len(expected) > 50 and {(r.fingerprint, r.other): r.likeness for r in rows} == expected
+    assert spot_signatures.like_fingerprints(empty, least).count() == 0
+
+
 def test_url_rules(spark):
     rules = [("org", "/", "allow"), ("a.org", "/x", "block"), ("a.org", "/x/y", "allow"), ("com", "", "block")]
     urls = ["http://A.org/x?q", "http://www.a.org/xyz", "http://b.a.org/x/y#z", "http://ba.org/x", "http://a.org",
