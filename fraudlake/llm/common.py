@@ -103,6 +103,22 @@ def list_column(parts: list[bytes], item: pa.DataType, width: int) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def joined_batches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[pa.Array]]:
+    """The columns of consecutive batches, put together until they reach ``size`` bytes."""
+    held: list[pa.RecordBatch] = []
+
+    def columns() -> list[pa.Array]:
+        return [pa.concat_arrays([b.column(i) for b in held]) for i in range(held[0].num_columns)]
+
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= size:
+            yield columns()
+            held = []
+    if held:
+        yield columns()
+
+
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> Iterator[str]:
     """The texts of a batch; a missing text counts as an empty one."""
     return (x or "" for x in batch.column(column).to_pylist())

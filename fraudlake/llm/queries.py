@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlake.llm import (main_text, packing, quality_rules, simhash, spot_signatures, substring_dedup, token_files,
+from fraudlake.llm import (alignment, main_text, packing, quality_rules, simhash, spot_signatures, substring_dedup, token_files,
                            toxicity, trie_bpe, url_rules)
 from fraudlake.llm.common import table
 from fraudlake.session import scratch_dir
@@ -88,3 +88,12 @@ def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     rows = substring_dedup.repeated_passages(table(spark, folder, "documents", "doc_id", "text"), window=50)
     return rows.select("doc_id", "n_words", "n_removed",
                        F.when(F.col("kept").isNull(), F.col("sha256")).otherwise(F.sha2("kept", 256)).alias("kept_sha256"))
+
+
+def tokenizer_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary meet in every document."""
+    aligned = alignment.align_texts(table(spark, folder, "documents", "doc_id", "text"),
+                                    tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups")) \
+        .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
