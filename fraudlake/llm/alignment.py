@@ -30,7 +30,9 @@ from fraudlake.llm.common import SplitTexts, WordCache, joined_batches, list_col
 from fraudlake.llm.token_ids import TextEncoder, byte_characters
 
 #: Bytes of text that are aligned at a time; a longer text is taken alone.
-PORTION_BYTES = 8 << 20
+PORTION_BYTES = 1 << 20
+#: Bytes of id lists that are counted or looked up at a time.
+LIST_BYTES = 8 << 20
 #: Most id pairs that are broadcast.
 SHARED_PAIRS = 500_000
 
@@ -66,7 +68,7 @@ class SentencePieces:
         pieces = ((i, self.model.id_to_piece(i)) for i in range(self.model.vocab_size()))
         self.spelling = {i: bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode()
                          for i, p in pieces}
-        self.words = WordCache(self._ids)
+        self.words = WordCache(self._ids, limit=200_000)
 
     def _ids(self, texts: list[str]) -> Iterator[bytes]:
         return (array("I", ids).tobytes() for ids in self.model.encode(texts, num_threads=1))
@@ -185,7 +187,7 @@ def align_texts(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
 def pair_counts(aligned: DataFrame) -> DataFrame:
     """(a, b, docs, best): in how many rows each id pair is linked, and whether no other b has more for that a."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for a, b in joined_batches(batches, 64 << 20):
+        for a, b in joined_batches(batches, LIST_BYTES):
             counts = pa.table({"a": a.flatten(), "b": b.flatten()}) \
                 .group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")])
             yield from counts.select(["a", "b", "count_all"]).rename_columns(["a", "b", "docs"]).to_batches(100_000)
@@ -216,7 +218,7 @@ def count_links(aligned: DataFrame, shared: int = SHARED_PAIRS) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, docs, best = broadcast.value
-        for row, a, b, times in joined_batches(batches, 64 << 20):
+        for row, a, b, times in joined_batches(batches, LIST_BYTES):
             n = np.asarray(times.flatten(), np.int64)
             own = np.asarray(a.flatten(), np.int64) << 32 | np.asarray(b.flatten(), np.int64)
             at = np.minimum(np.searchsorted(keys, own), max(len(keys) - 1, 0))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlake.llm import (alignment, main_text, packing, quality_rules, simhash, spot_signatures, substring_dedup, token_files,
+from fraudlake.llm import (alignment, class_model, main_text, packing, quality_rules, simhash, spot_signatures, substring_dedup, token_files,
                            toxicity, trie_bpe, url_rules)
 from fraudlake.llm.common import table
 from fraudlake.session import scratch_dir
@@ -97,3 +97,13 @@ def tokenizer_links(spark: SparkSession, folder: str) -> DataFrame:
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
     return alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups")) \
         .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document by a class model that never saw the held-out seventh."""
+    docs = table(spark, folder, "documents", "doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    model = class_model.train(docs.where(~held_out))
+    return class_model.score(model, docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
