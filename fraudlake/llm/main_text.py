@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,17 +28,24 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is text without markup; none of it is prose.
-RAW = set("script style noscript template textarea select iframe object svg math title".split())
+RAW = set("script style noscript template textarea select iframe object svg title annotation annotation-xml".split())
 DROPPED = set("nav footer aside form button dialog menu head".split())
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rp rt s "
-             "samp small span strike strong sub sup time tt u var wbr input".split())
-#: Words in a class, id or role that mark what surrounds an article.
+             "samp small span strike strong sub sup time tt u var wbr input "
+             "math semantics mrow mi mn mo ms mtext mfrac msqrt mroot msub msup msubsup munder mover munderover".split())
+#: Words that mark what surrounds an article, where they decide on a class, id or role.
 BOILERPLATE = set("ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs consent cookie "
                   "cookies footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices pager "
                   "pagination popup promo promotion related share sharing sidebar signup social sponsor sponsored "
                   "subscribe toolbar widget widgets alert".split())
 COMMENTS = set("comment comments commentlist disqus replies respond".split())
 ARTICLE_WORDS = set("article articlebody body content entry main post story text".split())
+#: Parts of a name that only say where or how something is shown; the last other part decides.
+PLACING = set("area bar block bottom box button buttons container footer header inner item left link links list outer "
+              "right section slot top unit wrap wrapper".split()) - BOILERPLATE
+#: What a form holds if it is wrapped around a whole page.
+PAGE_PART = re.compile(r"<(?:article|main|h1)\b", re.I)
+FORM_END = re.compile(r"</form\b", re.I)
 ENDS_ITSELF = {"li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}, "dt": {"dt", "dd"},
                "dd": {"dt", "dd"}, "option": {"option"}}
 
@@ -49,11 +58,21 @@ class Node:
         self.score = self.chars = self.link_chars = 0
 
 
+def _deciding_words(attributes: str) -> set[str]:
+    """The word that counts of each class, id and role: ``menu`` of ``main-menu``, ``work`` of ``related-work``."""
+    words = set()
+    for m in NAMES.finditer(attributes):
+        for name in (m[1] or m[2] or m[3] or "").lower().split():
+            parts = [w for w in re.split(r"[^a-z]+", name) if w]
+            words.update([w for w in parts if w not in PLACING][-1:] or parts[-1:])
+    return words
+
+
 def _role(tag: str, attributes: str, inside_article: bool) -> tuple[bool, float]:
     """(whether an element surrounds the article, points that it starts with)."""
     if tag in DROPPED or tag == "header" and not inside_article:
         return True, 0
-    words = {w for m in NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
+    words = _deciding_words(attributes)
     if tag not in ("html", "body", "article", "main"):
         if words & COMMENTS or words & BOILERPLATE and not words & ARTICLE_WORDS:
             return True, 0
@@ -66,7 +85,17 @@ def blocks_of(page: str) -> tuple[list[tuple[Node, str]], list[Node]]:
     """The page's blocks of text in order, each with its element, and all elements."""
     root = Node("", None)
     nodes, stack, blocks, run, links = [root], [root], [], [], 0
-    at, article = 0, 0
+    # for each open element the place of the innermost one that is no part of a line; open elements by tag
+    outer_block, is_open = [0], Counter()
+    at, last_end = 0, page.rfind(">")
+    form_ends, page_parts = [[m.start() for m in p.finditer(page)] for p in (FORM_END, PAGE_PART)] \
+        if FORM_END.search(page) else ([], [])
+
+    def wraps_page(start: int) -> bool:
+        """Whether the form that begins here holds the page's article."""
+        end = bisect(form_ends, start)
+        part = bisect(page_parts, start)
+        return part < len(page_parts) and (end == len(form_ends) or page_parts[part] < form_ends[end])
 
     def text(chunk: str) -> None:
         nonlocal links
@@ -80,7 +109,7 @@ def blocks_of(page: str) -> tuple[list[tuple[Node, str]], list[Node]]:
         nonlocal links
         if run:
             if whole := " ".join("".join(run).split()):
-                owner = next(n for n in reversed(stack) if n.tag not in INLINE)
+                owner = stack[outer_block[-1]]
                 blocks.append((owner, whole))
                 owner.chars += len(whole)
                 owner.link_chars += min(links, len(whole))
@@ -88,11 +117,11 @@ def blocks_of(page: str) -> tuple[list[tuple[Node, str]], list[Node]]:
         links = 0
 
     def pop_to(depth: int) -> None:
-        nonlocal article
-        article -= sum(n.tag == "article" for n in stack[depth:])
-        del stack[depth:]
+        is_open.subtract(n.tag for n in stack[depth:])
+        del stack[depth:], outer_block[depth:]
 
-    while m := TAG.search(page, at):
+    # a tag needs an end, so none is sought after the last one
+    while at <= last_end and (m := TAG.search(page, at)):
         text(page[at:m.start()])
         at = m.end()
         tag = (m[2] or m[5] or "").lower()
@@ -110,25 +139,24 @@ def blocks_of(page: str) -> tuple[list[tuple[Node, str]], list[Node]]:
         if tag not in INLINE:
             end_block()
         if closing:
-            if found := next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0):
-                pop_to(found)
+            if is_open[tag]:
+                pop_to(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag))
             continue
         if tag not in INLINE:
-            for i in range(len(stack) - 1, 0, -1):  # end tags that may be left out
-                if stack[i].tag in ENDS_ITSELF.get(tag, ()) or stack[i].tag == "p":
-                    pop_to(i)
-                elif stack[i].tag not in INLINE:
-                    break
+            ends = ENDS_ITSELF.get(tag, ())
+            while stack[outer_block[-1]].tag in ends or stack[outer_block[-1]].tag == "p":
+                pop_to(outer_block[-1])  # end tags that may be left out
         if tag in VOID or attributes.endswith("/") and tag in INLINE:
             continue
         outer = stack[-1]
         dropped, bonus = (True, 0) if outer.dropped else (False, 0) if tag in INLINE and not attributes else \
-            _role(tag, attributes, article > 0)
+            (False, 0) if tag == "form" and wraps_page(at) else _role(tag, attributes, is_open["article"] > 0)
         node = Node(tag, outer, dropped, bonus)
         nodes.append(node)
+        outer_block.append(outer_block[-1] if tag in INLINE else len(stack))
         stack.append(node)
-        article += tag == "article"
-    text(page[at:])
+        is_open[tag] += 1
+    text(re.split(r"<!--|<!\[CDATA\[", page[at:], maxsplit=1)[0])
     end_block()
     return blocks, nodes
 
@@ -172,6 +200,8 @@ def main_text(page: str) -> str:
     kept = {id(best)}
     while node.parent is not None:
         for sibling in children[id(node.parent)]:
+            if sibling is node:  # else a wrapper would bring in all that it holds
+                continue
             few_links = sibling.chars and sibling.link_chars < 0.25 * sibling.chars
             prose = sibling.tag == "p" and sibling.chars > 80 or node is best and sibling.tag in ("h1", "h2", "h3")
             if value[id(sibling)] >= least > 0 or few_links and prose:

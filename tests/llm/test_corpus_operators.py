@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -292,6 +293,31 @@ def test_main_text_keeps_short_sections(container):
     assert main_text.main_text(page).split("\n\n") == [long.strip()] * 60 + ["End", short, "Last"]
 
 
+ARTICLE = "<h1>Title</h1>" + "<p>A long paragraph, with commas, and more words than others have.</p>" * 5
+
+
+@pytest.mark.parametrize("page, more", [
+    (f"<article>{ARTICLE}</article><div>Imprint</div><span>Loose</span>", []),
+    (f"<article>{ARTICLE}<div class='post-navigation'>Next</div><div class=main-menu>Menu</div><div id=content-sidebar>Side"
+     "</div><ul class='entry-related list'><li>Other</li></ul><div class=ad-slot>Buy</div></article>", []),
+    (f"<article class='main-content has-sidebar'>{ARTICLE}<section class=related-work>Work</section>"
+     "<p class=notice-period>Notice</p></article>", ["Work", "Notice"]),
+    (f"<article>{ARTICLE}<p>Let <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x{{=}}1</annotation></math> hold.</p></article>",
+     ["Let x=1 hold."]),
+    (f"<form id=page><nav>Menu</nav><article>{ARTICLE}</article></form><form><p>Sign up</p></form>", []),
+])
+def test_main_text_ends_with_the_article(page, more):
+    found = main_text.main_text(f"<body>{page}</body>").split("\n\n")
+    assert (found[0], found[6:]) == ("Title", more)
+
+
+@pytest.mark.parametrize("part", ["<a ", "<b>", "<div></i>", "<form>", '<a "', "<!", "<p><a '\">", "<li><hr>"])
+def test_main_text_of_long_broken_pages(part):
+    start = time.process_time()
+    main_text.main_text(part * (1_000_000 // len(part)) + "end>")
+    assert time.process_time() - start < 20
+
+
 def test_extract_keeps_every_page(spark):
     rows = [(1, "u", "<p>a</p>"), (1, "u", "<p>a</p>"), (2, None, None)]
     got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
