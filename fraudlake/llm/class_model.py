@@ -163,30 +163,37 @@ def transitions(contexts: DataFrame, classes: np.ndarray, n_classes: int) -> np.
     return total.reshape(n_classes, n_classes)
 
 
+def _weight(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1))
+
+
 def best_classes(beside: np.ndarray, own: np.ndarray, follows: np.ndarray) -> np.ndarray:
     """For each item the class in which the likelihood of the class pairs is highest."""
-    def weight(x: np.ndarray) -> np.ndarray:
-        return x * np.log(np.maximum(x, 1))
-
     rows, gain = np.arange(len(own)), 0.0
     for side, pairs in enumerate((follows.T, follows)):
         # pairs[k, c]: class k with class c on this side; the item's own part is taken out first
         without = np.repeat(pairs[None], len(own), axis=0)
         without[rows, own] = np.maximum(without[rows, own] - beside[:, side], 0)
-        gain = gain + (weight(without + beside[:, side, None]) - weight(without)).sum(axis=2)
+        gain = gain + (_weight(without + beside[:, side, None]) - _weight(without)).sum(axis=2)
         size = without.sum(axis=2)
-        gain -= weight(size + beside[:, side].sum(axis=1)[:, None]) - weight(size)
+        gain -= _weight(size + beside[:, side].sum(axis=1)[:, None]) - _weight(size)
     best = gain.argmax(axis=1)
     return np.where(gain[rows, best] > gain[rows, own] + 1e-6, best, own)
 
 
+def likelihood(follows: np.ndarray) -> float:
+    """What the classes add to the log likelihood of the training texts."""
+    return _weight(follows).sum() - _weight(follows.sum(axis=0)).sum() - _weight(follows.sum(axis=1)).sum()
+
+
 def exchange(contexts: DataFrame, n_items: int, n_classes: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
     """Classes of all items after ``rounds`` of exchange, and how often they follow each other.
 
-    All items are weighed against the same counts.  Half of them may move in a
-    round, as two items that attract each other would else keep changing places.
+    All items are weighed against the same counts and move at once.  Where the
+    likelihood falls by that, the round is taken back, and only half as many items
+    may move from then on.
     """
-    classes = np.arange(n_items) % n_classes
+    classes, part = np.arange(n_items) % n_classes, 1024
     follows = transitions(contexts, classes, n_classes)
     for turn in range(rounds):
         def run(batches: Iterator[pa.RecordBatch], classes=classes, follows=follows) -> Iterator[pa.RecordBatch]:
@@ -195,11 +202,15 @@ def exchange(contexts: DataFrame, n_items: int, n_classes: int, rounds: int) ->
                 best = best_classes(_beside(*batch.columns, classes, n_classes), classes[item], follows)
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(best)], ["item", "class"])
 
-        moving = contexts.where((F.xxhash64("item") + turn) % 2 == 0) if turn else contexts
+        moving = contexts.where(F.pmod(F.xxhash64("item", F.lit(turn)), F.lit(1024)) < part)
         found = moving.mapInArrow(run, "item int, class long").toArrow()
-        classes = classes.copy()
-        classes[found.column("item").to_numpy()] = found.column("class").to_numpy()
-        follows = transitions(contexts, classes, n_classes)
+        moved = classes.copy()
+        moved[found.column("item").to_numpy()] = found.column("class").to_numpy()
+        after = transitions(contexts, moved, n_classes)
+        if likelihood(after) >= likelihood(follows):
+            classes, follows = moved, after
+        else:
+            part = max(part // 2, 1)
     return classes, follows
 
 
@@ -265,7 +276,7 @@ def score(model: ClassModel, docs: DataFrame) -> DataFrame:
             base = np.log10((counts + 1) / all_counts)[t.codes]
 
             def sums(values) -> pa.Array:
-                return pa.array(np.bincount(t.text[seen], values, n))
+                return pa.array(np.bincount(t.text[seen], values, n), pa.float64())
 
             yield pa.RecordBatch.from_arrays(
                 [row, doc_id, pa.array(np.bincount(t.text, minlength=n)), pa.nulls(n, pa.int64()),
@@ -273,6 +284,8 @@ def score(model: ClassModel, docs: DataFrame) -> DataFrame:
                  sums(base[seen])], names)
             # other words need their counts: one row for each text and word
             place = t.text[~seen].astype(np.int64) * len(t.words) + t.codes[~seen]
+            if not len(place):
+                continue
             place, inverse, times = np.unique(place, return_inverse=True, return_counts=True)
             none = pa.nulls(len(place), pa.int64())
             yield pa.RecordBatch.from_arrays(
