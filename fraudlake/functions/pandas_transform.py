@@ -1,41 +1,34 @@
-"""User transforms written as pandas functions, run with Arrow batches.
-
-``pandas_transform`` applies a row-aligned function ``pandas.DataFrame ->
-pandas.DataFrame`` to every partition with ``mapInPandas``: rows travel as
-Arrow record batches (no per-row Python calls), the output schema is declared
-up front, and the function sees only the columns it is given.  Prefer native
-column expressions (``fraudlake.functions.transforms``) when they can express
-the logic; this is for transforms that only exist as pandas code.
+"""User transforms written as pandas functions, run on Arrow batches.
+
+A transform takes the columns it names as a ``pandas.DataFrame`` and returns its
+declared output columns, row by row.  Only the named columns travel to Python; all
+others stay as they are.  Prefer native column expressions
+(``fraudlake.functions.transforms``) where they can express the logic.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Mapping
 
 import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import types as T
-
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def pandas_transform(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
-                     output_schema: T.StructType | str) -> DataFrame:
-    """Apply ``fn`` batch by batch; ``fn`` must return one output row per input row."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = fn(batch)
-            if len(out) != len(batch):
-                raise ValueError("a pandas transform must return one row per input row")
-            yield out
+def pandas_columns(fn: Callable[[pd.DataFrame], pd.DataFrame], outputs: str) -> Callable[[Mapping[str, Column]], Column]:
+    """``fn`` as a function from named columns to one struct with the columns ``outputs`` (DDL)."""
+    def run(inputs: pd.DataFrame) -> pd.DataFrame:
+        out = fn(inputs)
+        if len(out) != len(inputs):
+            raise ValueError("a pandas transform must return one row per input row")
+        return out
 
-    return df.mapInPandas(run, output_schema)
+    apply = F.pandas_udf(run, outputs)
+    return lambda inputs: apply(F.struct(*[c.alias(name) for name, c in inputs.items()]))
 
 
-def conv_rate_plus_values(features: pd.DataFrame) -> pd.DataFrame:
-    """Pandas form of the request-time transforms: conversion rate plus the two
-    request values, in double precision (a missing rate gives a missing result)."""
-    out = features.copy()
-    rate = features["conv_rate"].astype("float64")
-    out["conv_rate_plus_val1"] = rate + features["val_to_add"].astype("float64")
-    out["conv_rate_plus_val2"] = rate + features["val_to_add_2"].astype("float64")
-    return out
+def conv_rate_plus_values(inputs: pd.DataFrame) -> pd.DataFrame:
+    """Conversion rate plus each of the two request values, in double precision; a missing one gives a missing result."""
+    rate = inputs["conv_rate"].astype("float64")
+    return pd.DataFrame({"conv_rate_plus_val1": rate + inputs["val_to_add"].astype("float64"),
+                         "conv_rate_plus_val2": rate + inputs["val_to_add_2"].astype("float64")})

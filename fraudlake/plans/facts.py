@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -234,8 +235,10 @@ class FactStore:
 
     * ``fact/``: Parquet partitioned by ``date_key``.
     * ``versions/``: the delivery (cursor, date_key) each transaction's fact row
-      came from, appended per batch, so an older delivery never replaces a
-      newer one and a moved transaction's old partition is known.
+      comes from, so an older delivery never replaces a newer one and a moved
+      transaction's old partition is known.  Each attempt at a batch adds its
+      rows here before it touches the fact: after a stop, the next attempt knows
+      every partition in which an unfinished one may have left rows.
     * ``cursor/``: the newest delivery cursor processed by ``run_increment``.
 
     ``apply`` rewrites only the ``date_key`` partitions a batch touches (new
@@ -266,56 +269,38 @@ class FactStore:
         Returns the replaced and new versions' (customer_id, device_id, event
         time) for a metrics refresh, or None when nothing changed.
         """
-        spark = self.spark
         latest = transactions_latest(deliveries)
-        prev = latest_per_key(
-            self._versions().where(F.col("batch") != F.lit(batch_key))
-                .join(latest.select("transaction_id"), "transaction_id", "left_semi"),
-            ["transaction_id"], ["ingestion_timestamp"], drop_null_order=False)
-        p = prev.select(F.col("transaction_id").alias("_pid"),
-                        F.col("ingestion_timestamp").alias("_pts"),
-                        F.col("date_key").alias("_pdate"),
-                        F.col("customer_id").alias("_pcust"),
-                        F.col("device_id").alias("_pdev"),
-                        F.col("event_us").alias("_pt"))
-        joined = latest.join(p, F.col("transaction_id") == F.col("_pid"), "left")
-        winners = joined.where(F.col("_pid").isNull()
-                               | (F.col("ingestion_timestamp") > F.col("_pts"))) \
-                        .checkpoint(eager=True)
-        self.rewrite(winners.select(*deliveries.columns),
-                     winners.where(F.col("_pid").isNotNull()).select(F.col("_pdate").alias("d")),
-                     dims, run_ts)
-        new_rows = self.read().join(winners.select("transaction_id"), "transaction_id",
-                                    "left_semi")
+        known = self._versions().join(latest.select("transaction_id"), "transaction_id", "left_semi") \
+            .withColumn("unfinished", F.startswith("batch", F.lit(f"{batch_key}.")))
+        known = known.checkpoint(eager=True)
+        replaced = latest_per_key(known.where("not unfinished").drop("unfinished", "batch"), ["transaction_id"],
+                                  ["ingestion_timestamp"], drop_null_order=False)
+        p = replaced.select(F.col("transaction_id").alias("_pid"), F.col("ingestion_timestamp").alias("_pts"))
+        winners = latest.join(p, F.col("transaction_id") == F.col("_pid"), "left") \
+            .where(F.col("_pid").isNull() | (F.col("ingestion_timestamp") > F.col("_pts"))) \
+            .select(*deliveries.columns).checkpoint(eager=True)
+        new_rows = fact_transactions(stg_transactions(winners), dims, run_ts).checkpoint(eager=True)
         event_us = F.unix_micros(parse_event_timestamp(F.col("transaction_timestamp")))
-        (winners.select("transaction_id", "ingestion_timestamp", "customer_id", "device_id",
-                        event_us.alias("event_us"))
-                .join(new_rows.select(F.col("transaction_id").alias("_t"),
-                                      F.col("date_key").alias("_d")),
-                      F.col("transaction_id") == F.col("_t"), "left")
-                .select("transaction_id", "ingestion_timestamp", F.col("_d").alias("date_key"),
-                        "customer_id", "device_id", "event_us")
-                .withColumn("batch", F.lit(batch_key))
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch").parquet(self.versions_path))
-        changed_now = winners.select("customer_id", "device_id", event_us.alias("_ct"))
-        changed_before = winners.where(F.col("_pid").isNotNull()).select(
-            F.col("_pcust").alias("customer_id"), F.col("_pdev").alias("device_id"),
-            F.col("_pt").alias("_ct"))
-        return changed_now.unionByName(changed_before).where(F.col("_ct").isNotNull())
-
-    def rewrite(self, winners: DataFrame, old_dates: DataFrame, dims: Dimensions,
-                run_ts: dt.datetime) -> None:
-        """Replace the fact rows of ``winners`` (newest deliveries, raw columns).
+        attempt = os.path.join(self.versions_path, f"batch={batch_key}.{uuid.uuid4().hex}")
+        winners.select("transaction_id", "ingestion_timestamp", "customer_id", "device_id", event_us.alias("event_us")) \
+            .join(new_rows.select("transaction_id", "date_key"), "transaction_id", "left") \
+            .select(*[f.name for f in VERSIONS_SCHEMA if f.name != "batch"]).write.parquet(attempt)
+        # rows that an unfinished attempt wrote are replaced just like those of earlier batches
+        before = replaced.unionByName(known.where("unfinished").drop("unfinished", "batch")) \
+            .join(winners.select("transaction_id"), "transaction_id", "left_semi")
+        self._rewrite(winners, new_rows, before.select(F.col("date_key").alias("d")))
+        changed = winners.select("customer_id", "device_id", event_us.alias("_ct")) \
+            .unionByName(before.select("customer_id", "device_id", F.col("event_us").alias("_ct")))
+        return changed.where(F.col("_ct").isNotNull())
+
+    def _rewrite(self, winners: DataFrame, new_rows: DataFrame, old_dates: DataFrame) -> None:
+        """Replace the fact rows of ``winners`` (newest deliveries) by ``new_rows``.
 
         ``old_dates`` (column ``d``) lists the date_key partitions their previous
         versions live in.  Only those and the new rows' partitions are rewritten;
         a partition left empty is overwritten with no rows.
         """
         spark = self.spark
-        winners = winners.checkpoint(eager=True)
-        new_rows = fact_transactions(stg_transactions(winners), dims, run_ts) \
-            .checkpoint(eager=True)
         new_dates = new_rows.select(F.col("date_key").alias("d"))
         # distinct dates of one batch: bounded by the calendar
         touched = [r["d"] for r in old_dates.unionByName(new_dates).distinct().collect()]

@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fraudlake.functions.timestamps import as_utc, from_micros, instant
-from fraudlake.functions.transforms import with_conv_rate_transforms
 from fraudlake.operators.asof import asof_join, latest_created
 from fraudlake.operators.dedup import latest_per_key
 from fraudlake.operators.windows import DAY_US
@@ -43,44 +42,37 @@ class FeatureView:
     created: str | None
     features: tuple[str, ...]
     ttl_us: int
-
-
-DRIVER_HOURLY_STATS = FeatureView(
-    "driver_hourly_stats", ("driver_id",), "event_timestamp", "created",
-    ("conv_rate", "acc_rate", "avg_daily_trips"), DAY_US)
-
-# Services: named feature selections plus the request-time transforms.
-SERVICES = {
-    "driver_activity_v1": ("driver_hourly_stats", ("conv_rate",)),
-    "driver_activity_v2": ("driver_hourly_stats", ("conv_rate", "acc_rate", "avg_daily_trips")),
-    "driver_activity_v3": ("driver_hourly_stats_fresh",
-                           ("conv_rate", "acc_rate", "avg_daily_trips")),
-}
-
-SNAPSHOT_COLUMNS = ["driver_id", "event_timestamp", "created", "conv_rate", "acc_rate",
-                    "avg_daily_trips"]
-SNAPSHOT_SCHEMA = T.StructType([
-    T.StructField("driver_id", T.LongType()),
-    T.StructField("event_timestamp", T.TimestampType()),
-    T.StructField("created", T.TimestampType()),
-    T.StructField("conv_rate", T.FloatType()),
-    T.StructField("acc_rate", T.FloatType()),
-    T.StructField("avg_daily_trips", T.LongType()),
-])
-
-
-def feature_source(spark: SparkSession, path_or_table: str, view: FeatureView,
-                   types: dict | None = None) -> DataFrame:
-    """Read a feature series from a Parquet path or a catalog table, keeping the
-    view's keys, timestamps and features (cast to ``types`` when given)."""
-    if "/" in path_or_table or path_or_table.endswith(".parquet"):
-        df = spark.read.parquet(path_or_table)
-    else:
-        df = spark.table(path_or_table)
-    cols = [*view.keys, view.ts, *([view.created] if view.created else []), *view.features]
-    types = types or {}
-    return df.select(*[(F.col(c).cast(types[c]) if c in types else F.col(c)).alias(c)
-                       for c in cols])
+    #: Types of all columns, in DDL.
+    types: str
+
+    @property
+    def columns(self) -> list[str]:
+        return [*self.keys, *self.order, *self.features]
+
+    @property
+    def order(self) -> list[str]:
+        """What makes a row newer than another of its entity."""
+        return [self.ts, *([self.created] if self.created else [])]
+
+    @property
+    def schema(self) -> T.StructType:
+        by_name = {f.name: f for f in T.StructType.fromDDL(self.types)}
+        return T.StructType([by_name[c] for c in self.columns])
+
+
+DRIVER_TYPES = ("driver_id long, event_timestamp timestamp, created timestamp, conv_rate float, acc_rate float, "
+                "avg_daily_trips long")
+DRIVER_FEATURES = ("conv_rate", "acc_rate", "avg_daily_trips")
+DRIVER_HOURLY_STATS = FeatureView("driver_hourly_stats", ("driver_id",), "event_timestamp", "created",
+                                  DRIVER_FEATURES, DAY_US, DRIVER_TYPES)
+#: The same features, kept fresh by pushed rows.
+DRIVER_HOURLY_STATS_FRESH = FeatureView("driver_hourly_stats_fresh", ("driver_id",), "event_timestamp", "created",
+                                        DRIVER_FEATURES, DAY_US, DRIVER_TYPES)
+TRANSACTION_FEATURES = FeatureView(
+    "transaction_features", ("transaction_id",), "transaction_timestamp", None, ("amount", "channel"), 90 * DAY_US,
+    "transaction_id long, transaction_timestamp timestamp, amount double, channel string")
+FRAUD_LABELS = FeatureView("fraud_labels", ("transaction_id",), "label_time", None, ("is_fraud",), 90 * DAY_US,
+                           "transaction_id long, label_time timestamp, is_fraud long")
 
 
 def dedup_view(rows: DataFrame, view: FeatureView) -> DataFrame:
@@ -99,13 +91,6 @@ def historical_features(spine: DataFrame, rows: DataFrame, view: FeatureView,
     return asof_join(spine, resolved, view.keys, spine_ts, view.ts, feats, view.ttl_us)
 
 
-def service_training_set(spine: DataFrame, rows: DataFrame, service: str) -> DataFrame:
-    """Training retrieval for a named service, transforms included."""
-    _, feats = SERVICES[service]
-    return with_conv_rate_transforms(historical_features(spine, rows, DRIVER_HOURLY_STATS,
-                                                         feats))
-
-
 def batch_scoring_features(entities: DataFrame, rows: DataFrame, view: FeatureView,
                            as_of: dt.datetime) -> DataFrame:
     """Every entity's newest features within the TTL before ``as_of``.
@@ -142,11 +127,10 @@ def fraud_training_set(stg_tx: DataFrame, labels: DataFrame, label_cutoff: dt.da
     return tx.join(lab, F.col("transaction_id") == F.col("_tid"), "left").drop("_tid")
 
 
-def newest_wins(current: DataFrame, incoming: DataFrame, keys: list[str], ts: str,
-                created: str) -> DataFrame:
+def newest_wins(current: DataFrame, incoming: DataFrame, view: FeatureView) -> DataFrame:
     """Merge rows into a per-key snapshot keeping the newest (event time, created)."""
     both = current.unionByName(incoming.select(*current.columns))
-    return latest_per_key(both, keys, [ts, created], drop_null_order=False)
+    return latest_per_key(both, view.keys, view.order, drop_null_order=False)
 
 
 def lookup_features(snapshot: DataFrame, entity_rows: DataFrame, keys: list[str],
@@ -202,19 +186,17 @@ class SnapshotStore:
     def snapshot(self) -> DataFrame:
         version, _ = self._state()
         if version is None:
-            return self.spark.createDataFrame([], SNAPSHOT_SCHEMA)
-        schema = T.StructType(SNAPSHOT_SCHEMA.fields + [T.StructField("version", T.LongType())])
-        return (self.spark.read.schema(schema).parquet(self.snapshot_path)
-                .where(F.col("version") == F.lit(version)).select(*SNAPSHOT_COLUMNS))
+            return self.spark.createDataFrame([], self.view.schema)
+        return self.spark.read.schema(self.view.schema).parquet(self._version_path(version))
+
+    def _version_path(self, version: int) -> str:
+        return os.path.join(self.snapshot_path, f"version={version}")
 
     def _commit(self, snapshot: DataFrame, end: dt.datetime | None) -> None:
         version, last_end = self._state()
         new_version = (version or 0) + 1
-        # cut lineage: the new version is written next to the one it was read from
-        snapshot = snapshot.checkpoint(eager=True)
-        (snapshot.withColumn("version", F.lit(new_version).cast("long"))
-                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("version").parquet(self.snapshot_path))
+        # a new folder: the version that this one was made from stays as it is
+        snapshot.write.mode("overwrite").parquet(self._version_path(new_version))
         keep_end = end if end is not None else last_end
         self.spark.createDataFrame(
             [(new_version, as_utc(keep_end), dt.datetime.now(dt.timezone.utc))],
@@ -231,14 +213,12 @@ class SnapshotStore:
             window = (ts <= end_col) & (F.unix_micros(ts) >= F.unix_micros(end_col) - v.ttl_us)
         else:
             window = (ts > instant(last)) & (ts <= end_col)
-        fresh = latest_per_key(rows.where(window).select(*SNAPSHOT_COLUMNS), list(v.keys),
-                               [v.ts, v.created], drop_null_order=False)
-        merged = newest_wins(self.snapshot(), fresh, list(v.keys), v.ts, v.created)
-        self._commit(merged, end)
+        fresh = latest_per_key(rows.where(window).select(*v.columns), v.keys, v.order, drop_null_order=False)
+        self._commit(newest_wins(self.snapshot(), fresh, v), end)
 
     def history(self) -> DataFrame:
         """Feature rows pushed so far (the push batch column included)."""
-        schema = T.StructType(SNAPSHOT_SCHEMA.fields + [T.StructField("push_batch", T.StringType())])
+        schema = T.StructType(self.view.schema.fields + [T.StructField("push_batch", T.StringType())])
         if not exists(self.spark, self.history_path):  # nothing pushed yet
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.history_path)
@@ -251,7 +231,7 @@ class SnapshotStore:
         replayed micro-batch changes nothing.
         """
         v = self.view
-        pushed = rows.select(*SNAPSHOT_COLUMNS).distinct()
+        pushed = rows.select(*v.columns).distinct()
         if to in ("both", "offline"):
             bid = str(batch_id) if batch_id is not None else uuid.uuid4().hex
             pushed = pushed.checkpoint(eager=True)
@@ -260,16 +240,15 @@ class SnapshotStore:
             # which prunes the history scan to the row groups that can match
             others = self.history().where(~F.col("push_batch").eqNullSafe(F.lit(bid))
                                           & F.col(v.ts).between(F.lit(lo), F.lit(hi)))
-            cond = [pushed[c].eqNullSafe(others[c]) for c in SNAPSHOT_COLUMNS]
+            cond = [pushed[c].eqNullSafe(others[c]) for c in v.columns]
             # cut lineage: the write below replaces a partition of the table read here
             new_rows = pushed.join(others, cond, "left_anti").checkpoint(eager=True)
             (new_rows.withColumn("push_batch", F.lit(bid))
                      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                      .partitionBy("push_batch").parquet(self.history_path))
         if to in ("both", "online"):
-            fresh = latest_per_key(pushed, list(v.keys), [v.ts, v.created], drop_null_order=False)
-            self._commit(newest_wins(self.snapshot(), fresh, list(v.keys), v.ts, v.created),
-                         None)
+            fresh = latest_per_key(pushed, v.keys, v.order, drop_null_order=False)
+            self._commit(newest_wins(self.snapshot(), fresh, v), None)
 
 
 def log_served(served: DataFrame, log_path: str, service: str, run_ts: dt.datetime) -> None:
@@ -373,6 +352,44 @@ SELECT e.driver_id, e.val_to_add, e.val_to_add_2, s.conv_rate, s.acc_rate, s.avg
        s.conv_rate::DOUBLE + e.val_to_add_2::DOUBLE AS conv_rate_plus_val2
 FROM driver_entity_rows e LEFT JOIN ({PUSH_FEATURES_SQL}) s USING (driver_id)"""
 
+FEATURE_SERVICE_V3_TRAINING_SQL = f"""
+WITH f AS (SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY driver_id, event_timestamp
+                               ORDER BY created DESC, conv_rate DESC NULLS LAST,
+                               acc_rate DESC NULLS LAST, avg_daily_trips DESC NULLS LAST) AS _rn
+  FROM (SELECT * FROM driver_hourly_stats UNION ALL SELECT * EXCLUDE (pushed_at) FROM driver_stats_push))
+  WHERE _rn = 1),
+j AS (SELECT s.*, CASE WHEN f.event_timestamp >= s.event_timestamp - INTERVAL 1 DAY THEN f END AS f
+      FROM driver_entity_rows s ASOF LEFT JOIN f
+      ON s.driver_id = f.driver_id AND s.event_timestamp >= f.event_timestamp)
+SELECT driver_id, event_timestamp AT TIME ZONE 'UTC' AS event_timestamp, label_driver_reported_satisfaction,
+       val_to_add, val_to_add_2, f.conv_rate, f.acc_rate, f.avg_daily_trips,
+       f.conv_rate::DOUBLE + val_to_add AS conv_rate_plus_val1, f.conv_rate::DOUBLE + val_to_add_2 AS conv_rate_plus_val2
+FROM j"""
+
+# Both materialization runs together reach from 90 days before the first end to the second end.
+SERVE_FEATURES_BY_REFERENCE_SQL = """
+WITH t AS ({current}),
+tf AS (SELECT transaction_id, amount::DOUBLE AS amount, channel FROM t
+       WHERE transaction_timestamp BETWEEN TIMESTAMP '2024-03-01' - INTERVAL 90 DAY AND TIMESTAMP '2024-04-30 23:00:00'),
+l AS (SELECT transaction_id, is_fraud FROM (
+        SELECT *, row_number() OVER (PARTITION BY transaction_id
+                                     ORDER BY label_time DESC, is_fraud DESC NULLS LAST) AS _rn
+        FROM fraud_labels
+        WHERE label_time BETWEEN TIMESTAMPTZ '2024-03-01 00:00:00+00' - INTERVAL 90 DAY
+                             AND TIMESTAMPTZ '2024-04-30 23:00:00+00') WHERE _rn = 1)
+SELECT 'driver' AS entity, e.driver_id AS entity_id, d.conv_rate AS driver_hourly_stats__conv_rate,
+       p.conv_rate AS driver_hourly_stats_fresh__conv_rate, NULL::DOUBLE AS transaction_features__amount,
+       NULL::VARCHAR AS transaction_features__channel, NULL::BIGINT AS fraud_labels__is_fraud
+FROM (SELECT DISTINCT driver_id FROM driver_entity_rows) e
+LEFT JOIN ({materialized}) d USING (driver_id) LEFT JOIN ({pushed}) p USING (driver_id)
+UNION ALL
+SELECT 'transaction', transaction_id, NULL, NULL, tf.amount, tf.channel, l.is_fraud
+FROM (SELECT transaction_id FROM transactions UNION SELECT transaction_id FROM fraud_labels)
+LEFT JOIN tf USING (transaction_id) LEFT JOIN l USING (transaction_id)""".format(
+    current=current_transactions_sql(["amount", "channel"]), materialized=MATERIALIZE_SNAPSHOT_SQL,
+    pushed=PUSH_FEATURES_SQL)
+
 LOG_SERVED_FEATURES_SQL = f"""
 SELECT driver_id, val_to_add, val_to_add_2, conv_rate, conv_rate_plus_val1, conv_rate_plus_val2,
        'driver_activity_v1' AS service_name, TIMESTAMP '2024-05-01 08:00:00' AS request_ts,

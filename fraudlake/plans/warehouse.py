@@ -2,10 +2,11 @@
 
 Models are built in dependency order: staging views, then conformed and
 first-load dimensions, then the fact.  Staging is published as temporary
-views (current transactions are checkpointed once because every downstream
-model reads them); dimensions and the fact are published as versioned
-tables, so a model that fails leaves its previous version readable.  The
-quality suite runs on the published models afterwards.
+views (current transactions over a stored table, as every downstream model
+reads some of their columns); dimensions and the fact are published as
+versioned tables, so a model that fails leaves its previous version readable.
+The quality suite runs on the published models afterwards, and its results
+are published like a model.
 """
 
 from __future__ import annotations
@@ -40,6 +41,27 @@ DEFAULT_SUITE = (
     Check("fact_transactions", "customer_key", "not_null"),
 )
 
+STAMPS = ("effective_from", "effective_to", "current_flag")
+#: The checks that the models declare for themselves.
+DECLARED_SUITE = (
+    *[Check(m, c, t) for m, c in [
+        ("stg_customers", "customer_id"), ("stg_accounts", "account_id"), ("stg_merchants", "merchant_id"),
+        ("stg_ip_intel", "ip_address"), ("stg_transactions", "transaction_id"), ("dim_date", "date_key"),
+        ("dim_time", "time_key"), ("dim_channel", "channel_key"), ("dim_channel", "channel_name"),
+        ("dim_payment_method", "payment_method_key"), ("dim_payment_method", "payment_method"),
+        ("dim_location", "location_key"), ("fact_transactions", "transaction_id")]
+      for t in ("unique", "not_null")],
+    *[Check(m, c, "not_null") for m, columns in [
+        ("stg_accounts", ("customer_id",)), ("dim_customer", ("customer_id", *STAMPS)),
+        ("dim_account", ("account_id", *STAMPS)), ("dim_merchant", ("merchant_id", *STAMPS)),
+        ("dim_ip", ("ip_address", *STAMPS)),
+        ("fact_transactions", ("date_key", "time_key", "customer_key", "account_key", "merchant_key", "channel_key",
+                               "location_key", "payment_method_key", "amount", "ingestion_ts", "last_updated_ts"))]
+      for c in columns],
+)
+#: Where a warehouse keeps the results of its checks.
+QUALITY_TABLE = "quality_results"
+
 
 def staging_models(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {
@@ -86,24 +108,24 @@ BUILD_SCHEMA = T.StructType([T.StructField("model_name", T.StringType()),
 
 
 def build_warehouse(spark: SparkSession, sources: dict[str, DataFrame], warehouse_root: str,
-                    run_ts: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """Build and publish every model; returns (rows per model, quality results)."""
+                    run_ts: dt.datetime, suite: Sequence[Check] = DEFAULT_SUITE) -> tuple[DataFrame, DataFrame]:
+    """Build and publish every model; returns (rows per model, quality results).
+
+    The results are published beside the models, as the table ``QUALITY_TABLE``.
+    """
     counts: list[tuple[str, int]] = []
     published: dict[str, DataFrame] = {}
 
     S.write_quarantine(sources["transactions"],
                        os.path.join(warehouse_root, "stg_transactions_quarantine"))
     for name, df in staging_models(sources).items():
-        if name == "stg_transactions":
-            df = df.checkpoint(eager=True)
-        df.createOrReplaceTempView(name)
-        published[name] = spark.table(name)
+        if name == "stg_transactions":  # every later model reads some of its columns
+            df = materialize(spark, df, name, "table", warehouse_root)
+        published[name] = materialize(spark, df, name, "view", warehouse_root)
         counts.append((name, published[name].count()))
 
     def publish(name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
-        table = VersionedTable(spark, os.path.join(warehouse_root, name), partition_by)
-        table.publish(df)
-        published[name] = table.read()
+        published[name] = materialize(spark, df, name, "table", warehouse_root, partition_by=partition_by)
         counts.append((name, published[name].count()))
 
     stg_tx = published["stg_transactions"]
@@ -122,7 +144,7 @@ def build_warehouse(spark: SparkSession, sources: dict[str, DataFrame], warehous
         ("payment_method", "payment_method"), ("device", "device"), ("location", "location"),
         ("customer", "customer"), ("account", "account"), ("merchant", "merchant")]})
     publish("fact_transactions", FA.fact_transactions(stg_tx, dims, run_ts), ("date_key",))
-    quality = run_checks(spark, published, DEFAULT_SUITE)
+    quality = materialize(spark, run_checks(spark, published, suite), QUALITY_TABLE, "table", warehouse_root)
     return spark.createDataFrame(counts, BUILD_SCHEMA), quality
 
 
@@ -149,6 +171,17 @@ DATA_QUALITY_SUITE_SQL = "\nUNION ALL\n".join(
      for c in DEFAULT_SUITE if c.column != "customer_key"]
     + ["SELECT 'fact_transactions', 'customer_key', 'not_null', 'error', CAST(NULL AS BIGINT)"])
 
+_DECLARED_SQL = _MODEL_SQL | {
+    "dim_date": D.DIM_DATE_SQL, "dim_time": "SELECT range AS time_key FROM range(1440)",
+    "dim_channel": D.DIM_CHANNEL_SQL, "dim_payment_method": D.DIM_PAYMENT_METHOD_SQL, "dim_location": D.DIM_LOCATION_SQL,
+    "dim_customer": D.DIM_CUSTOMER_SQL, "dim_account": D.DIM_ACCOUNT_SQL, "dim_merchant": D.DIM_MERCHANT_SQL,
+    "dim_ip": D.DIM_IP_SQL}
+#: Declared columns that the fact does not carry.
+_ABSENT = ("customer_key", "account_key", "merchant_key", "last_updated_ts")
+DECLARED_CHECKS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c.model}' AS model, '{c.column}' AS column_name, '{c.test}' AS test, 'error' AS status, NULL::BIGINT AS failures"
+    if c.column in _ABSENT else _check_sql(_DECLARED_SQL[c.model], c.model, c.column, c.test) for c in DECLARED_SUITE)
+
 WAREHOUSE_BUILD_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS model_name, count(*) AS rows FROM ({sql})" for name, sql in [
         ("stg_transactions", S.STG_TRANSACTIONS_SQL), ("stg_customers", S.STG_CUSTOMERS_SQL),

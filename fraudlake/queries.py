@@ -29,6 +29,7 @@ from fraudlake.plans import models as MD
 from fraudlake.plans import reports
 from fraudlake.plans import staging as S
 from fraudlake.plans import warehouse as WH
+from fraudlake.plans.feature_registry import REGISTRY, FeatureStore
 from fraudlake.session import checkpoint_root, scratch_dir, use_utc
 from fraudlake.sources import lake
 from fraudlake.sources.schemas import CURSORS
@@ -374,13 +375,13 @@ def driver_asof_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def historical_features_v2(spark: SparkSession, root: str) -> DataFrame:
-    return FE.service_training_set(_spine(spark, root), _driver_rows(spark, root),
-                                   "driver_activity_v2")
+    return REGISTRY.training_set(_spine(spark, root), {"driver_hourly_stats": _driver_rows(spark, root)},
+                                 "driver_activity_v2")
 
 
 def feature_service_v1(spark: SparkSession, root: str) -> DataFrame:
-    return FE.service_training_set(_spine(spark, root), _driver_rows(spark, root),
-                                   "driver_activity_v1")
+    return REGISTRY.training_set(_spine(spark, root), {"driver_hourly_stats": _driver_rows(spark, root)},
+                                 "driver_activity_v1")
 
 
 def on_demand_conv_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -438,6 +439,38 @@ def feature_service_v3_lookup(spark: SparkSession, root: str) -> DataFrame:
     return with_conv_rate_transforms(out)
 
 
+def feature_service_v3_training(spark: SparkSession, root: str) -> DataFrame:
+    """Training rows of the service whose view takes pushed rows, with its pandas transform."""
+    store = FeatureStore(spark, scratch_dir(use_utc(spark), "feature-store"), REGISTRY)
+    view = "driver_hourly_stats_fresh"
+    store.push(view, read_table(spark, root, "driver_stats_push"), to="offline", batch_id="push-1")
+    return store.training_set(_spine(spark, root), {view: _driver_rows(spark, root)}, "driver_activity_v3")
+
+
+def serve_features_by_reference(spark: SparkSession, root: str) -> DataFrame:
+    """Materialize all four views and serve features of several by reference, for every driver and transaction."""
+    store = FeatureStore(spark, scratch_dir(use_utc(spark), "feature-store"), REGISTRY)
+    drivers, labels = _driver_rows(spark, root), read_table(spark, root, "fraud_labels")
+    history = {"driver_hourly_stats": drivers, "driver_hourly_stats_fresh": drivers,
+               "transaction_features": _stg_tx(spark, root, FE.TRAINING_SET_COLUMNS)
+               .withColumn("amount", F.col("amount").cast("double")), "fraud_labels": labels}
+    for end in MATERIALIZE_ENDS:
+        store.materialize(history, end)
+    store.push("driver_hourly_stats_fresh", read_table(spark, root, "driver_stats_push"), batch_id="push-1")
+
+    def served(entity: str, ids: DataFrame, *references: str) -> DataFrame:
+        return store.serve(ids.distinct(), references, full_names=True) \
+            .withColumnRenamed(ids.columns[0], "entity_id").withColumn("entity", F.lit(entity))
+
+    by_driver = served("driver", _spine(spark, root).select("driver_id"), "driver_hourly_stats:conv_rate",
+                       "driver_hourly_stats_fresh:conv_rate")
+    by_transaction = served("transaction", _tx(spark, root).select("transaction_id").union(labels.select("transaction_id")),
+                            "transaction_features", "fraud_labels:is_fraud")
+    return by_driver.unionByName(by_transaction, allowMissingColumns=True).select(
+        "entity", "entity_id", "driver_hourly_stats__conv_rate", "driver_hourly_stats_fresh__conv_rate",
+        "transaction_features__amount", "transaction_features__channel", "fraud_labels__is_fraud")
+
+
 def log_served_features(spark: SparkSession, root: str) -> DataFrame:
     snap = materialize_snapshot(spark, root)
     served = with_conv_rate_transforms(FE.lookup_features(
@@ -486,10 +519,12 @@ def data_quality_suite(spark: SparkSession, root: str) -> DataFrame:
 
 
 def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
-    counts, quality = WH.build_warehouse(spark, _sources(spark, root),
-                                         scratch_dir(spark, "warehouse"), RUN_TS)
-    quality.collect()  # the suite runs after every model is published
-    return counts
+    return WH.build_warehouse(spark, _sources(spark, root), scratch_dir(spark, "warehouse"), RUN_TS)[0]
+
+
+def declared_checks_report(spark: SparkSession, root: str) -> DataFrame:
+    """Build the warehouse with all checks its models declare, and read their stored results."""
+    return WH.build_warehouse(spark, _sources(spark, root), scratch_dir(spark, "warehouse"), RUN_TS, WH.DECLARED_SUITE)[1]
 
 
 def joint_account_households(spark: SparkSession, root: str) -> DataFrame:

@@ -59,14 +59,14 @@ def land_raw(batch: DataFrame, raw_root: str, table: str, run_date: dt.date,
           .partitionBy("dt", "batch_id").parquet(os.path.join(raw_root, table)))
     spark = batch.sparkSession
     spark.createDataFrame([(table, run_date.isoformat(), str(batch_id), uuid.uuid4().hex, _now())], LANDING_SCHEMA) \
-        .coalesce(1).write.mode("append").parquet(_landings_path(raw_root))
+        .coalesce(1).write.mode("append").parquet(landings_path(raw_root))
 
 
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def _landings_path(raw_root: str) -> str:
+def landings_path(raw_root: str) -> str:
     return os.path.join(raw_root, "_landings")
 
 
@@ -99,9 +99,20 @@ def _landings(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(LANDING_SCHEMA).parquet(path).where(F.col("table_name") == table)
 
 
+def load_batches(batches: DataFrame, raw_root: str, stage_root: str, table: str) -> None:
+    """Copy the landed batches listed in ``batches`` (dt, batch_id) to stage, in place of what it holds of them."""
+    spark = batches.sparkSession
+    if exists(spark, os.path.join(raw_root, table)):
+        # one row per batch, so the list is short
+        (read_zone(spark, raw_root, table).join(F.broadcast(batches.select("dt", "batch_id").distinct()),
+                                                ["dt", "batch_id"], "left_semi")
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("dt", "batch_id").parquet(os.path.join(stage_root, table)))
+
+
 def load_stage_once(spark: SparkSession, raw_root: str, stage_root: str, table: str) -> int:
     """Load every batch whose newest landing is not in stage yet; returns how many."""
-    newest = _landings(spark, _landings_path(raw_root), table).groupBy("table_name", "dt", "batch_id") \
+    newest = _landings(spark, landings_path(raw_root), table).groupBy("table_name", "dt", "batch_id") \
         .agg(F.max_by("landing", F.struct("at", "landing")).alias("landing"))
     done = _landings(spark, _ledger_path(stage_root), table).select("landing")
     # one row per batch that waits to be loaded
@@ -109,10 +120,7 @@ def load_stage_once(spark: SparkSession, raw_root: str, stage_root: str, table:
     if not todo:
         return 0
     batches = spark.createDataFrame([(r["dt"], r["batch_id"]) for r in todo], "dt string, batch_id string")
-    if exists(spark, os.path.join(raw_root, table)):
-        (read_zone(spark, raw_root, table).join(F.broadcast(batches), ["dt", "batch_id"], "left_semi")
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("dt", "batch_id").parquet(os.path.join(stage_root, table)))
+    load_batches(batches, raw_root, stage_root, table)
     spark.createDataFrame([(*r, _now()) for r in todo], LANDING_SCHEMA).coalesce(1).write.mode("append") \
         .parquet(_ledger_path(stage_root))
     return len(todo)

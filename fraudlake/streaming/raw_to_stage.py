@@ -1,43 +1,30 @@
 """Streaming load of a raw zone table into stage.
 
-The raw table is read as a file stream; the Parquet file sink keeps its own
-commit log next to the data, so together with the checkpoint every landed
-file is loaded exactly once, a restart resumes where it stopped, and a run
-with no new files adds nothing.  ``trigger(availableNow=True)`` processes
-whatever has landed and stops, which suits an hourly schedule.  There is no
-event-time watermark: rows are kept however late they are.
+The stream follows the record of landings, not the files themselves: a retried
+batch has new files, but the same date and id.  Every micro-batch loads the batches
+that landed since and replaces what stage holds of them, so a batch that is landed
+or loaded again leaves one copy.  ``trigger(availableNow=True)`` processes whatever
+has landed and stops, which suits an hourly schedule; a restart resumes at the
+checkpoint.  There is no event-time watermark: rows are kept however late they are.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
-from fraudlake.sources.lake import LOAD_COLUMNS
-from fraudlake.sources.schemas import SCHEMAS
+from fraudlake.sources import lake
 
 
 def run_raw_to_stage(spark: SparkSession, raw_root: str, stage_root: str, checkpoint: str,
-                     table: str = "transactions", max_files_per_trigger: int | None = None) -> None:
-    """Load every raw file of ``table`` not loaded yet, then stop."""
-    source = os.path.join(raw_root, table)
-    schema = T.StructType(SCHEMAS[table].fields + LOAD_COLUMNS)
-    reader = spark.readStream.schema(schema).option("basePath", source)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    stream = reader.parquet(source)
-    query = (stream.writeStream.format("parquet")
-             .option("checkpointLocation", checkpoint)
-             .partitionBy("dt", "batch_id")
-             .trigger(availableNow=True)
-             .start(os.path.join(stage_root, table)))
-    query.awaitTermination()
+                     table: str = "transactions", max_landings_per_trigger: int | None = None) -> None:
+    """Load every landing of ``table`` not loaded yet, then stop."""
+    options = {"maxFilesPerTrigger": max_landings_per_trigger} if max_landings_per_trigger else {}
+    landings = spark.readStream.schema(lake.LANDING_SCHEMA).options(**options).parquet(lake.landings_path(raw_root))
 
+    def load(batch: DataFrame, _: int) -> None:
+        lake.load_batches(batch.where(F.col("table_name") == table), raw_root, stage_root, table)
 
-def read_streamed_stage(spark: SparkSession, stage_root: str,
-                        table: str = "transactions") -> DataFrame:
-    schema = T.StructType(SCHEMAS[table].fields + LOAD_COLUMNS)
-    return spark.read.schema(schema).parquet(os.path.join(stage_root, table)) \
-        .drop("dt", "batch_id")
+    query = (landings.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()

@@ -5,6 +5,7 @@ import os
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +20,7 @@ from fraudlake.operators.windows import DAY_US, trailing_distinct_counts, traili
 from fraudlake.plans import dimensions as D
 from fraudlake.plans import facts as FA
 from fraudlake.plans import history as H
+from fraudlake.plans import staging as S
 from fraudlake.plans.features import SnapshotStore, fraud_training_set
 from fraudlake.sources import labels_csv, lake
 from fraudlake.sources.schemas import TRANSACTIONS
@@ -377,18 +379,54 @@ def test_incremental_metrics_equal_full_rebuild(spark, tmp_dir):
     support.assert_same_rows(support.rows_of(got), support.rows_of(full.select(got.columns)))
 
 
-def test_pandas_transform_matches_native_expressions(spark):
-    from fraudlake.functions.pandas_transform import conv_rate_plus_values, pandas_transform
-    from fraudlake.functions.transforms import with_conv_rate_transforms
-    df = spark.createDataFrame([(1, 0.25, 1, 10), (2, None, 2, 20), (3, 0.5, None, 30)],
-                               "driver_id long, conv_rate float, val_to_add long,"
-                               " val_to_add_2 long")
-    schema = T.StructType(df.schema.fields + [
-        T.StructField("conv_rate_plus_val1", T.DoubleType()),
-        T.StructField("conv_rate_plus_val2", T.DoubleType())])
-    via_pandas = sorted(map(str, pandas_transform(df, conv_rate_plus_values, schema).collect()))
-    native = sorted(map(str, with_conv_rate_transforms(df).collect()))
-    assert via_pandas == native
+def test_on_demand_views_keep_other_columns(spark):
+    from fraudlake.plans.feature_registry import REGISTRY
+    rows = spark.createDataFrame([(1, 0.25, 1, 10), (2, None, 2, 20), (3, 0.5, None, 2 ** 60)],
+                                 "driver_id long, rate float, val_to_add long, val_to_add_2 long")
+    snapshot = rows.selectExpr("driver_id", "rate conv_rate", "0F acc_rate", "1L avg_daily_trips")
+    found = [sorted(map(tuple, REGISTRY.serve(rows, {view: snapshot}, [on_demand]).collect()))
+             for view, on_demand in (("driver_hourly_stats", "transformed_conv_rate"),
+                                     ("driver_hourly_stats_fresh", "transformed_conv_rate_fresh"))]
+    assert found[0] == found[1] == [(1, 0.25, 1, 10, 1.25, 10.25), (2, None, 2, 20, None, None),
+                                    (3, 0.5, None, 2 ** 60, None, 2.0 ** 60)]
+
+
+def test_feature_references(spark, tmp_dir):
+    from fraudlake.plans.feature_registry import REGISTRY, FeatureStore
+    d = dt.datetime
+    for wrong in (["no_view:conv_rate"], ["driver_hourly_stats:no_feature"], "no_service", ["fraud_labels", "nope"]):
+        with pytest.raises(ValueError, match="unknown|has no feature"):
+            REGISTRY.resolve(wrong)
+    store = FeatureStore(spark, tmp_dir, REGISTRY)
+    entities = spark.createDataFrame([(7, 1), (7, 1), (8, None)], "transaction_id long, driver_id long")
+    both = ["driver_hourly_stats:conv_rate", "driver_hourly_stats_fresh:conv_rate", "fraud_labels:is_fraud"]
+    assert store.serve(entities, both, full_names=True).count() == 3   # nothing is materialized yet
+    with pytest.raises(ValueError, match="full names"):
+        store.serve(entities, both)
+    labels = spark.createDataFrame([(7, 1, d(2024, 1, 2)), (7, None, d(2024, 1, 5)), (7, 0, d(2024, 1, 9))],
+                                   "transaction_id long, is_fraud long, label_time timestamp")
+    store.materialize({"fraud_labels": labels.where("is_fraud = 1")}, d(2024, 1, 3))
+    fresh = spark.createDataFrame([(1, d(2024, 1, 1), d(2024, 1, 1), 0.5, 0.5, 5)], REGISTRY.views["driver_hourly_stats"].types)
+    store.push("driver_hourly_stats_fresh", fresh)
+    assert sorted(map(tuple, store.serve(entities, both, full_names=True).collect()), key=str) == [
+        (7, 1, None, 0.5, 1), (7, 1, None, 0.5, 1), (8, None, None, None, None)]
+    store.materialize({"fraud_labels": labels}, d(2024, 1, 6))   # the newest row wins with its missing value
+    assert store.serve(entities.limit(1), ["fraud_labels"]).first()["is_fraud"] is None
+
+
+def test_training_set_joins_each_view_at_its_own_time(spark):
+    from fraudlake.plans.feature_registry import REGISTRY
+    d = dt.datetime
+    spine = spark.createDataFrame([(7, 1, d(2024, 1, 5))], "transaction_id long, driver_id long, event_timestamp timestamp")
+    history = {
+        "driver_hourly_stats": spark.createDataFrame(
+            [(1, d(2024, 1, 5), d(2024, 1, 5), 0.5, 0.1, 5), (1, d(2024, 1, 5), d(2024, 1, 6), None, 0.2, 5),
+             (1, d(2024, 1, 6), d(2024, 1, 6), 0.9, 0.9, 9)], REGISTRY.views["driver_hourly_stats"].types),
+        "fraud_labels": spark.createDataFrame([(7, 0, d(2023, 12, 1)), (7, 1, d(2024, 1, 6))],
+                                              "transaction_id long, is_fraud long, label_time timestamp")}
+    found = REGISTRY.training_set(spine, history, ["driver_hourly_stats:acc_rate", "driver_hourly_stats:conv_rate",
+                                                   "fraud_labels"]).first()
+    assert (round(found["acc_rate"], 3), found["conv_rate"], found["is_fraud"]) == (0.2, None, 0)
 
 
 def test_materialize_kinds_and_ingest_without_extraction(spark, tmp_dir):
@@ -520,6 +558,42 @@ def test_fact_takes_late_rows_at_the_stored_cursor_and_survives_a_stop(spark, tm
     assert sorted(rows) == [1, 2, 3] and rows[2] is not None and rows[3] is not None
 
 
+@pytest.mark.parametrize("stops", [["before"], ["after"], ["after", "before"], ["cursor"], ["after", "cursor", "before"]])
+def test_moved_transaction_appears_once_after_stops(spark, tmp_dir, monkeypatch, stops):
+    """A run stops before or after it writes the fact, or before its cursor; the transaction moves each time."""
+    day = lambda n: dt.datetime(2024, 1, n)
+    delivery = lambda n: dict(transaction_id=1, channel="web", transaction_date=day(n).date(), ingestion_timestamp=day(n),
+                              transaction_timestamp=f"2024-01-{n:02d} 10:00:00")
+    other = dict(transaction_id=2, channel="web", transaction_date=day(1).date(), ingestion_timestamp=day(1),
+                 transaction_timestamp="2024-01-01 11:00:00")
+    deliveries = [other, delivery(1)]
+    stg = S.stg_transactions(tx_rows(spark, deliveries))
+    none = spark.createDataFrame([], "k long")
+    dims = FA.Dimensions(D.dim_date(spark), D.dim_time(spark), D.dim_channel(stg), D.dim_payment_method(stg),
+                         D.dim_device(stg), D.dim_location(stg), none.withColumnRenamed("k", "customer_id"),
+                         none.withColumnRenamed("k", "account_id"), none.withColumnRenamed("k", "merchant_id"))
+    store = FA.FactStore(spark, tmp_dir)
+    store.run_increment(tx_rows(spark, deliveries), dims, day(1))
+    write = FA.write_fact
+    for n, stop in enumerate(stops, 2):
+        def stopping(fact, path, stop=stop):
+            if stop != "before":
+                write(fact, path)
+            if stop != "cursor":
+                raise InterruptedError
+
+        deliveries.append(delivery(n))
+        with monkeypatch.context() as m, pytest.raises((InterruptedError, TypeError)):
+            m.setattr(FA, "write_fact", stopping)
+            m.setattr(store.cursor, "commit", None)
+            store.run_increment(tx_rows(spark, deliveries), dims, day(n))
+    deliveries.append(delivery(9))
+    for _ in range(2):
+        store.run_increment(tx_rows(spark, deliveries), dims, day(9))
+        assert sorted((r["transaction_id"], r["date_key"]) for r in store.read().collect()) == [
+            (1, day(9).date()), (2, day(1).date())]
+
+
 def test_parameters_are_utc_on_any_machine(spark, monkeypatch):
     import time
 
@@ -534,3 +608,37 @@ def test_parameters_are_utc_on_any_machine(spark, monkeypatch):
         monkeypatch.undo()
         time.tzset()
     assert since == newer == [0, 1, 2]
+
+
+def test_retried_batch_is_streamed_once(spark, tmp_dir):
+    from fraudlake.streaming.raw_to_stage import run_raw_to_stage
+    raw, stage, checkpoint = (os.path.join(tmp_dir, x) for x in ("raw", "stage", "checkpoint"))
+    batches = {"a": [1, 1, 2], "b": [3]}
+    for batch in ("a", "b", "a", "b", "b"):
+        rows = tx_rows(spark, [dict(transaction_id=i) for i in batches[batch]])
+        lake.land_raw(rows, raw, "transactions", dt.date(2024, 1, 1), batch)
+        lake.land_raw(rows.limit(1), raw, "customer_profiles", dt.date(2024, 1, 1), batch)
+        if batch == "b":
+            run_raw_to_stage(spark, raw, stage, checkpoint)
+    assert sorted(r[0] for r in lake.read_stage(spark, stage, "transactions").select("transaction_id").collect()) == [1, 1, 2, 3]
+
+
+def test_label_file_keeps_outer_blanks(spark, tmp_dir):
+    from fraudlake.sources.schemas import FRAUD_LABELS
+    notes = ["  two before", "one after ", ' "quoted" ', "a,\n b ", None]
+    rows = spark.createDataFrame([(i, n) for i, n in enumerate(notes)], "transaction_id long, notes string")
+    full = rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in FRAUD_LABELS])
+    path = os.path.join(tmp_dir, "labels")
+    labels_csv.write_labels_csv(full, path)
+    assert [r["notes"] for r in labels_csv.read_labels_csv(spark, path).orderBy("transaction_id").collect()] == notes
+
+
+def test_checks_find_planted_faults_in_one_pass(spark):
+    df = spark.createDataFrame([(1, "a", None), (1, "b", 2.0), (2, "b", None), (None, None, 1.0), (None, "c", 1.0)],
+                               "k long, s string, v double")
+    suite = [Check("m", c, t) for c in "ksv" for t in ("unique", "not_null")] + [Check("empty", "k", "unique"), Check("m", "x", "unique")]
+    report = run_checks(spark, {"m": df, "empty": df.limit(0)}, suite)
+    assert {(r["model"], r["column_name"], r["test"]): r["failures"] for r in report.collect()} == {
+        ("m", "k", "unique"): 1, ("m", "k", "not_null"): 2, ("m", "s", "unique"): 1, ("m", "s", "not_null"): 1,
+        ("m", "v", "unique"): 1, ("m", "v", "not_null"): 2, ("empty", "k", "unique"): 0, ("m", "x", "unique"): None}
