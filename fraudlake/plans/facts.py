@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +26,7 @@ from fraudlake.operators.dedup import latest_per_key
 from fraudlake.plans import dimensions as D
 from fraudlake.plans import metrics as _metric_sql
 from fraudlake.plans.staging import stg_transactions, transactions_latest
+from fraudlake.sources.keyed import KeyedTable
 from fraudlake.sources.lake import WatermarkStore, exists
 
 FACT_COLUMNS = [
@@ -236,9 +236,12 @@ class FactStore:
     * ``fact/``: Parquet partitioned by ``date_key``.
     * ``versions/``: the delivery (cursor, date_key) each transaction's fact row
       comes from, so an older delivery never replaces a newer one and a moved
-      transaction's old partition is known.  Each attempt at a batch adds its
-      rows here before it touches the fact: after a stop, the next attempt knows
-      every partition in which an unfinished one may have left rows.
+      transaction's old partition is known.  It is split by transaction, and a
+      batch reads only the parts that hold its own transactions.
+    * ``attempts/``: what a batch is about to write, noted before it touches the
+      fact.  After a stop, the next attempt at the batch knows every partition
+      in which an unfinished one may have left rows.  ``finish`` moves a batch's
+      notes to ``versions/``.
     * ``cursor/``: the newest delivery cursor processed by ``run_increment``.
 
     ``apply`` rewrites only the ``date_key`` partitions a batch touches (new
@@ -251,16 +254,26 @@ class FactStore:
         self.spark = spark
         self.root = root
         self.fact_path = os.path.join(root, "fact")
-        self.versions_path = os.path.join(root, "versions")
+        self.versions = KeyedTable(spark, os.path.join(root, "versions"), ["transaction_id"], VERSIONS_SCHEMA)
         self.cursor = WatermarkStore(spark, os.path.join(root, "cursor"))
 
     def read(self) -> DataFrame:
         return read_fact(self.spark, self.fact_path)
 
-    def _versions(self) -> DataFrame:
-        if not exists(self.spark, self.versions_path):
+    def _attempts_path(self, batch_key: str) -> str:
+        return os.path.join(self.root, "attempts", f"batch={batch_key}")
+
+    def _attempts(self, batch_key: str) -> DataFrame:
+        """What the attempts at a batch noted so far."""
+        path = self._attempts_path(batch_key)
+        if not exists(self.spark, path):
             return self.spark.createDataFrame([], VERSIONS_SCHEMA)
-        return self.spark.read.schema(VERSIONS_SCHEMA).parquet(self.versions_path)
+        return self.spark.read.schema(VERSIONS_SCHEMA).parquet(path)
+
+    def finish(self, batch_key: str) -> None:
+        """Record an applied batch's versions; a batch that is applied again changes nothing from then on."""
+        self.versions.merge(latest_per_key(self._attempts(batch_key), ["transaction_id"], ["ingestion_timestamp"]),
+                            newest_by="ingestion_timestamp")
 
     def apply(self, deliveries: DataFrame, dims: Dimensions, run_ts: dt.datetime,
               batch_key: str) -> DataFrame | None:
@@ -270,24 +283,19 @@ class FactStore:
         time) for a metrics refresh, or None when nothing changed.
         """
         latest = transactions_latest(deliveries)
-        known = self._versions().join(latest.select("transaction_id"), "transaction_id", "left_semi") \
-            .withColumn("unfinished", F.startswith("batch", F.lit(f"{batch_key}.")))
-        known = known.checkpoint(eager=True)
-        replaced = latest_per_key(known.where("not unfinished").drop("unfinished", "batch"), ["transaction_id"],
-                                  ["ingestion_timestamp"], drop_null_order=False)
+        replaced = self.versions.lookup(latest).checkpoint(eager=True)
         p = replaced.select(F.col("transaction_id").alias("_pid"), F.col("ingestion_timestamp").alias("_pts"))
         winners = latest.join(p, F.col("transaction_id") == F.col("_pid"), "left") \
             .where(F.col("_pid").isNull() | (F.col("ingestion_timestamp") > F.col("_pts"))) \
             .select(*deliveries.columns).checkpoint(eager=True)
         new_rows = fact_transactions(stg_transactions(winners), dims, run_ts).checkpoint(eager=True)
         event_us = F.unix_micros(parse_event_timestamp(F.col("transaction_timestamp")))
-        attempt = os.path.join(self.versions_path, f"batch={batch_key}.{uuid.uuid4().hex}")
+        unfinished = self._attempts(batch_key).checkpoint(eager=True)
         winners.select("transaction_id", "ingestion_timestamp", "customer_id", "device_id", event_us.alias("event_us")) \
             .join(new_rows.select("transaction_id", "date_key"), "transaction_id", "left") \
-            .select(*[f.name for f in VERSIONS_SCHEMA if f.name != "batch"]).write.parquet(attempt)
+            .select(*VERSIONS_SCHEMA.names).write.mode("append").parquet(self._attempts_path(batch_key))
         # rows that an unfinished attempt wrote are replaced just like those of earlier batches
-        before = replaced.unionByName(known.where("unfinished").drop("unfinished", "batch")) \
-            .join(winners.select("transaction_id"), "transaction_id", "left_semi")
+        before = replaced.unionByName(unfinished).join(winners.select("transaction_id"), "transaction_id", "left_semi")
         self._rewrite(winners, new_rows, before.select(F.col("date_key").alias("d")))
         changed = winners.select("customer_id", "device_id", event_us.alias("_ct")) \
             .unionByName(before.select("customer_id", "device_id", F.col("event_us").alias("_ct")))
@@ -390,6 +398,7 @@ class FactStore:
         changed = self.apply(batch, dims, run_ts, batch_key=run)
         if with_metrics and changed is not None:
             self.refresh_metrics(stage_tx, changed)
+        self.finish(run)
         self.cursor.commit("fact_transactions", from_micros(stats["hw"]))
         return int(stats["n"])
 
@@ -401,7 +410,6 @@ VERSIONS_SCHEMA = T.StructType([
     T.StructField("customer_id", T.LongType()),
     T.StructField("device_id", T.StringType()),
     T.StructField("event_us", T.LongType()),
-    T.StructField("batch", T.StringType()),
 ])
 
 

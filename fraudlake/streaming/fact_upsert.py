@@ -26,6 +26,7 @@ def run_fact_stream(spark: SparkSession, source_dir: str, store: FactStore, dims
     def upsert(batch_df, epoch_id):
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
         store.apply(batch_df, dims, now, batch_key=f"epoch-{epoch_id}")
+        store.finish(f"epoch-{epoch_id}")
 
     query = (stream.writeStream.foreachBatch(upsert)
              .option("checkpointLocation", checkpoint)

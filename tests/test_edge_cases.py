@@ -642,3 +642,26 @@ def test_checks_find_planted_faults_in_one_pass(spark):
     assert {(r["model"], r["column_name"], r["test"]): r["failures"] for r in report.collect()} == {
         ("m", "k", "unique"): 1, ("m", "k", "not_null"): 2, ("m", "s", "unique"): 1, ("m", "s", "not_null"): 1,
         ("m", "v", "unique"): 1, ("m", "v", "not_null"): 2, ("empty", "k", "unique"): 0, ("m", "x", "unique"): None}
+
+
+def test_keyed_table_rewrites_touched_buckets_only(spark, tmp_dir):
+    from fraudlake.sources.keyed import KeyedTable
+    schema = "k long, v string, at long"
+    rows = lambda *r: spark.createDataFrame(r, schema)
+    table = KeyedTable(spark, tmp_dir, ["k"], rows((0, "", 0)).schema, buckets=8)
+    assert table.read().count() == 0 and table.merge(rows((0, "", 0)).limit(0)) == 0
+    table.merge(rows(*[(i, "old", 1) for i in range(100)]))
+    before = table.folders()
+    assert len(before) == 8
+    assert table.merge(rows((5, "new", 2), (5000, None, 1))) <= 2
+    after = table.folders()
+    assert 1 <= sum(before[b] != after[b] for b in before) <= 2
+    assert table.merge(rows((5, "new", 2), (5000, None, 1), (7, "old", 1))) == 0 and table.folders() == after
+    assert table.merge(rows((5, "stale", 1)), newest_by="at") == 0
+    found = {r["k"]: r["v"] for r in table.read().collect()}
+    assert found == {i: "old" for i in range(100)} | {5: "new", 5000: None}
+    lookup = table.lookup(rows((5, "", 0), (-1, "", 0)))
+    assert [tuple(r) for r in lookup.collect()] == [(5, "new", 2)]
+    assert len({f.split("/bucket=")[1].split("/")[0] for f in lookup.inputFiles()}) <= 2
+    with pytest.raises(ValueError, match="buckets"):
+        KeyedTable(spark, tmp_dir, ["k"], table.schema, buckets=4).read()
