@@ -59,6 +59,6 @@ def judge_urls(urls: DataFrame, rules: DataFrame, default: str = "allow",
         .withColumn("short", F.substring("full", 1, SHORT_DIGITS)) \
         .join(F.broadcast(known) if small else known, "short").where(F.col("full") == F.col("digest"))
     best = matches.groupBy("url").agg(F.max(F.struct(F.length("rule").alias("n"), "verdict", "rule")).alias("best"))
-    return url_parts(urls).join(best, "url", "left") \
-        .withColumn("rule", F.col("best.rule")) \
-        .withColumn("verdict", F.coalesce("best.verdict", F.lit(default))).drop("best")
+    # the caller's columns travel as one, so none of them can clash with those made here
+    return url_parts(urls.select("url", F.struct(*urls.columns).alias("row"))).join(best, "url", "left").select(
+        "row.*", "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"))

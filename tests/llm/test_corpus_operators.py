@@ -196,6 +196,16 @@ def test_like_fingerprints_match_brute_force(spark, docs, texts, empty, least):
     assert spot_signatures.like_fingerprints(empty, least).count() == 0
 
 
+def test_url_rules_keep_any_input_column(spark):
+    names = ["best", "_rest", "_host", "row", "short", "digest", "expression", "host"]
+    urls = spark.createDataFrame([("http://a.org/x", *names)], ["url", *names])
+    rules = spark.createDataFrame([("org", "/", "block")], "host string, path string, verdict string")
+    row = url_rules.judge_urls(urls, rules).first().asDict()
+    assert row == {"url": "http://a.org/x"} | {n: n for n in names[:-1]} | {
+        "host": "a.org", "path": "/x", "rule": "org/", "verdict": "block"}
+    assert url_rules.judge_urls(urls.limit(0), rules).count() == 0
+
+
 def test_url_rules(spark):
     rules = [("org", "/", "allow"), ("a.org", "/x", "block"), ("a.org", "/x/y", "allow"), ("com", "", "block")]
     urls = ["http://A.org/x?q", "http://www.a.org/xyz", "http://b.a.org/x/y#z", "http://ba.org/x", "http://a.org",
