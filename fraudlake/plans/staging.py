@@ -10,7 +10,7 @@ quarantined into a side table with a reason instead of being guessed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlake.functions.timestamps import parse_event_timestamp
@@ -49,6 +49,19 @@ def transactions_latest(transactions: DataFrame, columns=None) -> DataFrame:
     return latest_per_key(narrowed, ["transaction_id"], ["ingestion_timestamp"])
 
 
+def transaction_versions(transactions: DataFrame, columns) -> DataFrame:
+    """Every delivery that was once a transaction's latest, with ``replaced_at``.
+
+    A version is current from just after its ``ingestion_timestamp`` until
+    ``replaced_at``, the next one's (NULL for the latest).  Only ``columns`` are carried.
+    """
+    narrowed = transactions.select("transaction_id", *_carried(columns), "ingestion_timestamp")
+    versions = latest_per_key(narrowed.withColumn("_at", F.col("ingestion_timestamp")),
+                              ["transaction_id", "_at"], ["ingestion_timestamp"])
+    following = Window.partitionBy("transaction_id").orderBy("ingestion_timestamp")
+    return versions.drop("_at").withColumn("replaced_at", F.lead("ingestion_timestamp").over(following))
+
+
 def _typed_transactions(transactions: DataFrame, columns=None) -> DataFrame:
     if columns is not None:
         columns = ["transaction_timestamp", *columns]

@@ -28,6 +28,7 @@ from fraudlake.plans import metrics as M
 from fraudlake.plans import models as MD
 from fraudlake.plans import reports
 from fraudlake.plans import staging as S
+from fraudlake.plans import summaries
 from fraudlake.plans import warehouse as WH
 from fraudlake.plans.feature_registry import REGISTRY, FeatureStore
 from fraudlake.session import checkpoint_root, scratch_dir, use_utc
@@ -584,3 +585,20 @@ def customer_risk_profile(spark: SparkSession, root: str) -> DataFrame:
 def label_reversals(spark: SparkSession, root: str) -> DataFrame:
     """Transactions whose fraud decision flipped between first and latest label."""
     return reports.label_reversals(read_table(use_utc(spark), root, "fraud_labels"))
+
+
+def spend_summary_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly spend by customer segment and merchant category, with every subtotal."""
+    return summaries.spend_summary_cube(_stg_tx(spark, root, summaries.SPEND_SUMMARY_COLUMNS),
+                                        dim_customer(spark, root), dim_merchant(spark, root))
+
+
+def daily_spend_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """How far late and corrected deliveries moved each day's reported figures."""
+    return summaries.daily_spend_restatements(_tx(spark, root))
+
+
+def compromised_merchants(spark: SparkSession, root: str) -> DataFrame:
+    """Merchants by how many fraud victims had paid there shortly before their first fraud."""
+    return summaries.compromised_merchants(_stg_tx(spark, root, summaries.COMPROMISED_MERCHANT_COLUMNS),
+                                           read_table(spark, root, "fraud_labels"))
