@@ -602,3 +602,12 @@ def compromised_merchants(spark: SparkSession, root: str) -> DataFrame:
     """Merchants by how many fraud victims had paid there shortly before their first fraud."""
     return summaries.compromised_merchants(_stg_tx(spark, root, summaries.COMPROMISED_MERCHANT_COLUMNS),
                                            read_table(spark, root, "fraud_labels"))
+
+
+BACKTEST_MONTHS = (dt.date(2024, 2, 1), dt.date(2024, 3, 1), dt.date(2024, 4, 1))
+
+
+def fraud_model_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """The fraud classifier month by month, as it would have run live."""
+    return MD.backtest_fraud_model(_model_features(spark, root), read_table(spark, root, "fraud_labels"),
+                                   BACKTEST_MONTHS, scratch_dir(spark, "backtest"))
