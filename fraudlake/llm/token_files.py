@@ -33,6 +33,13 @@ def bits_needed(vocabulary_size: int) -> int:
     return max(1, (vocabulary_size - 1).bit_length())
 
 
+def id_width(tokenizer_file: str, end_id: int) -> int:
+    """Bits that hold every id of a vocabulary file, and ``end_id``."""
+    from tokenizers import Tokenizer
+
+    return bits_needed(max(end_id, *Tokenizer.from_file(tokenizer_file).get_vocab().values()) + 1)
+
+
 def pack(ids: np.ndarray, width: int) -> bytes:
     """The ids in ``width`` bits each, one after the other."""
     if width == 16:  # the same layout, without spreading out the bits
@@ -51,16 +58,16 @@ def unpack(payload: bytes, width: int, start: int, count: int) -> np.ndarray:
     return ((value >> (first % 8).astype(np.uint64)) & np.uint64((1 << width) - 1)).astype("<u4")
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0,
-                      vocabulary_size: int = 50_257) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0) -> None:
     """Encode every whole text of ``docs`` (doc_id, text) and write the blocks under ``path``.
 
     Each document's ids are followed by ``end_id``; a null text counts as an
-    empty one, so it holds that id alone.  Rows of one ``doc_id`` stay side by
+    empty one, so it holds that id alone.  Ids take as many bits as the greatest
+    one of the vocabulary, or ``end_id``, needs.  Rows of one ``doc_id`` stay side by
     side.  Documents are dealt by ranges of ``doc_id``: one shuffle of texts.
     """
     prepare(docs.sparkSession)
-    width, end = bits_needed(vocabulary_size), np.uint32(end_id).tobytes()
+    width, end = id_width(tokenizer_file, end_id), np.uint32(end_id).tobytes()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, start = TaskContext.get().partitionId(), 0
