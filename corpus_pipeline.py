@@ -1,8 +1,11 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, documents, data folder) and works on all that the stage
-before it kept.  ``run`` writes every stage's result as Parquet under the shared
-checkpoint folder, so a failed run loses one stage at most.
+before it kept.  ``run`` writes every stage's result as Parquet.  Given a work folder,
+it finds the stages there that an earlier, stopped run has finished, and goes on after
+them.  ``write_training_data`` runs the stages and writes the sequences' token ids.
+Repeated documents fall to the near-duplicate stage, null texts count as empty ones,
+and an empty table passes all stages.
 """
 
 from __future__ import annotations
@@ -11,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlake.llm import packing, quality_rules, simhash, substring_dedup, toxicity
-from fraudlake.llm.common import prepare, stored, table
+from fraudlake.llm.common import prepare, table
 from fraudlake.llm.queries import TOXIC_FROM, tokenizer_file
+from fraudlake.llm.sequences import sequence_payloads
+from fraudlake.session import scratch_dir
+from fraudlake.sources.lake import VersionedTable
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -54,9 +60,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over ``documents`` of the folder."""
+def run(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """All stages over ``documents`` of the folder.
+
+    ``work`` is a folder on shared storage that belongs to this run alone; without it,
+    a fresh one is taken and the run starts from the beginning.
+    """
     docs = prepare(spark).read.parquet(f"{folder.rstrip('/')}/documents.parquet")
+    work = work or scratch_dir(spark, "corpus")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        result = stage_result(spark, work, name)
+        if not result.exists():
+            result.publish(stage(spark, docs, folder))
+        docs = result.read()
     return docs
+
+
+def stage_result(spark: SparkSession, work: str, name: str) -> VersionedTable:
+    """What the stage of that name left in a work folder; it exists once it is complete."""
+    return VersionedTable(spark, f"{work}/{name.replace(' ', '-')}")
+
+
+def write_training_data(spark: SparkSession, folder: str, work: str, path: str) -> None:
+    """Run the stages in ``work`` and write every training sequence's token ids to ``path``."""
+    packed = run(spark, folder, work)
+    kept = stage_result(spark, work, STAGES[-2][0]).read()
+    sequence_payloads(kept, packed, tokenizer_file("word_bpe_49k.json")).write.parquet(path)
