@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlake.llm.common import WordCache, prepare, stored, texts_of
@@ -112,8 +112,11 @@ def _windows(near: DataFrame, window: int) -> DataFrame:
             ids, versions, places = (batch.column(c).to_pylist() for c in ("doc_id", "version", "places"))
             for doc_id, version, codes, at in zip(ids, versions, word_codes([t.encode().split() for t in texts]), places,
                                                   strict=True):
-                first = np.maximum(np.array(at) + KEY_WORDS - window, 0)
-                last = np.minimum(np.array(at), len(codes) - window) + 1
+                if len(codes) < window:  # anchors of another text under this doc_id
+                    continue
+                at = [a for a in at if a <= len(codes) - KEY_WORDS]
+                first = np.maximum(np.array(at, np.int64) + KEY_WORDS - window, 0)
+                last = np.minimum(np.array(at, np.int64), len(codes) - window) + 1
                 edge = np.zeros(len(codes) + 2, np.int64)
                 np.add.at(edge, first, last > first)
                 np.subtract.at(edge, last, last > first)
@@ -149,10 +152,16 @@ def _cut(found: DataFrame, window: int) -> DataFrame:
         .mapInArrow(run, "doc_id long, sha256 string, n_removed long, kept string")
 
 
+def text_crc() -> Column:
+    """Checksum of ``text``; a missing text counts as an empty one."""
+    return F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+
+
 def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """What is left of each row of ``docs`` (doc_id, text) without passages of earlier documents.
 
-    Returns doc_id, n_words, sha256 (of the words joined by one space),
+    Returns doc_id, text_crc (checksum of the text, which tells apart different
+    texts under one doc_id), n_words, sha256 (of the words joined by one space),
     n_removed and ``kept``: the remaining words joined by one space, or null if
     nothing was removed.  A word goes if one of the ``window`` consecutive words
     around it, as a sequence, also starts in a document with a smaller doc_id.
@@ -178,7 +187,7 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         .withColumn("version", F.row_number().over(Window.partitionBy("doc_id").orderBy("text_crc", "sha256")))
     hits = placed.join(shared, "key").groupBy("doc_id").agg(F.collect_set("place").alias("places")) \
         .join(originals, "doc_id")
-    near = stored(docs.withColumn("text_crc", F.crc32(F.coalesce("text", F.lit("")).cast("binary")))
+    near = stored(docs.withColumn("text_crc", text_crc())
                   .join(hits, ["doc_id", "text_crc"]), "passage-texts")
 
     windows = stored(_windows(near, window), "passage-windows")
@@ -188,15 +197,16 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         .groupBy("doc_id", "version").agg(F.collect_set("begins").alias("begins"))
     cut = _cut(near.join(covered, ["doc_id", "version"]), window).dropDuplicates(["doc_id", "sha256"])
     return states.join(cut, ["doc_id", "sha256"], "left").select(
-        "doc_id", "n_words", "sha256",
+        "doc_id", "text_crc", "n_words", "sha256",
         F.when(F.col("copy"), F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
         F.when(F.col("copy"), F.lit("")).otherwise(F.col("kept")).alias("kept"))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """``docs`` with ``text`` and ``n_chars`` after the removal; untouched texts stay as they are."""
-    kept = repeated_passages(docs, window).where(F.col("kept").isNotNull()).select("doc_id", "kept").distinct()
-    return docs.join(kept, "doc_id", "left") \
-        .withColumn("text", F.coalesce("kept", "text")).withColumn(
-            "n_chars", F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(F.length("kept")).cast("long")) \
+    kept = repeated_passages(docs, window).where(F.col("kept").isNotNull()) \
+        .select(F.col("doc_id").alias("_doc_id"), F.col("text_crc").alias("_text_crc"), F.col("kept").alias("_kept")).distinct()
+    return docs.join(kept, (F.col("doc_id") == F.col("_doc_id")) & (text_crc() == F.col("_text_crc")), "left") \
+        .withColumn("text", F.coalesce("_kept", "text")).withColumn(
+            "n_chars", F.when(F.col("_kept").isNull(), F.col("n_chars")).otherwise(F.length("_kept")).cast("long")) \
         .select(*docs.columns)

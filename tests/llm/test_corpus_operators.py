@@ -359,3 +359,15 @@ def test_pipeline_runs_stage_by_stage(spark):
         before = kept.count()
     packed = corpus_pipeline.STAGES[-1][1](spark, kept, folder)
     assert {r.doc_id for r in packed.select("doc_id").collect()} == {r.doc_id for r in kept.select("doc_id").collect()}
+
+
+def test_passages_of_different_texts_under_one_id(spark):
+    rng = random.Random(9)
+    passage, own = prose(rng, 60), [prose(rng, 20) for _ in range(3)]
+    rows = [(1, passage, "x", 1), (2, f"{own[0]} {passage}", "x", 1), (2, f"{passage} {own[1]}", "x", 1), (2, own[2], "x", 1),
+            (2, own[2], "x", 1), (3, passage, "x", 1), (4, None, "x", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept string, n_chars long")
+    left = substring_dedup.remove_repeated_passages(docs, window=50)
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id, r.text or "") for r in left.collect()) == sorted(
+        [(1, passage), (2, own[0]), (2, own[1]), (2, own[2]), (2, own[2]), (3, ""), (4, "")])
