@@ -171,11 +171,16 @@ class WatermarkStore:
 VERSION_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("folder", T.StringType()),
 ])
 
 
 class VersionedTable:
-    """A table published atomically as numbered versions."""
+    """A table published atomically as numbered versions.
+
+    Each attempt to write a version has a folder of its own, so what a stopped
+    one left behind is neither read nor overwritten.
+    """
 
     def __init__(self, spark: SparkSession, root: str, partition_by: tuple[str, ...] = ()):
         self.spark = spark
@@ -197,15 +202,18 @@ class VersionedTable:
         v = version if version is not None else self.version()
         if v is None:
             raise FileNotFoundError(f"no version published under {self.root}")
-        return (self.spark.read.parquet(os.path.join(self.data_path, f"version={v}")))
+        folder = self.spark.read.schema(VERSION_SCHEMA).parquet(self.control_path).where(F.col("version") == v) \
+            .agg(F.max_by("folder", "committed_at")).first()[0]
+        return self.spark.read.parquet(os.path.join(self.data_path, folder))
 
     def publish(self, df: DataFrame) -> int:
         """Write ``df`` as the next version, then record it."""
         new = (self.version() or 0) + 1
-        writer = df.write.mode("overwrite")
+        folder = f"{new}-{uuid.uuid4().hex}"
+        writer = df.write
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(os.path.join(self.data_path, f"version={new}"))
-        self.spark.createDataFrame([(new, _now())], VERSION_SCHEMA).coalesce(1) \
+        writer.parquet(os.path.join(self.data_path, folder))
+        self.spark.createDataFrame([(new, _now(), folder)], VERSION_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(self.control_path)
         return new
