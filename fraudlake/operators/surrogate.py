@@ -63,13 +63,10 @@ def assign_keys(members: DataFrame, natural_cols: Sequence[str], key: str) -> Da
     return numbered.select(key, *natural_cols)
 
 
-def extend_keys(existing: DataFrame, members: DataFrame, natural_cols: Sequence[str],
-                key: str) -> DataFrame:
-    """Keep issued keys; give members not yet in ``existing`` the next keys.
+def new_keys(existing: DataFrame, members: DataFrame, natural_cols: Sequence[str], key: str) -> DataFrame:
+    """The members not yet in ``existing``, numbered from its greatest key on in their natural order.
 
-    Membership is null-safe on every natural column.  New members are numbered
-    max(existing key)+1, +2, ... in the natural order.  Running it again with
-    the same members returns the same dimension.
+    Membership is null-safe on every natural column.
     """
     natural_cols = list(natural_cols)
     fresh = members.select(*natural_cols).distinct().alias("m") \
@@ -77,6 +74,13 @@ def extend_keys(existing: DataFrame, members: DataFrame, natural_cols: Sequence[
                                     for c in natural_cols], "left_anti")
     # the current maximum key is one scalar
     top = existing.agg(F.max(key)).first()[0] or 0
-    numbered = number_rows(fresh, natural_cols, key, start=int(top) + 1) \
-        .select(key, *natural_cols)
-    return existing.select(key, *natural_cols).unionByName(numbered)
+    return number_rows(fresh, natural_cols, key, start=int(top) + 1).select(key, *natural_cols)
+
+
+def extend_keys(existing: DataFrame, members: DataFrame, natural_cols: Sequence[str],
+                key: str) -> DataFrame:
+    """Keep issued keys; give members not yet in ``existing`` the next keys.
+
+    Running it again with the same members returns the same dimension.
+    """
+    return existing.select(key, *natural_cols).unionByName(new_keys(existing, members, natural_cols, key))

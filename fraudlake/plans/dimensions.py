@@ -16,12 +16,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fraudlake.functions.calendar import is_weekend, sunday_week_of_year
-from fraudlake.operators.surrogate import assign_keys, extend_keys
+from fraudlake.operators.surrogate import assign_keys, extend_keys, new_keys
 from fraudlake.plans.staging import (
     CURRENT_TRANSACTIONS_SQL, STG_ACCOUNTS_SQL, STG_CUSTOMERS_SQL, STG_IP_INTEL_SQL,
     STG_MERCHANTS_SQL, current_transactions_sql)
+from fraudlake.sources.keyed import GrowingTable
 
 CALENDAR_START = dt.date(2000, 1, 1)
 CALENDAR_END = dt.date(2030, 12, 31)
@@ -84,6 +86,28 @@ def dim_device_incremental(existing: DataFrame, stg_tx: DataFrame) -> DataFrame:
                        "device_key")
 
 
+class DimensionStore:
+    """A dimension below ``root`` whose issued keys never change; new members are appended with the next keys."""
+
+    def __init__(self, spark: SparkSession, root: str, key: str, natural_cols: list[str]):
+        self.key, self.natural_cols = key, natural_cols
+        schema = T.StructType().add(key, "long")
+        for column in natural_cols:
+            schema.add(column, "string")
+        self.table = GrowingTable(spark, root, schema)
+
+    def extend(self, members: DataFrame) -> bool:
+        """Add the members that are missing; returns whether there were any."""
+        return self.table.append(new_keys(self.read(), members, self.natural_cols, self.key))
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
+def device_dimension(spark: SparkSession, root: str) -> DimensionStore:
+    return DimensionStore(spark, root, "device_key", ["device_id", "user_agent"])
+
+
 def dim_location(stg_tx: DataFrame) -> DataFrame:
     """Distinct customer (country, state, city) with a country, dense keys from 1."""
     members = stg_tx.where(F.col("customer_location_country").isNotNull()).select(

@@ -26,7 +26,7 @@ from fraudlake.plans import households as HH
 from fraudlake.plans import ingest as IN
 from fraudlake.plans import metrics as M
 from fraudlake.plans import models as MD
-from fraudlake.plans import reports
+from fraudlake.plans import network, reports, skew
 from fraudlake.plans import staging as S
 from fraudlake.plans import summaries
 from fraudlake.plans import warehouse as WH
@@ -483,6 +483,16 @@ def log_served_features(spark: SparkSession, root: str) -> DataFrame:
         "conv_rate_plus_val2", "service_name", "request_ts", "log_date")
 
 
+def training_serving_skew(spark: SparkSession, root: str) -> DataFrame:
+    """Logged features of the first driver service against training rows that know the pushed values."""
+    store = FeatureStore(spark, scratch_dir(use_utc(spark), "feature-store"), REGISTRY)
+    view, names = "driver_hourly_stats_fresh", ["conv_rate", "conv_rate_plus_val1", "conv_rate_plus_val2"]
+    store.push(view, read_table(spark, root, "driver_stats_push"), to="offline", batch_id="push-1")
+    served = log_served_features(spark, root).select("driver_id", "val_to_add", "val_to_add_2", "request_ts", *names)
+    return skew.feature_skew(skew.with_training_values(
+        served, store, {view: _driver_rows(spark, root)}, [f"{view}:conv_rate", "transformed_conv_rate_fresh"], names), names)
+
+
 # ---- ingestion ---------------------------------------------------------------
 
 INGEST_RUN_DATE = dt.date(2024, 4, 30)
@@ -604,6 +614,11 @@ def compromised_merchants(spark: SparkSession, root: str) -> DataFrame:
                                            read_table(spark, root, "fraud_labels"))
 
 
+def fraud_network_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Customers by how closely shared devices and addresses tie them to known fraud."""
+    return network.fraud_network_risk(_stg_tx(spark, root, network.NETWORK_COLUMNS), read_table(spark, root, "fraud_labels"))
+
+
 BACKTEST_MONTHS = (dt.date(2024, 2, 1), dt.date(2024, 3, 1), dt.date(2024, 4, 1))
 
 
