@@ -15,7 +15,7 @@ from fraudlake.session import scratch_dir
 #: (host, path, verdict): the URL rules in force.
 URL_RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
              ("com", "/fr/", "allow"), ("com", "/de/", "block"))
-TOXIC_FROM = 0.7
+TOXIC_FROM = toxicity.REJECT_FROM
 
 
 def tokenizer_file(name: str) -> str:

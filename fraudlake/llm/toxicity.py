@@ -4,6 +4,7 @@ A logistic regression over words and word beginnings is fitted on labelled
 documents.  Where a labelled text names a group of people, the same text with
 another group in its place joins the fit, and a difference between the two scores
 is penalised.  What a mention adds by itself shrinks, and what else a text says decides.
+Scores are then moved so that the documents to reject are those from ``REJECT_FROM`` on.
 """
 
 from __future__ import annotations
@@ -32,8 +33,13 @@ IDENTITY_TERMS = (
 )
 #: Labelled documents that the classifier is fitted on at most.
 SAMPLE_ROWS = 10_000
-#: Features that the classifier keeps: those that labels speak for most clearly.
-MAX_FEATURES = 20_000
+#: Features that the classifier keeps at most: those that labels speak for most clearly.
+MAX_FEATURES = 50_000
+#: Documents with this score or more are to be rejected.
+REJECT_FROM = 0.7
+#: How many clean documents may be rejected for one more toxic document found.
+MISS_WEIGHT = 2
+FOLDS = 3
 PREFIXES = range(4, 11)
 
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -107,6 +113,28 @@ def fit_logistic(rows: list[list[int]], toxic: np.ndarray, pairs: list[tuple[lis
     return w[:-1], float(w[-1])
 
 
+def rejection_cut(rows: list[list[int]], toxic: np.ndarray, pairs: list[tuple[int, list[int]]], size: int) -> float:
+    """The log-odds from which rejecting costs least, by scores from models that didn't see the scored texts.
+
+    ``pairs`` holds (row, features of its swapped text).  Equal texts share a fold.
+    """
+    fold = np.array([sum(x) % FOLDS for x in rows])
+    total = np.zeros(len(rows))
+    for i in range(FOLDS):
+        seen = np.flatnonzero(fold != i)
+        weights, bias = fit_logistic([rows[j] for j in seen], toxic[seen],
+                                     [(rows[j], swap) for j, swap in pairs if fold[j] != i], size)
+        for j in np.flatnonzero(fold == i):
+            total[j] = bias + weights[rows[j]].sum() if rows[j] else bias
+    order = np.argsort(total, kind="stable")
+    total, toxic = total[order], toxic[order]
+    # cost of rejecting all but the first k
+    cost = MISS_WEIGHT * np.r_[0, toxic.cumsum()] + np.r_[(1 - toxic)[::-1].cumsum()[::-1], 0]
+    best = np.flatnonzero(cost == cost.min())
+    k = best[len(best) // 2]
+    return float(total[max(k - 1, 0)] + total[min(k, len(total) - 1)]) / 2
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS,
                  max_features: int = MAX_FEATURES, terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> ToxicityModel:
     """Fit on ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1; null: unlabelled).
@@ -114,7 +142,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     The fit takes at most ``sample_rows`` labelled documents, chosen by a hash of
     doc_id.  Spark counts their features and keeps ``max_features`` at most; the
     driver sees those features of the sample only.  Without labels of both kinds
-    the model is its bias alone.
+    the model is its bias alone; with fewer than ten of one, scores are not moved.
     """
     prepare(docs.sparkSession)
     chosen = labels.where("toxic in (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id")) \
@@ -140,7 +168,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     seen = F.count("toxic")
     departure = (F.sum("toxic") - seen * (bad / n)) / F.sqrt(seen * (bad / n) * (1 - bad / n))
     features = rows.select("toxic", F.explode("own").alias("feature")).groupBy("feature") \
-        .agg(seen.alias("seen"), departure.alias("departure")).where("seen >= 3 and abs(departure) >= 4") \
+        .agg(seen.alias("seen"), departure.alias("departure")).where("seen >= 2 and abs(departure) >= 2") \
         .orderBy(F.abs("departure").desc(), "feature").limit(max_features)
     index = {r.feature: i for i, r in enumerate(features.select("feature").collect())}
 
@@ -151,8 +179,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pick("own"), pick("swap")], ["toxic", "own", "swap"])
 
     sample = rows.mapInArrow(known, "toxic int, own array<int>, swap array<int>").collect()
-    weights, bias = fit_logistic([r.own for r in sample], np.array([r.toxic for r in sample], float),
-                                 [(r.own, r.swap) for r in sample if r.swap is not None], len(index))
+    own, toxic = [r.own for r in sample], np.array([r.toxic for r in sample], float)
+    swaps = [(i, r.swap) for i, r in enumerate(sample) if r.swap is not None]
+    weights, bias = fit_logistic(own, toxic, [(own[i], swap) for i, swap in swaps], len(index))
+    if min(bad, n - bad) >= 10:
+        bias += float(np.log(REJECT_FROM / (1 - REJECT_FROM))) - rejection_cut(own, toxic, swaps, len(index))
     return ToxicityModel({f: float(weights[i]) for f, i in index.items()}, bias)
 
 

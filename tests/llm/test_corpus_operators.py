@@ -14,6 +14,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+import support
+from fraudlake.llm import queries as Q
 from fraudlake.llm import (main_text, packing, quality_rules, simhash, spot_signatures, substring_dedup, token_files,
                            toxicity, trie_bpe, url_rules)
 
@@ -244,6 +246,24 @@ def test_toxicity_ignores_group_mentions(spark):
     assert abs(women - men) < 0.5 * biased
 
 
+def test_rejection_cut_weighs_misses_against_false_alarms():
+    # invented features: 0 in all toxic texts and a few clean ones, 1 in clean texts only
+    rows = [[0]] * 40 + [[0]] * 10 + [[1]] * 150
+    toxic = np.array([1.0] * 40 + [0.0] * 160)
+    cut = toxicity.rejection_cut([[*r, 2 + i % 7] for i, r in enumerate(rows)], toxic, [], 9)
+    weights, bias = toxicity.fit_logistic(rows, toxic, [], 9)
+    assert bias + weights[1] < cut < bias + weights[0]
+
+
+def test_held_out_toxic_documents_are_found(spark):
+    folder = support.data_dir("sf0.01")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    found = Q.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id").groupBy("toxic", "predicted").count()
+    count = {(r["toxic"], r["predicted"]): r["count"] for r in found.collect()}
+    assert count[1, 1] >= 0.85 * (count[1, 1] + count.get((1, 0), 0))
+    assert count.get((0, 1), 0) <= 0.02 * count[0, 0]
+
+
 def test_near_duplicates_match_brute_force(docs, texts, empty):
     def fingerprint(text):
         words = words_of(re.sub("[A-Z]", lambda m: m[0].lower(), text))
