@@ -12,6 +12,7 @@ from fraudlake.plans import history as H
 from fraudlake.plans import network
 from fraudlake.plans import refresh as RF
 from fraudlake.plans import skew
+from fraudlake.sources import lake
 from fraudlake.sources.tables import read_table
 
 CHANGES = "account_id long, customer_id long, account_status string, credit_limit decimal(18,2), opening_date date, " \
@@ -72,6 +73,11 @@ def test_warehouse_store_corrects_early_facts_and_survives_a_stop(spark, tmp_dir
     store.run(rest, day, "late")
     assert store.watermarks.get("ip_intelligence") is not None
     support.assert_same_rows(support.rows_of(store.read()), support.sql_rows(support.duck(root), RF.WAREHOUSE_REFRESH_SQL))
+    stored = store.fact.folders()
+    store.run(rest, day, "late")
+    assert store.fact.folders() == stored
+    staged = support.rows_of(lake.read_stage(spark, store.stage, "merchant_profiles"))
+    assert staged == support.rows_of(sources["merchant_profiles"].where("last_merchant_update IS NOT NULL"))
     with pytest.raises(ValueError, match="unknown source"):
         store.run({"orders": sources["transactions"]}, day, "x")
 
