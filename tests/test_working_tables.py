@@ -1,14 +1,22 @@
 """How much the jobs on transactions shuffle and keep while they run."""
 
 import datetime as dt
+import os
 
 from fraudlake.plans import metrics as M
+from fraudlake.session import stored
+from fraudlake.sources.keyed import KeyedTable
 
 
 def _exchanges(df):
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
+def _checkpoints(spark):
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    return {name for name in os.listdir(folder) if name.startswith("rdd-")}
+
+
 def test_risk_metrics_shuffle_once_per_key(spark):
     rows = spark.createDataFrame([], "transaction_id long, customer_id long, device_id string, merchant_id long, "
                                      "amount decimal(18,2), transaction_timestamp timestamp")
@@ -25,3 +33,12 @@ def test_rows_at_one_instant_and_without_keys(spark):
     found = {r["transaction_id"]: (r["rolling_30d_spend"], r["velocity_1h"], r["distinct_merchants_30d"],
                                    r["device_usage_count_30d"]) for r in M.risk_metrics(df).collect()}
     assert found == {1: (7, 2, 2, None), 2: (7, 2, 2, 3), 3: (None, None, None, 3), 4: (9, 2, 2, 2), 5: (5, 1, 1, 1)}
+
+
+def test_merges_keep_no_checkpoints(spark, tmp_dir):
+    rows = spark.createDataFrame([(1, "a"), (2, None)], "id long, text string")
+    before = _checkpoints(spark)
+    table = KeyedTable(spark, tmp_dir, ["id"], rows.schema, buckets=4)
+    assert table.merge(rows) and not table.merge(rows) and table.merge(stored(rows.selectExpr("id", "'b' AS text")))
+    assert sorted(map(tuple, table.read().collect())) == [(1, "b"), (2, "b")]
+    assert _checkpoints(spark) == before
