@@ -25,7 +25,8 @@ from fraudlake.operators.incremental import changed_since
 from fraudlake.operators.dedup import latest_per_key
 from fraudlake.plans import dimensions as D
 from fraudlake.plans import metrics as _metric_sql
-from fraudlake.plans.staging import stg_transactions, transactions_latest
+from fraudlake.plans.staging import stg_transactions, transactions_latest, with_event_time
+from fraudlake.session import stored
 from fraudlake.sources.keyed import KeyedTable
 from fraudlake.sources.lake import WatermarkStore, exists
 
@@ -47,6 +48,14 @@ METRIC_TYPES = {
 }
 
 
+#: What a fact row is made from.
+FACT_SOURCE_COLUMNS = [
+    "transaction_id", "transaction_date", "transaction_timestamp", "customer_id", "account_id", "merchant_id", "channel",
+    "customer_location_country", "customer_location_state", "customer_location_city", "device_id", "user_agent",
+    "customer_ip_address", "payment_method", "amount", "is_recurring",
+]
+
+
 @dataclass(frozen=True)
 class Dimensions:
     date: DataFrame
@@ -282,15 +291,15 @@ class FactStore:
         Returns the replaced and new versions' (customer_id, device_id, event
         time) for a metrics refresh, or None when nothing changed.
         """
-        latest = transactions_latest(deliveries)
-        replaced = self.versions.lookup(latest).checkpoint(eager=True)
+        latest = transactions_latest(deliveries).select("ingestion_timestamp", *FACT_SOURCE_COLUMNS).transform(stored)
+        replaced = self.versions.lookup(latest).transform(stored)
         p = replaced.select(F.col("transaction_id").alias("_pid"), F.col("ingestion_timestamp").alias("_pts"))
         winners = latest.join(p, F.col("transaction_id") == F.col("_pid"), "left") \
             .where(F.col("_pid").isNull() | (F.col("ingestion_timestamp") > F.col("_pts"))) \
-            .select(*deliveries.columns).checkpoint(eager=True)
-        new_rows = fact_transactions(stg_transactions(winners), dims, run_ts).checkpoint(eager=True)
+            .select(*latest.columns).transform(stored)
+        new_rows = fact_transactions(with_event_time(winners), dims, run_ts).transform(stored)
         event_us = F.unix_micros(parse_event_timestamp(F.col("transaction_timestamp")))
-        unfinished = self._attempts(batch_key).checkpoint(eager=True)
+        unfinished = self._attempts(batch_key).transform(stored)
         winners.select("transaction_id", "ingestion_timestamp", "customer_id", "device_id", event_us.alias("event_us")) \
             .join(new_rows.select("transaction_id", "date_key"), "transaction_id", "left") \
             .select(*VERSIONS_SCHEMA.names).write.mode("append").parquet(self._attempts_path(batch_key))
@@ -320,7 +329,7 @@ class FactStore:
         existing = (self.read().where(in_touched) if exists(spark, self.fact_path)
                     else new_rows.limit(0))
         kept = existing.join(winners.select("transaction_id"), "transaction_id", "left_anti")
-        content = kept.unionByName(new_rows).checkpoint(eager=True)
+        content = kept.unionByName(new_rows).transform(stored)
         write_fact(content, self.fact_path)
         present = {r["date_key"] for r in content.select("date_key").distinct().collect()}
         for d in touched:
@@ -340,7 +349,7 @@ class FactStore:
         """
         from fraudlake.plans import metrics as M
         span = M.WINDOW_30D_US
-        current = stg_transactions(stage_tx, M.METRIC_COLUMNS + ["transaction_date"])
+        current = stg_transactions(stage_tx, M.METRIC_COLUMNS + ["transaction_date"]).transform(stored)
         t_cur = F.unix_micros("transaction_timestamp")
         groups = []
         for key, metric_fn in (("customer_id", M.customer_metrics),
@@ -351,7 +360,7 @@ class FactStore:
                 (t_cur >= F.col("_lo") - span) & (t_cur <= F.col("_hi") + span))
             targets = context.where(t_cur >= F.col("_lo")).select("transaction_id")
             values = metric_fn(context.drop("_lo", "_hi")) \
-                .join(targets, "transaction_id", "left_semi").checkpoint(eager=True)
+                .join(targets, "transaction_id", "left_semi").transform(stored)
             groups.append(values)
         fact = self.read()
         touched = groups[0].select("transaction_id").unionByName(
@@ -376,7 +385,7 @@ class FactStore:
             (F.when(F.col(f"_hit{replaced[c]}"),
                     F.col(f"_g{replaced[c]}_{c}").cast(METRIC_TYPES[c]))
              .otherwise(F.col(c)).alias(c) if c in replaced else F.col(c))
-            for c in FACT_COLUMNS]).checkpoint(eager=True)
+            for c in FACT_COLUMNS]).transform(stored)
         write_fact(refreshed, self.fact_path)
 
     def run_increment(self, stage_tx: DataFrame, dims: Dimensions, run_ts: dt.datetime,
@@ -390,7 +399,8 @@ class FactStore:
         """
         run = f"run-{self.cursor.commits('fact_transactions')}"
         since = self.cursor.get("fact_transactions")
-        batch = changed_since(stage_tx, "ingestion_timestamp", since).checkpoint(eager=True)
+        batch = changed_since(stage_tx, "ingestion_timestamp", since)
+        # taken before the rows are: what arrives in between is read again by the next run
         stats = batch.agg(F.count(F.lit(1)).alias("n"),
                           F.unix_micros(F.max("ingestion_timestamp")).alias("hw")).first()
         if not stats["n"]:
