@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from fraudlake.functions.timestamps import parse_event_timestamp
 from fraudlake.operators.windows import prefix_sums
 from fraudlake.plans import staging as S
-from fraudlake.session import checkpoint_root
+from fraudlake.session import checkpoint_root, stored
 from fraudlake.sources.keyed import KeyedTable
 from fraudlake.sources.schemas import TRANSACTIONS
 
@@ -104,7 +104,7 @@ def _changed(new: DataFrame, table: KeyedTable, column: str) -> DataFrame:
     """Rows of ``new`` that are missing in ``table`` or have a greater ``column``, with the ``old`` one."""
     old = table.lookup(new).withColumnRenamed(column, "old")
     return new.join(old, table.keys, "left").where(F.col("old").isNull() | (F.col(column) > F.col("old"))) \
-        .checkpoint(eager=True)
+        .transform(stored)
 
 
 def _applied(table: KeyedTable, changed: DataFrame) -> DataFrame:
@@ -145,7 +145,7 @@ class LabelFeatureStore:
             .groupBy("kind", "value").agg(F.min("since").alias("since"))
         later = _by_place(_with_time(transactions)).join(places, ["kind", "value"]).where("t > since")
         wanted = later.select("transaction_id").unionByName(moved.select("transaction_id")).distinct()
-        wanted = transactions.join(wanted, "transaction_id", "left_semi").checkpoint(eager=True)
+        wanted = transactions.join(wanted, "transaction_id", "left_semi").transform(stored)
 
         self.features.merge(label_features(wanted, transactions, all_labels))
         self.labels.merge(decided)
