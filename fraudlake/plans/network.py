@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlake.plans import staging as S
-from fraudlake.session import checkpoint_root
+from fraudlake.session import checkpoint_root, stored
 
 NETWORK_COLUMNS = ["customer_id", "device_id", "customer_ip_address"]
 #: Chance that the walk ends before a step.
@@ -57,17 +57,17 @@ def fraud_network_risk(stg_tx: DataFrame, labels: DataFrame, precision: float =
     fraud = S.latest_labels(labels.select("transaction_id", "label_time", "is_fraud")).where("is_fraud = 1")
     seeds = stg_tx.select("transaction_id", "customer_id").join(fraud, "transaction_id", "left_semi") \
         .select("customer_id").distinct().withColumn("known_fraud", F.lit(True))
-    places = customer_places(stg_tx).checkpoint(eager=True)
+    places = customer_places(stg_tx).transform(stored)
     many = places.count() * BUSY_SHARE
     degree = {c: places.groupBy(c).agg(F.count(F.lit(1)).alias(f"{c}_links")) for c in ("customer_id", "place")}
     customers = degree["customer_id"].join(seeds, "customer_id", "left") \
         .select("customer_id", F.col("customer_id_links").alias("links"),
-                F.coalesce("known_fraud", F.lit(False)).alias("known_fraud")).checkpoint(eager=True)
+                F.coalesce("known_fraud", F.lit(False)).alias("known_fraud")).transform(stored)
     links = places
     for c in degree:  # a broadcast again: only busy ones are listed
         listed = degree[c].where(F.col(f"{c}_links") > many).select(c, F.lit(True).alias(f"{c}_busy"))
         links = links.join(F.broadcast(listed), c, "left").fillna(False, [f"{c}_busy"])
-    links = links.checkpoint(eager=True)
+    links = links.transform(stored)
 
     starts = customers.where("known_fraud").count()
     if not starts:
@@ -83,7 +83,7 @@ def fraud_network_risk(stg_tx: DataFrame, labels: DataFrame, precision: float =
         moved = _averaged(links, at_places, "place", "customer_id").select("customer_id", F.col("y").alias("next"))
         state = state.join(moved, "customer_id").select(
             "customer_id", "links", "known_fraud", "busy", F.col("next").alias("y"), (F.col("next") - F.col("y")).alias("change"),
-            (F.col("risk") + weight * F.col("links") * F.col("next")).alias("risk")).checkpoint(eager=True)
+            (F.col("risk") + weight * F.col("links") * F.col("next")).alias("risk")).transform(stored)
         # later rounds add y at its present value, give or take ``change`` for each round until then
         later = weight * again / (1 - again)
         change, n, least = state.agg(
