@@ -25,6 +25,7 @@ from fraudlake.operators.quality import Check, run_checks
 from fraudlake.plans import dimensions as D
 from fraudlake.plans import facts as FA
 from fraudlake.plans import staging as S
+from fraudlake.session import stored
 from fraudlake.sources.lake import VersionedTable
 
 DEFAULT_SUITE = (
@@ -78,7 +79,7 @@ def quality_suite(spark: SparkSession, sources: dict[str, DataFrame],
                   run_ts: dt.datetime) -> DataFrame:
     """Build the checked models (lazily) and run the default suite."""
     models = staging_models(sources)
-    stg_tx = models["stg_transactions"].checkpoint(eager=True)
+    stg_tx = models["stg_transactions"].transform(stored)
     models["stg_transactions"] = stg_tx
     dims = FA.build_dimensions(spark, stg_tx, models["stg_customers"],
                                models["stg_accounts"], models["stg_merchants"])
@@ -96,7 +97,7 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, kind: str, root:
         return spark.table(name)
     table = VersionedTable(spark, os.path.join(root, name), partition_by)
     if kind == "incremental" and table.exists():
-        df = upsert(table.read(), df, list(key)).checkpoint(eager=True)
+        df = upsert(table.read(), df, list(key)).transform(stored)
     elif kind not in ("table", "incremental"):
         raise ValueError(f"unknown materialization: {kind}")
     table.publish(df)
