@@ -205,6 +205,8 @@ DIM_PAYMENT_METHOD_COLUMNS = ["payment_method"]
 DIM_DEVICE_COLUMNS = ["device_id", "user_agent"]
 DIM_LOCATION_COLUMNS = ["customer_location_country", "customer_location_state",
                         "customer_location_city"]
+#: What all dimensions built from transactions read together.
+CONFORMED_COLUMNS = [*DIM_CHANNEL_COLUMNS, *DIM_PAYMENT_METHOD_COLUMNS, *DIM_DEVICE_COLUMNS, *DIM_LOCATION_COLUMNS]
 
 DIM_CHANNEL_SQL = dim_channel_sql(current_transactions_sql(DIM_CHANNEL_COLUMNS))
 DIM_PAYMENT_METHOD_SQL = dim_payment_method_sql(current_transactions_sql(DIM_PAYMENT_METHOD_COLUMNS))

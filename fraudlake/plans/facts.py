@@ -52,7 +52,7 @@ METRIC_TYPES = {
 FACT_SOURCE_COLUMNS = [
     "transaction_id", "transaction_date", "transaction_timestamp", "customer_id", "account_id", "merchant_id", "channel",
     "customer_location_country", "customer_location_state", "customer_location_city", "device_id", "user_agent",
-    "customer_ip_address", "payment_method", "amount", "is_recurring",
+    "payment_method", "amount", "is_recurring",
 ]
 
 
@@ -94,17 +94,20 @@ def _shape(stg_tx: DataFrame, extra: list[str]) -> DataFrame:
         F.col("channel").alias("channel_name"),
         F.struct("customer_location_country", "customer_location_state",
                  "customer_location_city").alias("loc"),
-        "device_id", *extra, "customer_ip_address", "payment_method", "amount", "is_recurring",
+        "device_id", *extra, "payment_method", "amount", "is_recurring",
     )
 
 
 def fact_input(stg_tx: DataFrame) -> DataFrame:
     """Current transactions shaped for the fact: renamed ids, minute key, packed location."""
-    return _shape(stg_tx, [])
+    return _shape(stg_tx, ["customer_ip_address"])
 
 
 def with_dimension_keys(enrich: DataFrame, dims: Dimensions) -> DataFrame:
-    """Look up every dimension key of ``fact_input`` rows (left joins)."""
+    """Look up every dimension key of ``fact_input`` rows (left joins).
+
+    Lookups by text come first, so that rows are short when those of large dimensions shuffle them.
+    """
     f = enrich.alias("f")
     date = F.broadcast(dims.date.select(F.col("date_key")))
     time = F.broadcast(dims.time.select(F.col("time_key")))
@@ -121,16 +124,16 @@ def with_dimension_keys(enrich: DataFrame, dims: Dimensions) -> DataFrame:
     out = (f
            .join(date, F.col("f.transaction_date") == F.col("date_key"), "left")
            .join(time, F.col("f.t_key") == F.col("time_key"), "left")
-           .join(cust, F.col("f.cid") == F.col("_cust_id"), "left")
-           .join(acct, F.col("f.aid") == F.col("_acct_id"), "left")
-           .join(merch, F.col("f.mid") == F.col("_merch_id"), "left")
            .join(chan, F.col("f.channel_name") == F.col("_chan"), "left")
            .join(loc, (F.col("f.loc.customer_location_country") == F.col("_cc"))
                  & (F.col("f.loc.customer_location_state") == F.col("_st"))
                  & (F.col("f.loc.customer_location_city") == F.col("_ci")), "left")
+           .join(pay, F.col("f.payment_method") == F.col("_pm"), "left")
            .join(dev, (F.col("f.device_id") == F.col("_dev"))
                  & F.col("f.user_agent").eqNullSafe(F.col("_ua")), "left")
-           .join(pay, F.col("f.payment_method") == F.col("_pm"), "left"))
+           .join(cust, F.col("f.cid") == F.col("_cust_id"), "left")
+           .join(acct, F.col("f.aid") == F.col("_acct_id"), "left")
+           .join(merch, F.col("f.mid") == F.col("_merch_id"), "left"))
     return out
 
 
@@ -291,18 +294,19 @@ class FactStore:
         Returns the replaced and new versions' (customer_id, device_id, event
         time) for a metrics refresh, or None when nothing changed.
         """
-        latest = transactions_latest(deliveries).select("ingestion_timestamp", *FACT_SOURCE_COLUMNS).transform(stored)
+        latest = transactions_latest(deliveries, FACT_SOURCE_COLUMNS).transform(stored)
         replaced = self.versions.lookup(latest).transform(stored)
-        p = replaced.select(F.col("transaction_id").alias("_pid"), F.col("ingestion_timestamp").alias("_pts"))
-        winners = latest.join(p, F.col("transaction_id") == F.col("_pid"), "left") \
-            .where(F.col("_pid").isNull() | (F.col("ingestion_timestamp") > F.col("_pts"))) \
-            .select(*latest.columns).transform(stored)
+        p = replaced.select("transaction_id", F.col("ingestion_timestamp").alias("_pts"))
+        stale = latest.select("transaction_id", "ingestion_timestamp").join(p, "transaction_id") \
+            .where(F.col("ingestion_timestamp") <= F.col("_pts")).select("transaction_id").transform(stored)
+        winners = latest.join(stale, "transaction_id", "left_anti")
         new_rows = fact_transactions(with_event_time(winners), dims, run_ts).transform(stored)
         event_us = F.unix_micros(parse_event_timestamp(F.col("transaction_timestamp")))
         unfinished = self._attempts(batch_key).transform(stored)
-        winners.select("transaction_id", "ingestion_timestamp", "customer_id", "device_id", event_us.alias("event_us")) \
-            .join(new_rows.select("transaction_id", "date_key"), "transaction_id", "left") \
-            .select(*VERSIONS_SCHEMA.names).write.mode("append").parquet(self._attempts_path(batch_key))
+        # the date of the row in the fact; a delivery with an unreadable time has none
+        day = (F.col("transaction_date") == F.col("date_key")) & event_us.isNotNull()
+        winners.join(F.broadcast(dims.date.select("date_key")), day, "left") \
+            .withColumn("event_us", event_us).select(*VERSIONS_SCHEMA.names).write.mode("append").parquet(self._attempts_path(batch_key))
         # rows that an unfinished attempt wrote are replaced just like those of earlier batches
         before = replaced.unionByName(unfinished).join(winners.select("transaction_id"), "transaction_id", "left_semi")
         self._rewrite(winners, new_rows, before.select(F.col("date_key").alias("d")))
@@ -326,10 +330,10 @@ class FactStore:
         in_touched = F.col("date_key").isin([d for d in touched if d is not None])
         if None in touched:
             in_touched = in_touched | F.col("date_key").isNull()
-        existing = (self.read().where(in_touched) if exists(spark, self.fact_path)
-                    else new_rows.limit(0))
-        kept = existing.join(winners.select("transaction_id"), "transaction_id", "left_anti")
-        content = kept.unionByName(new_rows).transform(stored)
+        content = new_rows
+        if exists(spark, self.fact_path):
+            kept = self.read().where(in_touched).join(winners.select("transaction_id"), "transaction_id", "left_anti")
+            content = kept.unionByName(new_rows).transform(stored)
         write_fact(content, self.fact_path)
         present = {r["date_key"] for r in content.select("date_key").distinct().collect()}
         for d in touched:
