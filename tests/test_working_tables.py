@@ -11,6 +11,7 @@ from fraudlake import queries as Q
 from fraudlake.plans import dimensions as D
 from fraudlake.plans import facts as FA
 from fraudlake.plans import metrics as M
+from fraudlake.plans import models as MD
 from fraudlake.plans import staging as S
 from fraudlake.session import stored
 from fraudlake.sources.keyed import KeyedTable
@@ -82,3 +83,10 @@ def test_fact_store_reads_only_what_fact_rows_need(spark, tmp_dir, kept):
     assert store.read().count() == stg.count() > 0
     assert rows and not any("session_id" in read for read, _ in rows)
     assert sum("user_agent" in columns for _, columns in rows) == 1  # deliveries are kept once
+
+
+def test_model_features_read_only_what_they_need(spark, kept):
+    rows = kept(Q)
+    features = Q._model_features(spark, support.data_dir("sf0.001"))
+    assert set(MD.NUMERIC + MD.CATEGORICAL) < set(features.columns)
+    assert rows and not any({"session_id", "user_agent"} & read for read, _ in rows)
