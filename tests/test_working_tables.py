@@ -90,3 +90,12 @@ def test_model_features_read_only_what_they_need(spark, kept):
     features = Q._model_features(spark, support.data_dir("sf0.001"))
     assert set(MD.NUMERIC + MD.CATEGORICAL) < set(features.columns)
     assert rows and not any({"session_id", "user_agent"} & read for read, _ in rows)
+
+
+def test_anomaly_model_works_out_vectors_and_distances_once(spark, tmp_dir, kept):
+    features = Q._model_features(spark, support.data_dir("sf0.001"))
+    rows = kept(MD)
+    MD.train_anomaly_model(features, tmp_dir)
+    scores = MD.score_anomaly(features, tmp_dir)
+    assert [columns for _, columns in rows] == [["a_features"], ["transaction_id", "_d"]]
+    assert scores.where("anomaly_score >= 0 AND anomaly_score < 1").count() == features.count()
