@@ -99,3 +99,11 @@ def test_anomaly_model_works_out_vectors_and_distances_once(spark, tmp_dir, kept
     scores = MD.score_anomaly(features, tmp_dir)
     assert [columns for _, columns in rows] == [["a_features"], ["transaction_id", "_d"]]
     assert scores.where("anomaly_score >= 0 AND anomaly_score < 1").count() == features.count()
+
+
+def test_both_scores_reach_the_fact_without_a_join_of_their_own(spark, monkeypatch):
+    metrics = []
+    monkeypatch.setattr(FA, "fact_transactions", lambda *_, **named: metrics.append(named["metrics"]))
+    Q.fact_with_scores(spark, support.data_dir("sf0.001"))
+    assert set(metrics[0].columns) == {"transaction_id", "fraud_score", "anomaly_score"}
+    assert "Join" not in metrics[0]._jdf.queryExecution().optimizedPlan().toString()
